@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from surveyloom.plans import base as _base
 from surveyloom.plans import dashboard as _dash
+from surveyloom.plans import routine as _routine
 from surveyloom.sources.tables import SurveyTables
 
 
@@ -109,3 +110,87 @@ def kpi_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def persona_by_city(spark: SparkSession, folder: str) -> DataFrame:
     return _dash.persona_by_city(_base_rows(spark, folder))
+
+
+# Weekly routine sheets ----------------------------------------------------------------------------
+
+def satisfaction_review(spark: SparkSession, folder: str) -> DataFrame:
+    return _routine.satisfaction_review(_t(spark, folder).short_main)
+
+
+def cities_overview(spark: SparkSession, folder: str) -> DataFrame:
+    return _routine.cities_overview(_t(spark, folder).short_main)
+
+
+def ride_share_segments(spark: SparkSession, folder: str) -> DataFrame:
+    return _routine.ride_share_segments(_t(spark, folder).short_main)
+
+
+def part_time_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return _routine.part_time_profile(_t(spark, folder).short_main)
+
+
+def incentive_amount_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    return _routine.incentive_amount_distribution(_t(spark, folder).short_main)
+
+
+def incentive_duration_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    return _routine.incentive_duration_distribution(_t(spark, folder).short_main)
+
+
+def persona_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    return _routine.persona_distribution(_t(spark, folder).short_main)
+
+
+def commission_free_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return _routine.commission_free_funnel(t.short_main, t.wide_main)
+
+
+def commission_free_rides(spark: SparkSession, folder: str) -> DataFrame:
+    return _routine.commission_free_rides(_t(spark, folder).short_main)
+
+
+def support_satisfaction(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return _routine.support_satisfaction(t.short_main, t.short_rare)
+
+
+def recommendation_scores(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return _routine.recommendation_scores(t.short_main, t.short_rare)
+
+
+def incentive_type_mix(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return _routine.incentive_type_mix(t.short_main, t.wide_main)
+
+
+def joint_messaging_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    return _routine.joint_messaging_overlap(_t(spark, folder).short_main)
+
+
+def dissatisfaction_by_city(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return _routine.dissatisfaction_by_city(t.short_main, t.wide_main)
+
+
+def dissatisfaction_national(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return _routine.dissatisfaction_national(t.short_main, t.wide_main)
+
+
+def navigation_by_city(spark: SparkSession, folder: str) -> DataFrame:
+    return _routine.navigation_by_city(_t(spark, folder).short_main)
+
+
+def joining_bonus(spark: SparkSession, folder: str) -> DataFrame:
+    return _routine.joining_bonus(_t(spark, folder).short_main)
+
+
+def inactivity_before_incentive(spark: SparkSession, folder: str) -> DataFrame:
+    return _routine.inactivity_before_incentive(_t(spark, folder).short_main)
+
+
+def lucky_wheel(spark: SparkSession, folder: str) -> DataFrame:
+    return _routine.lucky_wheel(_t(spark, folder).short_main)
