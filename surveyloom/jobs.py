@@ -8,6 +8,10 @@ stored tables into the views, measures and shaping operators of the package.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from surveyloom import config
+from surveyloom.operators import measures as _m
 
 from surveyloom.plans import base as _base
 from surveyloom.plans import dashboard as _dash
@@ -194,3 +198,96 @@ def inactivity_before_incentive(spark: SparkSession, folder: str) -> DataFrame:
 
 def lucky_wheel(spark: SparkSession, folder: str) -> DataFrame:
     return _routine.lucky_wheel(_t(spark, folder).short_main)
+
+
+# Measures over views ------------------------------------------------------------------------------
+
+def select_week(spark: SparkSession, folder: str, week: int | None = None) -> DataFrame:
+    view = cities_overview(spark, folder)
+    return _m.select_week(view, week).select("yearweek", "weeknumber", "city", "E_n", "F_n", "joint_pct")
+
+
+def gated_mean(spark: SparkSession, folder: str, week: int | None = None,
+               metric: str = "snapp_all_fare_avg", min_n: int = config.GATE_MEASURE) -> DataFrame:
+    view = satisfaction_review(spark, folder).where(F.col("segment") == config.ALL_DRIVERS)
+    one = _m.select_week(view, week)
+    return _m.gated_mean(one, metric, "n", by=["yearweek"], min_n=min_n)
+
+
+def gated_total(spark: SparkSession, folder: str, min_n: int | None = None) -> DataFrame:
+    view = ride_share_segments(spark, folder)
+    return _m.gated_total(view, "n", {"total": "total_sum", "snapp_rides": "snapp_rides_sum"},
+                          ["yearweek"], min_n=min_n, base_out="n_sum")
+
+
+def pooled_rate(spark: SparkSession, folder: str, min_n: int = config.GATE_MEASURE) -> DataFrame:
+    return _m.pooled_rate(joining_bonus(spark, folder), "yes", "answered", ["yearweek", "platform"], min_n)
+
+
+def _wheel_values(spark: SparkSession, folder: str) -> DataFrame:
+    return _m.pooled_value(lucky_wheel(spark, folder), "n_yes", "n", ["city", "yearweek"])
+
+
+def week_over_week(spark: SparkSession, folder: str, min_n: int = config.GATE_MEASURE,
+                   blank_as_zero: bool = True) -> DataFrame:
+    return _m.week_over_week(_wheel_values(spark, folder), ["city"], min_n, blank_as_zero)
+
+
+def week_over_week_strict(spark: SparkSession, folder: str, min_n: int = config.GATE_MEASURE) -> DataFrame:
+    return _m.week_over_week_strict(_wheel_values(spark, folder), ["city"], min_n)
+
+
+def gated_distribution(spark: SparkSession, folder: str, week: int | None = None,
+                       min_n: int = config.GATE_MEASURE) -> DataFrame:
+    view = _m.select_week(inactivity_before_incentive(spark, folder), week)
+    return _m.gated_distribution(view, "bucket", ["city"], min_n)
+
+
+def bucket_bands(spark: SparkSession, folder: str, min_n: int = config.GATE_MEASURE) -> DataFrame:
+    return _m.bucket_bands(inactivity_before_incentive(spark, folder), config.INACTIVITY_BANDS,
+                           ["yearweek", "city"], min_n=min_n)
+
+
+def latest_non_null(spark: SparkSession, folder: str) -> DataFrame:
+    rb = response_base(spark, folder).where(F.col("yearweek").isNotNull())
+    weekly = rb.groupBy("yearweek").agg(F.avg("snapp_recommend").alias("snapp_recommend"),
+                                        F.avg("tapsi_recommend").alias("tapsi_recommend"))
+    return _m.latest_non_null(weekly, ["snapp_recommend", "tapsi_recommend"])
+
+
+def _cost_inputs(spark: SparkSession, folder: str, week: int | None) -> DataFrame:
+    t = _t(spark, folder)
+    keys = ("yearweek", "city")
+    funnel = _m.select_week(_routine.commission_free_funnel(t.short_main, t.wide_main, keys), week)
+    rides = _m.select_week(_routine.commission_free_rides(t.short_main, keys), week)
+    return _m.funnel_inputs(funnel, rides, t.city_constants)
+
+
+def project_to_population(spark: SparkSession, folder: str, week: int | None = None) -> DataFrame:
+    return _m.project_to_population(_cost_inputs(spark, folder, week))
+
+
+def funnel_cost(spark: SparkSession, folder: str, week: int | None = None) -> DataFrame:
+    return _m.funnel_cost(_cost_inputs(spark, folder, week))
+
+
+def ride_based_cost(spark: SparkSession, folder: str, week: int | None = None) -> DataFrame:
+    return _m.ride_based_cost(_cost_inputs(spark, folder, week))
+
+
+def calibrate_to_total(spark: SparkSession, folder: str, week: int | None = None) -> DataFrame:
+    t = _t(spark, folder)
+    if week is None:
+        week_df = _m.latest_week(_routine.commission_free_funnel(t.short_main, t.wide_main, ("yearweek", "city")))
+        actuals = t.cost_actuals.join(F.broadcast(week_df), F.col("yearweek") == F.col("_week"), "left_semi")
+    else:
+        actuals = t.cost_actuals.where(F.col("yearweek") == F.lit(week))
+    return _m.calibrate_to_total(funnel_cost(spark, folder, week), actuals)
+
+
+def week_dimension(spark: SparkSession, folder: str) -> DataFrame:
+    return _m.week_dimension(_t(spark, folder).short_main)
+
+
+def weekly_scorecard(spark: SparkSession, folder: str) -> DataFrame:
+    return _dash.weekly_scorecard(_base_rows(spark, folder))

@@ -393,3 +393,23 @@ def persona_by_city(base: DataFrame) -> DataFrame:
     ]).where(_c("category").isNotNull())
     agg = long.groupBy("city", "dimension", "category").agg(n_rows().alias("n"))
     return with_share(agg, "n", ["city", "dimension"])
+
+
+def weekly_scorecard(base: DataFrame, min_n: int = config.GATE_WEEKLY) -> DataFrame:
+    """Weekly headline figures of the satisfaction, NPS and incentive views, aligned by week.
+
+    The three views share their grain and their gate, so the scorecard is
+    computed in one aggregation over the base instead of joining three.
+    """
+    cf_sum = F.sum(_c("snapp_commfree").cast("double"))
+    ride_sum = F.sum(_c("snapp_ride").cast("double"))
+    agg = _weekly(base).groupBy(_c("yearweek").cast("int").alias("yearweek")).agg(
+        n_rows().alias("response_count"),
+        mean(_c("snapp_overall_satisfaction_snapp")).alias("snapp_overall_sat_avg"),
+        (F.lit(100.0) * mean(_c("active_joint"))).alias("joint_driver_pct"),
+        nps(_c("snapp_recommend")).alias("snapp_nps"),
+        nps(_c("tapsidriver_tapsi_recommend")).alias("tapsi_nps"),
+        rate(equals("snapp_gotmessage_text_incentive", config.YES)).alias("snapp_msg_pct"),
+        F.when(ride_sum > 0, pct(cf_sum, ride_sum)).alias("commfree_ride_pct"),
+    )
+    return _gate(agg, "response_count", min_n)

@@ -205,7 +205,8 @@ def _type_flag(p: str, opt: str) -> str:
     return f"{p}_incentive_type__{opt}"
 
 
-def commission_free_funnel(short_main: DataFrame, wide_main: DataFrame) -> DataFrame:
+def commission_free_funnel(short_main: DataFrame, wide_main: DataFrame,
+                           keys: tuple[str, ...] = ROUTINE_KEYS) -> DataFrame:
     """Commission-free funnel per platform: message, offer category, participation.
 
     An offer is 'Money' (pay after ride or income, income guarantee), 'Free'
@@ -232,7 +233,7 @@ def commission_free_funnel(short_main: DataFrame, wide_main: DataFrame) -> DataF
             "_part": F.coalesce(_yes(f"{p}_incentive_participation"), F.lit(False)),
             "_cat": category,
         })
-    long = stack(rows, KEYS, branches)
+    long = stack(rows, list(keys), branches)
     m = _c("_b") & _c("_msg")
     part = _c("_part")
 
@@ -242,7 +243,7 @@ def commission_free_funnel(short_main: DataFrame, wide_main: DataFrame) -> DataF
 
     n_msg = count_where(m)
     free_cat = _c("_cat").isin(config.CATEGORY_FREE, config.CATEGORY_BOTH)
-    return long.groupBy(*KEYS, "platform").agg(
+    return long.groupBy(*keys, "platform").agg(
         count_where(_c("_b")).alias("n"),
         n_msg.alias("n_msg"),
         pct(n_msg, count_where(_c("_b"))).alias("got_msg_pct"),
@@ -254,7 +255,7 @@ def commission_free_funnel(short_main: DataFrame, wide_main: DataFrame) -> DataF
     )
 
 
-def commission_free_rides(short_main: DataFrame) -> DataFrame:
+def commission_free_rides(short_main: DataFrame, keys: tuple[str, ...] = ROUTINE_KEYS) -> DataFrame:
     """Commission-free ride volumes and shares per platform.
 
     Volumes (drivers with free rides, rides, free rides) are over all rows;
@@ -270,10 +271,10 @@ def commission_free_rides(short_main: DataFrame) -> DataFrame:
             "_cf": _c(f"{p}_commfree").cast("double"),
             "_ride": _c(f"{p}_ride").cast("double"),
         })
-    long = stack(rows, KEYS, branches)
+    long = stack(rows, list(keys), branches)
     has_cf = _c("_cf") > 0
     b = _c("_b")
-    agg = long.groupBy(*KEYS, "platform").agg(
+    agg = long.groupBy(*keys, "platform").agg(
         count_where(b).alias("n"),
         count_where(has_cf).alias("cf_drivers"),
         sum0(_c("_ride")).alias("rides"),
@@ -284,7 +285,7 @@ def commission_free_rides(short_main: DataFrame) -> DataFrame:
         mean_where(_c("_ride"), b).alias("ride_avg"),
     )
     return agg.select(
-        *KEYS, "platform", "n", "cf_drivers", "rides", "rides_cf", "cf_sum",
+        *keys, "platform", "n", "cf_drivers", "rides", "rides_cf", "cf_sum",
         pct(_c("cf_sum"), _c("rides")).alias("cf_all_share_pct"),
         pct(_c("cf_sum"), _c("rides_cf")).alias("cf_fc_share_pct"),
         "cf_rate_pct", "cf_avg", "ride_avg",
