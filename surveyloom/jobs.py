@@ -11,8 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from surveyloom import config
+from surveyloom.functions import weeks as _weeks
 from surveyloom.operators import measures as _m
-
+from surveyloom.operators import shaping as _shape
+from surveyloom.plans import analyses as _an
 from surveyloom.plans import base as _base
 from surveyloom.plans import dashboard as _dash
 from surveyloom.plans import routine as _routine
@@ -291,3 +293,97 @@ def week_dimension(spark: SparkSession, folder: str) -> DataFrame:
 
 def weekly_scorecard(spark: SparkSession, folder: str) -> DataFrame:
     return _dash.weekly_scorecard(_base_rows(spark, folder))
+
+
+# Report shaping ----------------------------------------------------------------------------------
+
+def with_week_calendar(spark: SparkSession, folder: str) -> DataFrame:
+    """Survey weeks of the main table with their Solar Hijri Monday-Sunday span."""
+    weeks = _m.week_dimension(_t(spark, folder).short_main)
+    return _weeks.with_week_calendar(weeks, label_col="label")
+
+
+def order_by_dimension(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    ranked = _shape.order_by_dimension(_routine.cities_overview(t.short_main), t.city_order)
+    return ranked.select("city", "sort_order", "yearweek", "weeknumber", "E_n", "joint_pct") \
+        .orderBy("sort_order", "yearweek")
+
+
+def recode_ordinal(spark: SparkSession, folder: str) -> DataFrame:
+    return _shape.recode_ordinal(_t(spark, folder).short_main, "snapp_age", config.TENURE_CODES,
+                                 config.TENURE_LABELS)
+
+
+def pivot_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    return _shape.pivot_matrix(satisfaction_by_city_week(spark, folder), "city", "yearweek", "snapp_fare_avg")
+
+
+def compare_platforms(spark: SparkSession, folder: str) -> DataFrame:
+    return _shape.compare_platforms(dissatisfaction_mentions(spark, folder))
+
+
+def top_category_trend(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
+    return _shape.top_category_trend(navigation_by_week(spark, folder), "app", "n", k)
+
+
+def category_shares(spark: SparkSession, folder: str) -> DataFrame:
+    return _shape.category_shares(demographic_counts(spark, folder), _t(spark, folder).city_order)
+
+
+def national_ride_share(spark: SparkSession, folder: str) -> DataFrame:
+    return _shape.national_ride_share(ride_share_by_city_week(spark, folder))
+
+
+def city_ride_share_trend(spark: SparkSession, folder: str) -> DataFrame:
+    return _shape.city_ride_share_trend(ride_share_by_city_week(spark, folder), _t(spark, folder).city_order)
+
+
+def top_answers(spark: SparkSession, folder: str, n_questions: int = 12, n_answers: int = 15) -> DataFrame:
+    return _shape.top_answers(answer_distribution(spark, folder), n_questions, n_answers)
+
+
+def filter_sparse_series(spark: SparkSession, folder: str) -> DataFrame:
+    return _shape.filter_sparse_series(weekly_nps(spark, folder), ["snapp_nps", "tapsi_nps"])
+
+
+def metric_spread(spark: SparkSession, folder: str) -> DataFrame:
+    return _shape.metric_spread(satisfaction_by_demographics(spark, folder), ["dimension", "category"],
+                                ["snapp_fare_avg", "snapp_req_avg", "snapp_income_avg", "snapp_overall_avg"])
+
+
+def scale_metrics(spark: SparkSession, folder: str, week: int | None = None) -> DataFrame:
+    sheet = _m.select_week(cities_overview(spark, folder), week)
+    return _shape.scale_metrics(sheet, ["weeknumber", "city"],
+                                {"joint_share": ["joint_pct", "g_pct"], "tenure": ["snapp_loc_all"]})
+
+
+def prune_empty_columns(spark: SparkSession, folder: str, week: int | None = None) -> DataFrame:
+    sheet = _m.select_week(navigation_by_city(spark, folder), week)
+    return _shape.prune_empty_columns(sheet, ["yearweek", "weeknumber", "city", "platform", "n"])
+
+
+# Analyses of the less frequent questions ----------------------------------------------------------
+
+def rating_battery(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return _an.rating_battery(t.short_main, t.short_rare)
+
+
+def choice_crosstab(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return _an.choice_crosstab(t.short_main, t.short_rare)
+
+
+def multiselect_incidence(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return _an.multiselect_incidence(_base.city_pairs(t.short_main), t.wide_rare)
+
+
+def multiselect_incidence_long(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return _an.multiselect_incidence_long(_base.city_pairs(t.short_main), t.long_rare)
+
+
+def approx_respondents_by_city_week(spark: SparkSession, folder: str) -> DataFrame:
+    return _an.approx_respondents_by_city_week(_t(spark, folder).short_main)
