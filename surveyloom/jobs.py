@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from surveyloom import config
+from surveyloom import session as _session
 from surveyloom.functions import weeks as _weeks
 from surveyloom.operators import measures as _m
 from surveyloom.operators import shaping as _shape
@@ -18,7 +19,10 @@ from surveyloom.plans import analyses as _an
 from surveyloom.plans import base as _base
 from surveyloom.plans import dashboard as _dash
 from surveyloom.plans import routine as _routine
+from surveyloom.sources import ingest as _ingest
+from surveyloom.sources import tables as _tables
 from surveyloom.sources.tables import SurveyTables
+from surveyloom.streaming import upload_stream as _stream
 
 
 def _t(spark: SparkSession, folder: str) -> SurveyTables:
@@ -387,3 +391,57 @@ def multiselect_incidence_long(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_respondents_by_city_week(spark: SparkSession, folder: str) -> DataFrame:
     return _an.approx_respondents_by_city_week(_t(spark, folder).short_main)
+
+
+# Loading upload batches -------------------------------------------------------------------------
+
+def infer_column_types(spark: SparkSession, folder: str) -> DataFrame:
+    return _ingest.infer_column_types(_t(spark, folder).incoming_main)
+
+
+def conform_types(spark: SparkSession, folder: str) -> DataFrame:
+    return _ingest.conform_types(_t(spark, folder).incoming_main)
+
+
+def derive_yearweek(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored responses with missing week keys filled, and the rule that supplied each key."""
+    main = _t(spark, folder).short_main
+    return main.select("recordID", _weeks.derived_yearweek().alias("yearweek"),
+                       _weeks.yearweek_source().alias("source"))
+
+
+def yearweek_from_weeknumber(spark: SparkSession, folder: str) -> DataFrame:
+    main = _t(spark, folder).short_main
+    return main.select("recordID", _weeks.yearweek_trusting_weeknumber().alias("yearweek"))
+
+
+def load_audit(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return _ingest.load_audit(_ingest.prepare_batch(t.incoming_main), t.short_main)
+
+
+def weekly_upload_ingest(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Append the folder's upload batch to a response table; returns the appended rows.
+
+    Ids already in the folder's ``short_main`` count as stored. Without a
+    ``target`` the rows go to a new table folder under the shared folder.
+    """
+    t = _t(spark, folder)
+    target = target or _session.run_folder(spark, "weekly_upload_ingest") + "/short_main"
+    return _ingest.append_new_records(spark, t.incoming_main, target, stored=t.short_main, batch_id="upload")
+
+
+def stream_upload_ingest(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:
+    """Stream the folder's upload files into a response table and return what was appended."""
+    t = _t(spark, folder)
+    base = run or _session.run_folder(spark, "stream_upload_ingest")
+    columns = t.incoming_main.columns
+    source, name_filter = _tables.table_location(spark, folder, "incoming_main")
+    return _stream.run_upload_stream(
+        spark, source, columns, base + "/short_main", base + "/quarantine", base + "/checkpoint",
+        t.short_main, path_glob_filter=name_filter)
+
+
+def full_reload(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    target = target or _session.run_folder(spark, "full_reload") + "/short_main"
+    return _ingest.full_reload(spark, _t(spark, folder).incoming_main, target)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import os
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -45,17 +45,25 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
         return None
 
 
-def require_checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder; raises when the session names none."""
+def shared_dir(spark: SparkSession) -> str:
+    """Folder for intermediate tables that every executor can reach.
+
+    The cluster's ``spark.checkpoint.dir`` when it names one; otherwise a
+    folder under the session's warehouse directory, which is shared storage
+    on a cluster.
+    """
     d = checkpoint_dir(spark)
-    if not d:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; set it to a folder every executor can reach"
-        )
-    spark.sparkContext.setCheckpointDir(d)
-    return d
+    if d:
+        spark.sparkContext.setCheckpointDir(d)
+        return d
+    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_surveyloom"
 
 
 def scratch_path(spark: SparkSession, *parts: str) -> str:
-    """A path under the shared checkpoint folder."""
-    return os.path.join(require_checkpoint_dir(spark), *parts)
+    """A path under :func:`shared_dir`."""
+    return "/".join([shared_dir(spark).rstrip("/"), *parts])
+
+
+def run_folder(spark: SparkSession, job: str) -> str:
+    """A new, unique folder for one run of ``job`` under :func:`shared_dir`."""
+    return scratch_path(spark, job, uuid.uuid4().hex)

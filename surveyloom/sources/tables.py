@@ -21,6 +21,16 @@ def table_path(folder: str, name: str) -> str:
     return os.path.join(folder, f"{name}.parquet")
 
 
+def table_location(spark: SparkSession, folder: str, name: str) -> tuple[str, str | None]:
+    """(folder to list, file-name filter) for streaming a table stored as a folder or one file."""
+    path = table_path(folder, name)
+    p = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark._jsc.hadoopConfiguration())
+    if fs.getFileStatus(p).isDirectory():
+        return path, None
+    return folder, os.path.basename(path)
+
+
 class SurveyTables:
     """Lazy access to the survey tables kept in one folder."""
 
