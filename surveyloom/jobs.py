@@ -18,6 +18,7 @@ from surveyloom.operators import shaping as _shape
 from surveyloom.plans import analyses as _an
 from surveyloom.plans import base as _base
 from surveyloom.plans import dashboard as _dash
+from surveyloom.plans import report as _report
 from surveyloom.plans import routine as _routine
 from surveyloom.sources import ingest as _ingest
 from surveyloom.sources import tables as _tables
@@ -445,3 +446,24 @@ def stream_upload_ingest(spark: SparkSession, folder: str, run: str | None = Non
 def full_reload(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     target = target or _session.run_folder(spark, "full_reload") + "/short_main"
     return _ingest.full_reload(spark, _t(spark, folder).incoming_main, target)
+
+
+# Whole reports ----------------------------------------------------------------------------------
+
+def weekly_report_pack(spark: SparkSession, folder: str, week: int | None = None,
+                       out_dir: str | None = None) -> DataFrame:
+    """Write one week's routine sheets (default: the latest week) and return the status manifest."""
+    out_dir = out_dir or _session.run_folder(spark, "weekly_report_pack")
+    return _report.weekly_report_pack(spark, _t(spark, folder), out_dir, week)
+
+
+def weekly_dashboard_refresh(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Recompute and write the twenty dashboard views; returns the manifest."""
+    out_dir = out_dir or _session.run_folder(spark, "weekly_dashboard_refresh")
+    return _report.weekly_dashboard_refresh(spark, _t(spark, folder), out_dir)
+
+
+def register_views(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish every view for SQL users and return each view's row count, queried through SQL."""
+    names = _report.register_views(spark, _t(spark, folder))
+    return _report.view_row_counts(spark, names)
