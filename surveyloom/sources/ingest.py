@@ -225,6 +225,43 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
+def _has_rows_folder(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` holds table data: files or partition folders, not only ``_``/``.`` entries."""
+    if not _exists(spark, path):
+        return False
+    jvm = spark._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not fs.getFileStatus(p).isDirectory():
+        return True
+    return any(not st.getPath().getName().startswith(("_", ".")) for st in fs.listStatus(p))
+
+
+def _partitioned_by(spark: SparkSession, path: str, column: str) -> bool:
+    """True when the table folder at ``path`` is laid out in ``column=value`` sub-folders."""
+    jvm = spark._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not fs.getFileStatus(p).isDirectory():
+        return False
+    return any(st.isDirectory() and st.getPath().getName().startswith(f"{column}=")
+               for st in fs.listStatus(p))
+
+
+def align_to_table(rows: DataFrame, table: DataFrame) -> DataFrame:
+    """Rows in the stored table's column order and types.
+
+    A table's schema is fixed at its first load: table columns the rows lack
+    are NULL, and row columns the table lacks are left out (changing the
+    schema takes a full reload).
+    """
+    have = set(rows.columns)
+    return rows.select(*[
+        (_c(f.name).cast(f.dataType) if f.name in have else F.lit(None).cast(f.dataType)).alias(f.name)
+        for f in table.schema.fields
+    ])
+
+
 def append_new_records(spark: SparkSession, batch: DataFrame, target: str, stored: DataFrame | None = None,
                        batch_id: str = "batch", types: Mapping[str, str] = MAIN_UPLOAD_TYPES,
                        drop_columns: Sequence[str] = ("bad_values",)) -> DataFrame:
@@ -238,13 +275,16 @@ def append_new_records(spark: SparkSession, batch: DataFrame, target: str, store
 
     ``stored`` is the table whose ids count as already loaded (by default the
     target itself); the target's own ids always count too, which makes a
-    rerun append nothing. Returns the appended rows as read back.
+    rerun append nothing. A new target is partitioned by ``yearweek``; an
+    existing one keeps its layout and schema (:func:`align_to_table`).
+    Returns the appended rows as read back.
     """
     prepared = prepare_batch(batch, types)
     stored_ids = None
     if stored is not None:
         stored_ids = stored.select("recordID")
-    if _exists(spark, target):
+    existing = _has_rows_folder(spark, target)
+    if existing:
         own = spark.read.parquet(target).select("recordID")
         stored_ids = own if stored_ids is None else stored_ids.unionByName(own)
     if stored_ids is None:
@@ -257,7 +297,13 @@ def append_new_records(spark: SparkSession, batch: DataFrame, target: str, store
     fresh = new_records(prepared, stored_ids).drop(*[c for c in drop_columns if c in prepared.columns])
     fresh.write.mode("overwrite").parquet(staging)
     staged = spark.read.parquet(staging)
-    staged.write.mode("append").partitionBy("yearweek").parquet(target)
+    if existing:
+        writer = align_to_table(staged, spark.read.parquet(target)).write.mode("append")
+        if _partitioned_by(spark, target, "yearweek"):
+            writer = writer.partitionBy("yearweek")
+    else:
+        writer = staged.write.mode("append").partitionBy("yearweek")
+    writer.parquet(target)
     return spark.read.parquet(staging)
 
 
