@@ -11,6 +11,7 @@ small. A sheet that fails is reported in the manifest and skipped.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +26,8 @@ MANIFEST_SCHEMA = "sheet string, status string, rows bigint, columns string, det
 # Count columns a sheet may gate on, in order of preference: the denominator of a
 # distribution's shares first, then the group's respondent count.
 BASE_COLUMNS = ("total", "n", "E_n", "size", "answered", "respondents", "n_joint")
+# Sheets written at the same time by one pack or refresh.
+SHEET_CONCURRENCY = 8
 
 
 def gate_cells(sheet: DataFrame, min_n: int, base_col: str | None = None) -> DataFrame:
@@ -59,9 +62,14 @@ def _week_tables(spark: SparkSession, t: SurveyTables, week: int, folder: str) -
     main.write.mode("overwrite").parquet(f"{folder}/short_main.parquet")
     week_main = spark.read.parquet(f"{folder}/short_main.parquet")
     ids = week_main.select("recordID").distinct()
-    for name in ("short_rare", "wide_main", "wide_rare", "long_rare"):
-        t.table(name).join(ids, "recordID", "left_semi").write.mode("overwrite").parquet(f"{folder}/{name}.parquet")
-    t.city_order.write.mode("overwrite").parquet(f"{folder}/city_order.parquet")
+    inputs = {name: t.table(name).join(ids, "recordID", "left_semi")
+              for name in ("short_rare", "wide_main", "wide_rare", "long_rare")}
+    inputs["city_order"] = t.city_order
+    with ThreadPoolExecutor(max_workers=len(inputs)) as pool:
+        writes = [pool.submit(df.write.mode("overwrite").parquet, f"{folder}/{name}.parquet")
+                  for name, df in inputs.items()]
+        for done in writes:
+            done.result()
     return SurveyTables(spark, folder)
 
 
@@ -97,22 +105,35 @@ def routine_sheets(t: SurveyTables) -> dict[str, Callable[[], DataFrame]]:
     }
 
 
+def _write_sheet(spark: SparkSession, name: str, build: Callable[[], DataFrame], out_dir: str,
+                 shape: Callable[[str, DataFrame], DataFrame], keep: Callable[[DataFrame], Sequence[str]] | None,
+                 ) -> tuple:
+    try:
+        sheet = shape(name, build())
+        if keep is not None:
+            sheet = shaping.prune_empty_columns(sheet, keep(sheet))
+        path = f"{out_dir}/{name}"
+        sheet.write.mode("overwrite").parquet(path)
+        written = spark.read.parquet(path)
+        rows = written.count()
+        return (name, "ok" if rows else "empty", rows, ",".join(written.columns), None)
+    except Exception as exc:  # a failing sheet is reported and the pack goes on
+        return (name, "failed", 0, None, f"{type(exc).__name__}: {str(exc)[:500]}")
+
+
 def _write_sheets(spark: SparkSession, sheets: Mapping[str, Callable[[], DataFrame]], out_dir: str,
                   shape: Callable[[str, DataFrame], DataFrame], keep: Callable[[DataFrame], Sequence[str]] | None,
-                  ) -> DataFrame:
-    status = []
-    for name, build in sheets.items():
-        try:
-            sheet = shape(name, build())
-            if keep is not None:
-                sheet = shaping.prune_empty_columns(sheet, keep(sheet))
-            path = f"{out_dir}/{name}"
-            sheet.write.mode("overwrite").parquet(path)
-            written = spark.read.parquet(path)
-            rows = written.count()
-            status.append((name, "ok" if rows else "empty", rows, ",".join(written.columns), None))
-        except Exception as exc:  # a failing sheet is reported and the pack goes on
-            status.append((name, "failed", 0, None, f"{type(exc).__name__}: {str(exc)[:500]}"))
+                  concurrency: int = SHEET_CONCURRENCY) -> DataFrame:
+    """Write each sheet to ``<out_dir>/<name>`` and the status manifest to ``<out_dir>/_manifest``.
+
+    Sheets are independent jobs over the same written input; up to
+    ``concurrency`` of them are submitted at once so that small sheets
+    share the cluster instead of running one after another.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, concurrency)) as pool:
+        futures = [pool.submit(_write_sheet, spark, name, build, out_dir, shape, keep)
+                   for name, build in sheets.items()]
+        status = [f.result() for f in futures]
     manifest = spark.createDataFrame(status, MANIFEST_SCHEMA)
     manifest.coalesce(1).write.mode("overwrite").parquet(f"{out_dir}/_manifest")
     return spark.read.parquet(f"{out_dir}/_manifest")
