@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from surveyloom import config
 from surveyloom import session as _session
+from surveyloom.functions import paired as _paired
 from surveyloom.functions import weeks as _weeks
 from surveyloom.operators import measures as _m
 from surveyloom.operators import shaping as _shape
@@ -256,9 +257,10 @@ def bucket_bands(spark: SparkSession, folder: str, min_n: int = config.GATE_MEAS
 
 
 def latest_non_null(spark: SparkSession, folder: str) -> DataFrame:
-    rb = response_base(spark, folder).where(F.col("yearweek").isNotNull())
-    weekly = rb.groupBy("yearweek").agg(F.avg("snapp_recommend").alias("snapp_recommend"),
-                                        F.avg("tapsi_recommend").alias("tapsi_recommend"))
+    rows = _base_rows(spark, folder).where(F.col("yearweek").isNotNull())
+    weekly = rows.groupBy(F.col("yearweek").cast("int").alias("yearweek")).agg(
+        _paired.rare_mean("snapp_recommend").alias("snapp_recommend"),
+        _paired.rare_mean("tapsidriver_tapsi_recommend").alias("tapsi_recommend"))
     return _m.latest_non_null(weekly, ["snapp_recommend", "tapsi_recommend"])
 
 

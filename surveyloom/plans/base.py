@@ -1,7 +1,10 @@
 """Row-level inputs shared by the views.
 
-* :func:`base_rows` pairs every main response with each of its rare rows
-  (left join on ``recordID``), the grain of the dashboard views.
+* :func:`base_rows` is the input of the dashboard views: every main response
+  paired with each of its rare rows — carried as main rows with a pair weight
+  and a per-id summary of the rare answers the views read
+  (:mod:`surveyloom.functions.paired`), so no pair is formed.
+* :func:`paired_rows` forms the pairs themselves, for the row-level view.
 * :func:`routine_rows` is the input of the weekly routine sheets: main rows
   with a city, labels trimmed, grouped by week and city.
 * :func:`with_wide_flags` attaches the multi-select flags of a response.
@@ -17,19 +20,36 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from surveyloom import config
+from surveyloom.functions import paired
 from surveyloom.functions.text import label, present_label
 from surveyloom.functions.weeks import week_label
 
 LEADING = ("recordID", "datetime", "_source_file", "weeknumber", "yearweek")
 ROUTINE_KEYS = ("yearweek", "weeknumber", "city")
 
+# Rare answers the dashboard views read: means of ratings and scores, and the bands of the 0-10 scores.
+DASHBOARD_RARE_MEANS = ("snapp_recommend", "tapsidriver_tapsi_recommend", "tapsi_overall_satisfaction_tapsi",
+                        "snapp_CS_satisfaction_overall", "tapsi_CS_satisfaction_overall")
+DASHBOARD_RARE_SCORES = ("snapp_recommend", "tapsidriver_tapsi_recommend")
+BASE_SUMMARY_COLUMNS = tuple(paired.summary_columns(DASHBOARD_RARE_MEANS, DASHBOARD_RARE_SCORES))
+
 
 def base_rows(short_main: DataFrame, short_rare: DataFrame) -> DataFrame:
+    """Main rows standing for their pairs with rare rows: pair weight ``_w`` and rare summary parts.
+
+    A main row whose id has ``r`` rare rows counts ``max(r, 1)`` times; the
+    views aggregate with :mod:`surveyloom.functions.paired`. Week and city
+    always come from the main row.
+    """
+    summary = paired.rare_summary(short_rare, DASHBOARD_RARE_MEANS, DASHBOARD_RARE_SCORES)
+    return paired.weighted_rows(short_main, summary)
+
+
+def paired_rows(short_main: DataFrame, short_rare: DataFrame) -> DataFrame:
     """Each main row paired with every rare row of its id, or with none.
 
-    A repeated id multiplies rows, and every such row counts in the views.
-    Rare columns keep their own names; the rare copy of the leading columns
-    is dropped so that week and city always come from the main row.
+    A repeated id multiplies rows. Rare columns keep their own names; the
+    rare copy of the leading columns is dropped.
     """
     rare_cols = [c for c in short_rare.columns if c not in LEADING]
     return short_main.join(short_rare.select("recordID", *rare_cols), "recordID", "left")
@@ -50,7 +70,7 @@ def response_base(short_main: DataFrame, short_rare: DataFrame) -> DataFrame:
     from ``tapsidriver_tapsi_recommend``. The rare columns
     ``{p}_overall_satisfaction`` and ``{p}_incentive_satisfaction`` are not used.
     """
-    b = base_rows(short_main, short_rare)
+    b = paired_rows(short_main, short_rare)
     return b.select(
         F.col("recordID").cast("bigint").alias("recordID"),
         F.col("yearweek").cast("int").alias("yearweek"),

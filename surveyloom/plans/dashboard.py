@@ -2,7 +2,8 @@
 
 Each view is a function of the row-level inputs returning a lazy DataFrame.
 Views over :func:`surveyloom.plans.base.base_rows` count every paired
-main/rare row. Text labels are compared without trailing spaces; ``''`` and
+main/rare row; they aggregate with :mod:`surveyloom.functions.paired`, which
+weights main rows by their number of pairs instead of forming the pairs. Text labels are compared without trailing spaces; ``''`` and
 NULL are "no answer". Weekly views drop rows without a week key. A gate
 (``min_n``) removes groups with fewer base rows.
 
@@ -18,12 +19,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from surveyloom import config
-from surveyloom.functions.metrics import (
-    count_where, mean, mean_where, n_rows, nps, nps_parts, pct, rate, sum_where,
+from surveyloom.functions import metrics as plain
+from surveyloom.functions.metrics import pct
+from surveyloom.functions.paired import (
+    WEIGHT, count_where, mean, mean_where, n_rows, nps, nps_parts, rare_mean, rate, sum_where, total,
 )
 from surveyloom.functions.text import equals, label, present_label
 from surveyloom.operators.tabulate import stack, with_share
-from surveyloom.plans.base import driver_type
+from surveyloom.plans.base import BASE_SUMMARY_COLUMNS, driver_type
 
 S, T = config.HOME, config.RIVAL
 
@@ -63,7 +66,7 @@ def weekly_satisfaction(base: DataFrame, min_n: int = config.GATE_WEEKLY) -> Dat
         mean(_c("tapsi_fare_satisfaction")).alias("tapsi_fare_sat_avg"),
         mean(_c("tapsi_req_count_satisfaction")).alias("tapsi_req_sat_avg"),
         mean(_c("tapsi_income_satisfaction")).alias("tapsi_income_sat_avg"),
-        mean(_c("tapsi_overall_satisfaction_tapsi")).alias("tapsi_overall_sat_avg"),
+        rare_mean("tapsi_overall_satisfaction_tapsi").alias("tapsi_overall_sat_avg"),
         mean(_c("snapp_ride")).alias("snapp_ride_avg"),
         mean(_c("tapsi_ride")).alias("tapsi_ride_avg"),
         (F.lit(100.0) * mean(_c("active_joint"))).alias("joint_driver_pct"),
@@ -87,8 +90,8 @@ def weekly_nps(base: DataFrame, min_n: int = config.GATE_WEEKLY) -> DataFrame:
     """Weekly Net Promoter Score per platform; the gate counts rows, not scores."""
     agg = _weekly(base).groupBy(_c("yearweek").cast("int").alias("yearweek")).agg(
         n_rows().alias("response_count"),
-        *nps_parts(_c("snapp_recommend"), "snapp"),
-        *nps_parts(_c("tapsidriver_tapsi_recommend"), "tapsi"),
+        *nps_parts("snapp_recommend", "snapp"),
+        *nps_parts("tapsidriver_tapsi_recommend", "tapsi"),
     )
     return _gate(agg, "response_count", min_n)
 
@@ -104,9 +107,9 @@ def satisfaction_by_city(base: DataFrame, min_n: int = config.GATE_CITY) -> Data
         mean(_c("tapsi_fare_satisfaction")).alias("tapsi_fare_avg"),
         mean(_c("tapsi_req_count_satisfaction")).alias("tapsi_req_avg"),
         mean(_c("tapsi_income_satisfaction")).alias("tapsi_income_avg"),
-        mean(_c("tapsi_overall_satisfaction_tapsi")).alias("tapsi_overall_avg"),
-        nps(_c("snapp_recommend")).alias("snapp_nps"),
-        nps(_c("tapsidriver_tapsi_recommend")).alias("tapsi_nps"),
+        rare_mean("tapsi_overall_satisfaction_tapsi").alias("tapsi_overall_avg"),
+        nps("snapp_recommend").alias("snapp_nps"),
+        nps("tapsidriver_tapsi_recommend").alias("tapsi_nps"),
         mean(_c("snapp_ride")).alias("snapp_ride_avg"),
         mean(_c("tapsi_ride")).alias("tapsi_ride_avg"),
         mean(_c("snapp_LOC")).alias("snapp_loc_avg"),
@@ -128,7 +131,7 @@ def satisfaction_by_city_week(base: DataFrame, min_n: int = config.GATE_CITY_WEE
         mean(_c("snapp_income_satisfaction")).alias("snapp_income_avg"),
         mean(_c("snapp_overall_satisfaction_snapp")).alias("snapp_overall_avg"),
         mean(_c("tapsi_fare_satisfaction")).alias("tapsi_fare_avg"),
-        mean(_c("tapsi_overall_satisfaction_tapsi")).alias("tapsi_overall_avg"),
+        rare_mean("tapsi_overall_satisfaction_tapsi").alias("tapsi_overall_avg"),
         mean(_c("snapp_ride")).alias("snapp_ride_avg"),
         mean(_c("tapsi_ride")).alias("tapsi_ride_avg"),
         (F.lit(100.0) * mean(_c("active_joint"))).alias("joint_driver_pct"),
@@ -142,8 +145,8 @@ DEMOGRAPHIC_RATING_DIMENSIONS = ("age_group", "cooperation_type", "driver_type",
 def satisfaction_by_demographics(base: DataFrame, min_n: int = config.GATE_DEMOGRAPHIC) -> DataFrame:
     """Rating means and rides per (dimension, category) of four demographic dimensions."""
     values = ["snapp_fare_satisfaction", "snapp_req_count_satisfaction", "snapp_income_satisfaction",
-              "snapp_overall_satisfaction_snapp", "tapsi_fare_satisfaction",
-              "tapsi_overall_satisfaction_tapsi", "snapp_ride"]
+              "snapp_overall_satisfaction_snapp", "tapsi_fare_satisfaction", "snapp_ride",
+              *BASE_SUMMARY_COLUMNS]
     rows = base.withColumn("driver_type", driver_type())
     long = stack(rows, values, [
         {"dimension": F.lit(d), "category": present_label(d)} for d in DEMOGRAPHIC_RATING_DIMENSIONS
@@ -155,7 +158,7 @@ def satisfaction_by_demographics(base: DataFrame, min_n: int = config.GATE_DEMOG
         mean(_c("snapp_income_satisfaction")).alias("snapp_income_avg"),
         mean(_c("snapp_overall_satisfaction_snapp")).alias("snapp_overall_avg"),
         mean(_c("tapsi_fare_satisfaction")).alias("tapsi_fare_avg"),
-        mean(_c("tapsi_overall_satisfaction_tapsi")).alias("tapsi_overall_avg"),
+        rare_mean("tapsi_overall_satisfaction_tapsi").alias("tapsi_overall_avg"),
         mean(_c("snapp_ride")).alias("snapp_ride_avg"),
     )
     return _gate(agg, "n", min_n)
@@ -170,7 +173,7 @@ def satisfaction_by_tenure(base: DataFrame, min_n: int = config.GATE_TENURE) ->
         mean(_c("snapp_req_count_satisfaction")).alias("snapp_req_avg"),
         mean(_c("snapp_income_satisfaction")).alias("snapp_income_avg"),
         mean(_c("snapp_overall_satisfaction_snapp")).alias("snapp_overall_avg"),
-        mean(_c("snapp_recommend")).alias("snapp_recommend_avg"),
+        rare_mean("snapp_recommend").alias("snapp_recommend_avg"),
         mean(_c("snapp_ride")).alias("snapp_ride_avg"),
         mean(_c("snapp_LOC")).alias("snapp_loc_avg"),
     )
@@ -184,7 +187,7 @@ PROFILE_DIMENSIONS = ("age", "age_group", "gender", "cooperation_type", "educati
 def demographic_counts(base: DataFrame) -> DataFrame:
     """Respondent counts per category of ten profile dimensions, all weeks, no gate."""
     rows = base.withColumn("driver_type", driver_type())
-    long = stack(rows, [], [
+    long = stack(rows, [WEIGHT], [
         {"dimension": F.lit(d), "category": present_label(F.col(d).cast("string"))} for d in PROFILE_DIMENSIONS
     ]).where(_c("category").isNotNull())
     return long.groupBy("dimension", "category").agg(n_rows().alias("n"))
@@ -196,8 +199,8 @@ def incentive_by_week(base: DataFrame, min_n: int = config.GATE_WEEKLY) -> DataF
     The competitor's messaged share divides by the number of joint drivers,
     not by the rows asked, so it can pass 100.
     """
-    cf_sum = F.sum(_c("snapp_commfree").cast("double"))
-    ride_sum = F.sum(_c("snapp_ride").cast("double"))
+    cf_sum = total(_c("snapp_commfree"))
+    ride_sum = total(_c("snapp_ride"))
     agg = _weekly(base).groupBy(_c("yearweek").cast("int").alias("yearweek")).agg(
         n_rows().alias("n"),
         mean(_c("snapp_incentive")).alias("snapp_incentive_avg"),
@@ -207,7 +210,7 @@ def incentive_by_week(base: DataFrame, min_n: int = config.GATE_WEEKLY) -> DataF
         mean(_c("tapsi_overall_incentive_satisfaction")).alias("tapsi_incentive_rating"),
         rate(equals("snapp_gotmessage_text_incentive", config.YES)).alias("snapp_msg_pct"),
         pct(count_where(equals("tapsi_gotmessage_text_incentive", config.YES)),
-            F.sum(_c("active_joint"))).alias("tapsi_msg_pct"),
+            total(_c("active_joint"))).alias("tapsi_msg_pct"),
         rate(equals("snapp_incentive_participation", config.YES)).alias("snapp_part_pct"),
         cf_sum.alias("snapp_commfree_sum"),
         ride_sum.alias("snapp_ride_sum"),
@@ -219,11 +222,11 @@ def incentive_by_week(base: DataFrame, min_n: int = config.GATE_WEEKLY) -> DataF
 
 def incentive_by_city(base: DataFrame, min_n: int = config.GATE_INCENTIVE_CITY) -> DataFrame:
     """All-time incentive figures per city; competitor figures over joint drivers."""
-    cf_sum = F.sum(_c("snapp_commfree").cast("double"))
-    ride_sum = F.sum(_c("snapp_ride").cast("double"))
+    cf_sum = total(_c("snapp_commfree"))
+    ride_sum = total(_c("snapp_ride"))
     agg = _city(base).groupBy("city").agg(
         n_rows().alias("n"),
-        F.sum(_c("active_joint").cast("bigint")).alias("joint_n"),
+        total(_c("active_joint")).cast("bigint").alias("joint_n"),
         mean(_c("snapp_incentive")).alias("snapp_incentive_avg"),
         mean(_c("snapp_overall_incentive_satisfaction")).alias("snapp_incentive_rating"),
         rate(equals("snapp_gotmessage_text_incentive", config.YES)).alias("snapp_msg_pct"),
@@ -244,14 +247,14 @@ def ride_share_by_city_week(base: DataFrame) -> DataFrame:
     The total adds home rides to all competitor rides (NULL as 0), so it is
     NULL when no home rides were reported at all.
     """
-    snapp = F.sum(_c("snapp_ride").cast("double"))
-    total = snapp + F.sum(F.coalesce(_c("tapsi_ride").cast("double"), F.lit(0.0)))
+    snapp = total(_c("snapp_ride"))
+    all_rides = snapp + total(F.coalesce(_c("tapsi_ride").cast("double"), F.lit(0.0)))
     tapsi_joint = sum_where(_c("tapsi_ride"), _joint())
     agg = _city(_weekly(base)).groupBy("city", _c("yearweek").cast("int").alias("yearweek")).agg(
         n_rows().alias("n"),
         count_where(_joint()).alias("joint_n"),
         count_where(_excl()).alias("exclusive_n"),
-        total.alias("total_rides"),
+        all_rides.alias("total_rides"),
         snapp.alias("snapp_rides"),
         sum_where(_c("snapp_ride"), _excl()).alias("snapp_rides_exclusive"),
         sum_where(_c("snapp_ride"), _joint()).alias("snapp_rides_joint"),
@@ -268,7 +271,7 @@ def ride_share_by_city_week(base: DataFrame) -> DataFrame:
 def incentive_amount_by_city(base: DataFrame) -> DataFrame:
     """Respondents per city, incentive amount bracket and platform; competitor over joint drivers."""
     rows = _city(base)
-    long = stack(rows, ["city"], [
+    long = stack(rows, ["city", WEIGHT], [
         {"bracket": present_label("snapp_incentive_rial_details"), "platform": F.lit("Snapp")},
         {"bracket": F.when(_joint(), present_label("tapsi_incentive_rial_details")), "platform": F.lit("Tapsi")},
     ]).where(_c("bracket").isNotNull())
@@ -277,7 +280,7 @@ def incentive_amount_by_city(base: DataFrame) -> DataFrame:
 
 def navigation_usage(base: DataFrame) -> DataFrame:
     """Navigation app answers per question context, all drivers."""
-    long = stack(base, [], [
+    long = stack(base, [WEIGHT], [
         {"context": F.lit("snapp_last_trip"), "app": present_label("snapp_last_trip_navigation")},
         {"context": F.lit("tapsi_default"), "app": present_label("tapsi_navigation_type")},
     ]).where(_c("app").isNotNull())
@@ -289,6 +292,7 @@ def navigation_by_week(base: DataFrame) -> DataFrame:
     rows = _weekly(base).select(
         _c("yearweek").cast("int").alias("yearweek"),
         present_label("snapp_last_trip_navigation").alias("app"),
+        WEIGHT,
     ).where(_c("app").isNotNull())
     agg = rows.groupBy("yearweek", "app").agg(n_rows().alias("n"))
     return with_share(agg, "n", ["yearweek"])
@@ -327,7 +331,7 @@ def _answer_distribution(long_table: DataFrame) -> DataFrame:
     rows = long_table.select(
         label("question").alias("question"), present_label("answer").alias("answer")
     ).where(_c("answer").isNotNull())
-    agg = rows.groupBy("question", "answer").agg(n_rows().alias("n"))
+    agg = rows.groupBy("question", "answer").agg(plain.n_rows().alias("n"))
     return with_share(agg, "n", ["question"])
 
 
@@ -351,7 +355,7 @@ def answers_by_city(long_rare: DataFrame, city_pairs: DataFrame) -> DataFrame:
         "recordID", label("question").alias("question"), present_label("answer").alias("answer")
     ).where(_c("answer").isNotNull())
     return rows.join(city_pairs, "recordID", "inner").groupBy("question", "answer", "city").agg(
-        n_rows().alias("n")
+        plain.n_rows().alias("n")
     )
 
 
@@ -375,8 +379,8 @@ def kpi_summary(base: DataFrame) -> DataFrame:
             mean(_c(f"{p}_fare_satisfaction")).alias(f"{p}_fare_avg"),
             mean(_c(f"{p}_income_satisfaction")).alias(f"{p}_income_avg"),
             mean(_c(f"{p}_req_count_satisfaction")).alias(f"{p}_req_avg"),
-            mean(_c(f"{p}_CS_satisfaction_overall")).alias(f"{p}_cs_avg"),
-            nps(_c(recommend[p])).alias(f"{p}_nps"),
+            rare_mean(f"{p}_CS_satisfaction_overall").alias(f"{p}_cs_avg"),
+            nps(recommend[p]).alias(f"{p}_nps"),
             (mean(_c(f"{p}_incentive")) / F.lit(1_000_000.0)).alias(f"{p}_incentive_m"),
             mean(_c(f"{p}_ride")).alias(f"{p}_ride_avg"),
         ]
@@ -388,7 +392,7 @@ PERSONA_CITY_DIMENSIONS = ("cooperation_type", "age_group", "gender", "active_ti
 
 def persona_by_city(base: DataFrame) -> DataFrame:
     """Count and share of each category of four profile dimensions per city."""
-    long = stack(_city(base), ["city"], [
+    long = stack(_city(base), ["city", WEIGHT], [
         {"dimension": F.lit(d), "category": present_label(d)} for d in PERSONA_CITY_DIMENSIONS
     ]).where(_c("category").isNotNull())
     agg = long.groupBy("city", "dimension", "category").agg(n_rows().alias("n"))
@@ -401,14 +405,14 @@ def weekly_scorecard(base: DataFrame, min_n: int = config.GATE_WEEKLY) -> DataFr
     The three views share their grain and their gate, so the scorecard is
     computed in one aggregation over the base instead of joining three.
     """
-    cf_sum = F.sum(_c("snapp_commfree").cast("double"))
-    ride_sum = F.sum(_c("snapp_ride").cast("double"))
+    cf_sum = total(_c("snapp_commfree"))
+    ride_sum = total(_c("snapp_ride"))
     agg = _weekly(base).groupBy(_c("yearweek").cast("int").alias("yearweek")).agg(
         n_rows().alias("response_count"),
         mean(_c("snapp_overall_satisfaction_snapp")).alias("snapp_overall_sat_avg"),
         (F.lit(100.0) * mean(_c("active_joint"))).alias("joint_driver_pct"),
-        nps(_c("snapp_recommend")).alias("snapp_nps"),
-        nps(_c("tapsidriver_tapsi_recommend")).alias("tapsi_nps"),
+        nps("snapp_recommend").alias("snapp_nps"),
+        nps("tapsidriver_tapsi_recommend").alias("tapsi_nps"),
         rate(equals("snapp_gotmessage_text_incentive", config.YES)).alias("snapp_msg_pct"),
         F.when(ride_sum > 0, pct(cf_sum, ride_sum)).alias("commfree_ride_pct"),
     )

@@ -190,19 +190,14 @@ def dashboard_views(base_rows: DataFrame, t: SurveyTables) -> dict[str, Callable
     }
 
 
-# Rare columns the dashboard views read; the materialised base keeps only these.
-DASHBOARD_RARE_COLUMNS = ("snapp_recommend", "tapsidriver_tapsi_recommend", "tapsi_overall_satisfaction_tapsi",
-                          "snapp_CS_satisfaction_overall", "tapsi_CS_satisfaction_overall")
-
-
 def weekly_dashboard_refresh(spark: SparkSession, t: SurveyTables, out_dir: str) -> DataFrame:
     """Recompute the twenty dashboard views from the current tables, write them, return the manifest.
 
-    The main/rare pairing is computed once and written as the views' shared
-    input (only the columns the views read), so the join runs once instead
-    of once per view.
+    The main/rare pairing (main rows with pair weights and the rare summary)
+    is computed once and written as the views' shared input, so the rare
+    aggregation and the join run once instead of once per view.
     """
-    rows = base.base_rows(t.short_main, t.short_rare.select("recordID", *DASHBOARD_RARE_COLUMNS))
+    rows = base.base_rows(t.short_main, t.short_rare)
     rows.write.mode("overwrite").parquet(f"{out_dir}/_input/base_rows")
     shared = spark.read.parquet(f"{out_dir}/_input/base_rows")
     return _write_sheets(spark, dashboard_views(shared, t), out_dir, lambda _n, df: df, None)

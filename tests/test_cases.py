@@ -325,3 +325,16 @@ def test_no_rows_dropped_by_city_ordering(spark):
     order = spark.createDataFrame([("A", 1), ("B", 2)], "city string, sort_order int")
     out = [r.city for r in order_cities(sheet.withColumn("city", F.rtrim("city")), order).collect()]
     assert out == ["A", "B", "X"]
+
+
+def test_hot_id_counts_every_pair_without_forming_them(spark):
+    # One id with three main rows and four rare rows stands for twelve pairs.
+    main = [{"recordID": 7, "yearweek": 2601, "snapp_fare_satisfaction": f} for f in (5, 3, None)]
+    rare = [{"recordID": 7, "snapp_recommend": s} for s in (10, 9, 5, None)]
+    rows = _base(spark, main, rare)
+    assert rows.count() == 3
+    r = dashboard.weekly_nps(rows, min_n=0).first()
+    assert (r.response_count, r.snapp_answers) == (12, 9)
+    assert r.snapp_nps == pytest.approx(100.0 * 6 / 9 - 100.0 * 3 / 9)
+    s = dashboard.weekly_satisfaction(rows, min_n=0).first()
+    assert (s.response_count, s.snapp_fare_sat_avg) == (12, 4.0)
