@@ -21,7 +21,7 @@ one task, so instead:
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -54,16 +54,45 @@ def rare_summary(short_rare: DataFrame, columns: Sequence[str], scores: Sequence
     return short_rare.groupBy("recordID").agg(*aggs)
 
 
+def summarise_by_id(side: DataFrame, parts: Mapping[str, Column]) -> DataFrame:
+    """One row per recordID of ``side``: its row count and the sum of each per-row part.
+
+    A part is a number computed from one row of ``side`` — typically a
+    condition cast to 0/1, so its sum counts the id's rows that meet it.
+    """
+    aggs = [F.count(F.lit(1)).alias(RARE_ROWS)]
+    aggs += [F.sum(expr).alias(name) for name, expr in parts.items()]
+    return side.groupBy("recordID").agg(*aggs)
+
+
+def value_parts(columns: Sequence[str]) -> dict[str, Column]:
+    """Per-row parts whose sums give the count and sum of each column's values, for :func:`rare_mean`."""
+    out: dict[str, Column] = {}
+    for c in columns:
+        x = _q(c).cast("double")
+        out[part(c, "n")] = x.isNotNull().cast("int")
+        out[part(c, "s")] = x
+    return out
+
+
 def summary_columns(columns: Sequence[str], scores: Sequence[str] = ()) -> list[str]:
     """The summary parts carried by weighted rows, for copying them through reshaping steps."""
     return [WEIGHT, *[part(c, k) for c in columns for k in ("n", "s")],
             *[part(c, k) for c in scores for k in ("p", "m", "d")]]
 
 
-def weighted_rows(short_main: DataFrame, summary: DataFrame) -> DataFrame:
-    """Main rows with their id's rare summary and the pair weight ``_w``."""
-    joined = short_main.join(summary, "recordID", "left")
-    w = F.greatest(F.coalesce(F.col(RARE_ROWS), F.lit(0)), F.lit(1)).cast("bigint")
+def weighted_rows(short_main: DataFrame, summary: DataFrame, how: str = "left") -> DataFrame:
+    """Main rows with their id's summary and the pair weight ``_w``.
+
+    ``how='left'`` stands for a left join (a main row without side rows pairs
+    once, with NULL side values): ``_w = max(r, 1)``. ``how='inner'`` stands
+    for an inner join: main rows without side rows are dropped and ``_w = r``.
+    """
+    joined = short_main.join(summary, "recordID", how)
+    if how == "inner":
+        w = F.col(RARE_ROWS).cast("bigint")
+    else:
+        w = F.greatest(F.coalesce(F.col(RARE_ROWS), F.lit(0)), F.lit(1)).cast("bigint")
     return joined.withColumn(WEIGHT, w).drop(RARE_ROWS)
 
 
@@ -126,6 +155,20 @@ def rare_mean(column: str, where: Column | None = None) -> Column:
     return F.try_divide(F.sum(s), F.sum(n).cast("double"))
 
 
+def side_sum(*parts: str, where: Column | None = None) -> Column:
+    """Sum over pairs of per-side-row parts (of main rows where ``where`` holds); 0 when none.
+
+    With parts that count side rows meeting a condition, this counts the
+    pairs whose side row meets it and whose main row meets ``where``.
+    """
+    total_part = None
+    for name in parts:
+        x = F.coalesce(_q(name), F.lit(0))
+        total_part = x if total_part is None else total_part + x
+    x = total_part if where is None else F.when(where, total_part)
+    return F.coalesce(F.sum(x), F.lit(0)).cast("bigint")
+
+
 def _band(column: str, kind: str) -> Column:
     return F.coalesce(F.sum(_q(part(column, kind))), F.lit(0))
 

@@ -19,6 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from surveyloom.functions import paired
 from surveyloom.functions.metrics import count_where, pct
 from surveyloom.functions.text import label, present_label
 from surveyloom.operators.tabulate import stack, with_share
@@ -38,41 +39,53 @@ def _c(name: str) -> Column:
     return F.col(name)
 
 
-def _city_rare(short_main: DataFrame, short_rare: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Main rows with a present city joined to their rare rows (inner; repeats multiply)."""
-    main = short_main.select("recordID", _c("yearweek").cast("int").alias("yearweek"),
+def _city_main(short_main: DataFrame) -> DataFrame:
+    return short_main.select("recordID", _c("yearweek").cast("int").alias("yearweek"),
                              present_label("city").alias("city")).where(_c("city").isNotNull())
-    return main.join(short_rare.select("recordID", *cols), "recordID", "inner")
 
 
 def rating_battery(short_main: DataFrame, short_rare: DataFrame,
                    questions: Sequence[str] = RATING_QUESTIONS) -> DataFrame:
-    """Answer count (non-NULL) and mean per (yearweek, city, question)."""
-    rows = _city_rare(short_main, short_rare, questions)
+    """Answer count (non-NULL) and mean per (yearweek, city, question).
+
+    Every (main row, rare row) pair of a response counts. The rare rows are
+    first summed per id (count and sum of each question's values) and joined
+    many-to-one to the main rows, so the pairs are never formed.
+    """
+    summary = paired.summarise_by_id(short_rare, paired.value_parts(questions))
+    rows = paired.weighted_rows(_city_main(short_main), summary, how="inner")
     long = stack(rows, ["yearweek", "city"], [
-        {"question": F.lit(q), "_v": _c(q).cast("double")} for q in questions])
+        {"question": F.lit(q), "_n": _c(paired.part(q, "n")), "_s": _c(paired.part(q, "s"))} for q in questions])
     return long.groupBy("yearweek", "city", "question").agg(
-        F.count("_v").alias("answered"), F.avg("_v").alias("mean"))
+        F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("answered"),
+        F.try_divide(F.sum("_s"), F.sum("_n").cast("double")).alias("mean"))
 
 
 def choice_crosstab(short_main: DataFrame, short_rare: DataFrame,
                     questions: Sequence[str] = CHOICE_QUESTIONS) -> DataFrame:
-    """Count and share of each answer among those who answered, per (yearweek, city, question)."""
-    rows = _city_rare(short_main, short_rare, questions)
-    long = stack(rows, ["yearweek", "city"], [
+    """Count and share of each answer among those who answered, per (yearweek, city, question).
+
+    Every (main row, rare row) pair of a response counts. Each side is first
+    reduced to distinct keys per id with a multiplicity — (yearweek, city) of
+    the main rows, (question, answer) of the rare rows — so the join pairs
+    distinct keys, bounded by the weeks, cities and answers, never rows.
+    """
+    main = _city_main(short_main).groupBy("recordID", "yearweek", "city").agg(F.count(F.lit(1)).alias("_m"))
+    answers = stack(short_rare, ["recordID"], [
         {"question": F.lit(q), "answer": present_label(q)} for q in questions
-    ]).where(_c("answer").isNotNull())
-    agg = long.groupBy("yearweek", "city", "question", "answer").agg(F.count(F.lit(1)).alias("n"))
+    ]).where(_c("answer").isNotNull()).groupBy("recordID", "question", "answer").agg(
+        F.count(F.lit(1)).alias("_a"))
+    pairs = main.join(answers, "recordID", "inner")
+    agg = pairs.groupBy("yearweek", "city", "question", "answer").agg(
+        F.sum(_c("_m") * _c("_a")).alias("n"))
     return with_share(agg, "n", ["yearweek", "city", "question"])
 
 
 def _respondent_incidence(per_answer: DataFrame, cell: Sequence[str], option: str) -> DataFrame:
-    """From one row per (respondent, cell, option) with flags _ans/_pick, count distinct respondents."""
-    one = per_answer.groupBy("recordID", *cell, option).agg(
-        F.max(_c("_ans").cast("int")).alias("_ans"), F.max(_c("_pick").cast("int")).alias("_pick"))
+    """From one row per (respondent, cell, option) with 0/1 flags _ans/_pick, count respondents."""
     respondents = count_where(_c("_ans") == 1)
     picked = count_where(_c("_pick") == 1)
-    return one.groupBy(*cell, option).agg(respondents.alias("respondents"), picked.alias("picked"))
+    return per_answer.groupBy(*cell, option).agg(respondents.alias("respondents"), picked.alias("picked"))
 
 
 def multiselect_incidence(city_pairs: DataFrame, wide: DataFrame,
@@ -95,7 +108,10 @@ def multiselect_incidence(city_pairs: DataFrame, wide: DataFrame,
                              "_ans": answered, "_pick": F.coalesce(_c(f) == 1, F.lit(False))})
     rows = wide.select("recordID", _c("yearweek").cast("int").alias("yearweek"), *flags)
     long = stack(rows, ["recordID", "yearweek"], branches).where(_c("_ans"))
-    joined = long.join(city_pairs, "recordID", "inner")
+    # One row per (respondent, week, option) before the join: repeated rows of an id collapse here.
+    per_id = long.groupBy("recordID", "yearweek", "question", "option").agg(
+        F.max(_c("_ans").cast("int")).alias("_ans"), F.max(_c("_pick").cast("int")).alias("_pick"))
+    joined = per_id.join(city_pairs, "recordID", "inner")
     out = _respondent_incidence(joined, ["yearweek", "city", "question"], "option")
     return out.withColumn("pct", pct(_c("picked"), _c("respondents")))
 
@@ -108,7 +124,7 @@ def multiselect_incidence_long(city_pairs: DataFrame, long_table: DataFrame) ->
     rows = long_table.where(label("question_type") == "multi").select(
         "recordID", _c("yearweek").cast("int").alias("yearweek"), label("question").alias("question"),
         present_label("answer").alias("answer"),
-    ).where(_c("answer").isNotNull())
+    ).where(_c("answer").isNotNull()).distinct()
     joined = rows.join(city_pairs, "recordID", "inner")
     cell = ["yearweek", "city", "question"]
     picked = joined.select("recordID", *cell, "answer").distinct().groupBy(*cell, "answer").agg(

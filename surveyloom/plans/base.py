@@ -7,7 +7,6 @@
 * :func:`paired_rows` forms the pairs themselves, for the row-level view.
 * :func:`routine_rows` is the input of the weekly routine sheets: main rows
   with a city, labels trimmed, grouped by week and city.
-* :func:`with_wide_flags` attaches the multi-select flags of a response.
 
 Joins are on ``recordID`` alone. Both sides are large survey tables, so Spark
 plans a shuffle (sort-merge) join; Catalyst prunes each side to the columns a
@@ -100,11 +99,6 @@ def routine_rows(short_main: DataFrame) -> DataFrame:
     return short_main.where(F.col("city").isNotNull()).withColumn("city", label("city"))
 
 
-def with_wide_flags(rows: DataFrame, wide_main: DataFrame, flags: list[str]) -> DataFrame:
-    """Left-join the given wide flags of each response (repeats multiply; none: NULL)."""
-    return rows.join(wide_main.select("recordID", *flags), "recordID", "left")
-
-
 def city_pairs(short_main: DataFrame) -> DataFrame:
     """Distinct (recordID, city) pairs of main rows with a present city."""
     return (

@@ -354,8 +354,10 @@ def answers_by_city(long_rare: DataFrame, city_pairs: DataFrame) -> DataFrame:
     rows = long_rare.select(
         "recordID", label("question").alias("question"), present_label("answer").alias("answer")
     ).where(_c("answer").isNotNull())
-    return rows.join(city_pairs, "recordID", "inner").groupBy("question", "answer", "city").agg(
-        plain.n_rows().alias("n")
+    # Counted per (respondent, question, answer) before the join, so repeated rows of an id collapse first.
+    per_id = rows.groupBy("recordID", "question", "answer").agg(plain.n_rows().alias("_k"))
+    return per_id.join(city_pairs, "recordID", "inner").groupBy("question", "answer", "city").agg(
+        F.sum("_k").alias("n")
     )
 
 

@@ -18,12 +18,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from surveyloom import config
+from surveyloom.functions import paired
 from surveyloom.functions.metrics import (
     count_where, mean, mean_where, n_rows, pct, rate, sum0,
 )
 from surveyloom.functions.text import equals, label, present, present_label, whole_number_text
 from surveyloom.operators.tabulate import sort_key, sort_key_by_group, stack
-from surveyloom.plans.base import ROUTINE_KEYS, routine_rows, with_wide_flags
+from surveyloom.plans.base import ROUTINE_KEYS, routine_rows
 
 S, T = config.HOME, config.RIVAL
 KEYS = list(ROUTINE_KEYS)
@@ -212,46 +213,49 @@ def commission_free_funnel(short_main: DataFrame, wide_main: DataFrame,
     An offer is 'Money' (pay after ride or income, income guarantee), 'Free'
     (ride- or earning-based commission-free), both, or neither (NULL);
     missing flags count as 0. The base is every driver for the home
-    platform and joint drivers for the competitor.
+    platform and joint drivers for the competitor. Every (main row, wide
+    row) pair of a response counts; the wide rows are first counted per
+    category for each id, so the pairs are never formed.
     """
-    flags = [_type_flag(p, o) for p in config.PLATFORMS for o in config.MONEY_TYPES + config.FREE_TYPES]
-    rows = _typed_keys(with_wide_flags(routine_rows(short_main), wide_main, flags))
-
     def any_flag(p: str, opts) -> Column:
         return F.greatest(*[F.coalesce(_c(_type_flag(p, o)), F.lit(0)) for o in opts]) == 1
 
-    branches = []
+    parts = {}
     for p in config.PLATFORMS:
         money, free = any_flag(p, config.MONEY_TYPES), any_flag(p, config.FREE_TYPES)
-        category = (F.when(free & money, F.lit(config.CATEGORY_BOTH))
-                    .when(free, F.lit(config.CATEGORY_FREE))
-                    .when(money, F.lit(config.CATEGORY_MONEY)))
+        parts[f"_{p}_free"] = (free & ~money).cast("int")
+        parts[f"_{p}_both"] = (free & money).cast("int")
+        parts[f"_{p}_money"] = (money & ~free).cast("int")
+    rows = _typed_keys(paired.weighted_rows(routine_rows(short_main), paired.summarise_by_id(wide_main, parts)))
+
+    branches = []
+    for p in config.PLATFORMS:
         branches.append({
             "platform": F.lit(config.PLATFORM_NAME[p]),
             "_b": F.lit(True) if p == S else F.coalesce(_joint(), F.lit(False)),
             "_msg": F.coalesce(_yes(f"{p}_gotmessage_text_incentive"), F.lit(False)),
             "_part": F.coalesce(_yes(f"{p}_incentive_participation"), F.lit(False)),
-            "_cat": category,
+            "_free": _c(f"_{p}_free"), "_both": _c(f"_{p}_both"), "_money": _c(f"_{p}_money"),
         })
-    long = stack(rows, list(keys), branches)
+    long = stack(rows, [*keys, paired.WEIGHT], branches)
     m = _c("_b") & _c("_msg")
     part = _c("_part")
+    category = {config.CATEGORY_FREE: "_free", config.CATEGORY_BOTH: "_both", config.CATEGORY_MONEY: "_money"}
 
     def part_rate(cat: str) -> Column:
-        in_cat = m & (_c("_cat") == cat)
-        return pct(count_where(in_cat & part), count_where(in_cat))
+        return pct(paired.side_sum(category[cat], where=m & part), paired.side_sum(category[cat], where=m))
 
-    n_msg = count_where(m)
-    free_cat = _c("_cat").isin(config.CATEGORY_FREE, config.CATEGORY_BOTH)
+    n_msg = paired.count_where(m)
+    n = paired.count_where(_c("_b"))
     return long.groupBy(*keys, "platform").agg(
-        count_where(_c("_b")).alias("n"),
+        n.alias("n"),
         n_msg.alias("n_msg"),
-        pct(n_msg, count_where(_c("_b"))).alias("got_msg_pct"),
-        pct(count_where(m & free_cat), n_msg).alias("free_msg_pct"),
+        pct(n_msg, n).alias("got_msg_pct"),
+        pct(paired.side_sum("_free", "_both", where=m), n_msg).alias("free_msg_pct"),
         part_rate(config.CATEGORY_FREE).alias("part_free_pct"),
         part_rate(config.CATEGORY_BOTH).alias("part_money_free_pct"),
         part_rate(config.CATEGORY_MONEY).alias("part_money_pct"),
-        pct(count_where(m & part & _c("_cat").isNotNull()), n_msg).alias("participated_pct"),
+        pct(paired.side_sum("_free", "_both", "_money", where=m & part), n_msg).alias("participated_pct"),
     )
 
 
@@ -292,22 +296,29 @@ def commission_free_rides(short_main: DataFrame, keys: tuple[str, ...] = ROUTINE
     )
 
 
-def _with_rare(short_main: DataFrame, short_rare: DataFrame, cols: list[str]) -> DataFrame:
-    """Routine rows that have a rare row (inner join; repeats multiply)."""
-    return _typed_keys(routine_rows(short_main)).join(
-        short_rare.select("recordID", *cols), "recordID", "inner")
+def _with_rare(short_main: DataFrame, short_rare: DataFrame, parts: dict[str, Column]) -> DataFrame:
+    """Routine rows that have a rare row, standing for their (main row, rare row) pairs.
+
+    Each id's rare rows are summed into ``parts`` first (one row per id) and
+    joined many-to-one; ``_w`` is the id's number of rare rows.
+    """
+    summary = paired.summarise_by_id(short_rare, parts)
+    return _typed_keys(paired.weighted_rows(routine_rows(short_main), summary, how="inner"))
 
 
 def support_satisfaction(short_main: DataFrame, short_rare: DataFrame) -> DataFrame:
     """Customer-support ratings and solved rate per platform; non-answers stay in the base."""
     parts = ("overall", "waittime", "solution", "behaviour", "relevance")
-    cols = [f"{p}_CS_satisfaction_{x}" for p in config.PLATFORMS for x in parts] + \
-           [f"{p}_CS_solved" for p in config.PLATFORMS]
-    aggs = [n_rows().alias("n")]
+    ratings = [f"{p}_CS_satisfaction_{x}" for p in config.PLATFORMS for x in parts]
+    summary_parts = paired.value_parts(ratings)
+    for p in config.PLATFORMS:
+        summary_parts[f"_{p}_solved"] = F.coalesce(_yes(f"{p}_CS_solved"), F.lit(False)).cast("int")
+    n = paired.n_rows()
+    aggs = [n.alias("n")]
     for p in config.PLATFORMS:
-        aggs += [mean(_c(f"{p}_CS_satisfaction_{x}")).alias(f"{p}_cs_{x}") for x in parts]
-        aggs.append(rate(_yes(f"{p}_CS_solved")).alias(f"{p}_solved_pct"))
-    return _with_rare(short_main, short_rare, cols).groupBy(*KEYS).agg(*aggs)
+        aggs += [paired.rare_mean(f"{p}_CS_satisfaction_{x}").alias(f"{p}_cs_{x}") for x in parts]
+        aggs.append(pct(paired.side_sum(f"_{p}_solved"), n).alias(f"{p}_solved_pct"))
+    return _with_rare(short_main, short_rare, summary_parts).groupBy(*KEYS).agg(*aggs)
 
 
 RECOMMENDATION_COLUMNS = (
@@ -325,9 +336,9 @@ RECOMMENDATION_COLUMNS = (
 
 def recommendation_scores(short_main: DataFrame, short_rare: DataFrame) -> DataFrame:
     """Mean recommendation scores (0-10) and in-app navigation ratings; means, not NPS."""
-    cols = [c for c, _ in RECOMMENDATION_COLUMNS]
-    return _with_rare(short_main, short_rare, cols).groupBy(*KEYS).agg(
-        n_rows().alias("n"), *[mean(_c(c)).alias(out) for c, out in RECOMMENDATION_COLUMNS]
+    parts = paired.value_parts([c for c, _ in RECOMMENDATION_COLUMNS])
+    return _with_rare(short_main, short_rare, parts).groupBy(*KEYS).agg(
+        paired.n_rows().alias("n"), *[paired.rare_mean(c).alias(out) for c, out in RECOMMENDATION_COLUMNS]
     )
 
 
@@ -336,8 +347,9 @@ INCENTIVE_MIX_SEGMENTS = (("excl_snapp", S, False), ("joint_snapp", S, True), ("
 
 def incentive_type_mix(short_main: DataFrame, wide_main: DataFrame) -> DataFrame:
     """Messaging reach and incentive-type mix for exclusive-home, joint-home and joint-competitor drivers."""
-    flags = [_type_flag(p, o) for p in config.PLATFORMS for o, _l, _k in config.INCENTIVE_TYPES]
-    rows = _typed_keys(with_wide_flags(routine_rows(short_main), wide_main, flags))
+    parts = {f"_{p}_{k}": F.coalesce(_c(_type_flag(p, o)) == 1, F.lit(False)).cast("int")
+             for p in config.PLATFORMS for o, _l, k in config.INCENTIVE_TYPES}
+    rows = _typed_keys(paired.weighted_rows(routine_rows(short_main), paired.summarise_by_id(wide_main, parts)))
     branches = []
     for seg, p, joint in INCENTIVE_MIX_SEGMENTS:
         br = {
@@ -345,18 +357,19 @@ def incentive_type_mix(short_main: DataFrame, wide_main: DataFrame) -> DataFrame
             "_in": F.coalesce(_joint() if joint else _excl(), F.lit(False)),
             "_msg": F.coalesce(_yes(f"{p}_gotmessage_text_incentive"), F.lit(False)),
         }
-        for o, _l, k in config.INCENTIVE_TYPES:
-            br[f"_f_{k}"] = F.coalesce(_c(_type_flag(p, o)) == 1, F.lit(False))
+        for _o, _l, k in config.INCENTIVE_TYPES:
+            br[f"_f_{k}"] = _c(f"_{p}_{k}")
         branches.append(br)
-    long = stack(rows, KEYS, branches)
-    size = count_where(_c("_in"))
+    long = stack(rows, [*KEYS, paired.WEIGHT], branches)
+    size = paired.count_where(_c("_in"))
     msg = _c("_in") & _c("_msg")
-    n_msg = count_where(msg)
+    n_msg = paired.count_where(msg)
     return long.groupBy(*KEYS, "segment").agg(
         size.alias("size"),
         n_msg.alias("n_msg"),
         pct(n_msg, size).alias("msg_pct"),
-        *[pct(count_where(msg & _c(f"_f_{k}")), n_msg).alias(f"pct_{k}") for _o, _l, k in config.INCENTIVE_TYPES],
+        *[pct(paired.side_sum(f"_f_{k}", where=msg), n_msg).alias(f"pct_{k}")
+          for _o, _l, k in config.INCENTIVE_TYPES],
     )
 
 
@@ -388,19 +401,26 @@ def _low(p: str) -> Column:
     return F.coalesce(low if p == S else (_joint() & low), F.lit(False))
 
 
+def _reason_summary(wide_main: DataFrame) -> DataFrame:
+    """Per id: its wide rows, and how many of them name each reason (flag = 1) per platform."""
+    parts = {f"_{p}_{k}": F.coalesce(_c(_reason_flag(p, o)) == 1, F.lit(False)).cast("int")
+             for p in config.PLATFORMS for o, _l, k in config.DISSATISFACTION_REASONS}
+    return paired.summarise_by_id(wide_main, parts)
+
+
 def dissatisfaction_by_city(short_main: DataFrame, wide_main: DataFrame) -> DataFrame:
     """Reasons for low incentive satisfaction (rating below 4) per platform among the dissatisfied.
 
     The home platform reads its 'last incentive' reasons; the competitor its
     'incentive' reasons, over joint drivers.
     """
-    flags = [_reason_flag(p, o) for p in config.PLATFORMS for o, _l, _k in config.DISSATISFACTION_REASONS]
-    rows = _typed_keys(with_wide_flags(routine_rows(short_main), wide_main, flags))
-    aggs = [n_rows().alias("n"), count_where(_joint()).alias("n_joint"),
-            count_where(_low(S)).alias("n_low_snapp"), count_where(_low(T)).alias("n_low_tapsi")]
+    rows = _typed_keys(paired.weighted_rows(routine_rows(short_main), _reason_summary(wide_main)))
+    aggs = [paired.n_rows().alias("n"), paired.count_where(_joint()).alias("n_joint"),
+            paired.count_where(_low(S)).alias("n_low_snapp"), paired.count_where(_low(T)).alias("n_low_tapsi")]
     for p in config.PLATFORMS:
-        for o, _l, k in config.DISSATISFACTION_REASONS:
-            aggs.append(rate(_c(_reason_flag(p, o)) == 1, _low(p)).alias(f"{p}_{k}_pct"))
+        for _o, _l, k in config.DISSATISFACTION_REASONS:
+            aggs.append(pct(paired.side_sum(f"_{p}_{k}", where=_low(p)), paired.count_where(_low(p)))
+                        .alias(f"{p}_{k}_pct"))
     return rows.groupBy(*KEYS).agg(*aggs)
 
 
@@ -412,21 +432,20 @@ def dissatisfaction_national(short_main: DataFrame, wide_main: DataFrame) -> Dat
 
     Every week present gets all three segments, with n = 0 when a segment is empty.
     """
-    flags = [_reason_flag(p, o) for p in config.PLATFORMS for o, _l, _k in config.DISSATISFACTION_REASONS]
-    rows = _typed_keys(with_wide_flags(routine_rows(short_main), wide_main, flags))
+    rows = _typed_keys(paired.weighted_rows(routine_rows(short_main), _reason_summary(wide_main)))
     branches = []
     for sid, name, p, joint in NATIONAL_SEGMENTS:
         inseg = F.coalesce(_joint(), F.lit(False)) if joint else F.lit(True)
         br = {"segment_id": F.lit(sid), "segment": F.lit(name), "_in": inseg, "_low": inseg & _low(p)}
-        for o, _l, k in config.DISSATISFACTION_REASONS:
-            br[f"_r_{k}"] = F.coalesce(_c(_reason_flag(p, o)) == 1, F.lit(False))
+        for _o, _l, k in config.DISSATISFACTION_REASONS:
+            br[f"_r_{k}"] = _c(f"_{p}_{k}")
         branches.append(br)
-    long = stack(rows, ["yearweek", "weeknumber"], branches)
-    n_low = count_where(_c("_low"))
+    long = stack(rows, ["yearweek", "weeknumber", paired.WEIGHT], branches)
+    n_low = paired.count_where(_c("_low"))
     return long.groupBy("yearweek", "weeknumber", "segment_id", "segment").agg(
-        count_where(_c("_in")).alias("n"),
+        paired.count_where(_c("_in")).alias("n"),
         n_low.alias("n_low"),
-        *[pct(count_where(_c("_low") & _c(f"_r_{k}")), n_low).alias(f"{k}_pct")
+        *[pct(paired.side_sum(f"_r_{k}", where=_c("_low")), n_low).alias(f"{k}_pct")
           for _o, _l, k in config.DISSATISFACTION_REASONS],
     )
 
