@@ -59,6 +59,10 @@ def satisfaction_by_city_week(spark: SparkSession, folder: str) -> DataFrame:
     return _dash.satisfaction_by_city_week(_base_rows(spark, folder))
 
 
+def nps_by_city_week(spark: SparkSession, folder: str) -> DataFrame:
+    return _dash.nps_by_city_week(_base_rows(spark, folder))
+
+
 def satisfaction_by_demographics(spark: SparkSession, folder: str) -> DataFrame:
     return _dash.satisfaction_by_demographics(_base_rows(spark, folder))
 

@@ -139,6 +139,21 @@ def satisfaction_by_city_week(base: DataFrame, min_n: int = config.GATE_CITY_WEE
     return _gate(agg, "n", min_n)
 
 
+def nps_by_city_week(base: DataFrame, min_n: int = config.GATE_CITY_WEEK) -> DataFrame:
+    """Weekly Net Promoter Score per city and platform, for city-level NPS trends.
+
+    The per-city routine sheet reports mean recommendation scores; this view
+    gives the promoter-minus-detractor score over the same pairs of main and
+    rare rows as the national weekly NPS, gated on the city-week base.
+    """
+    agg = _city(_weekly(base)).groupBy("city", _c("yearweek").cast("int").alias("yearweek")).agg(
+        n_rows().alias("n"),
+        *nps_parts("snapp_recommend", "snapp"),
+        *nps_parts("tapsidriver_tapsi_recommend", "tapsi"),
+    )
+    return _gate(agg, "n", min_n)
+
+
 DEMOGRAPHIC_RATING_DIMENSIONS = ("age_group", "cooperation_type", "driver_type", "gender")
 
 

@@ -307,6 +307,18 @@ def append_new_records(spark: SparkSession, batch: DataFrame, target: str, store
     return spark.read.parquet(staging)
 
 
+def load_csv_upload(spark: SparkSession, path: str | Sequence[str], target: str, stored: DataFrame | None = None,
+                    batch_id: str = "csv", types: Mapping[str, str] = MAIN_UPLOAD_TYPES) -> DataFrame:
+    """Load header CSV upload files into the response table at ``target``.
+
+    The files are read as text (quoted fields may span lines) and go through
+    the same conversion, week keys, quarantine, audit and idempotent append as
+    :func:`append_new_records`. Returns the appended rows.
+    """
+    batch = read_survey_csv(spark, path, multiline=True)
+    return append_new_records(spark, batch, target, stored=stored, batch_id=batch_id, types=types)
+
+
 def full_reload(spark: SparkSession, batch: DataFrame, target: str,
                 types: Mapping[str, str] = MAIN_UPLOAD_TYPES) -> DataFrame:
     """Replace the table at ``target``, schema and rows, with the converted batch.
