@@ -338,3 +338,20 @@ def test_hot_id_counts_every_pair_without_forming_them(spark):
     assert r.snapp_nps == pytest.approx(100.0 * 6 / 9 - 100.0 * 3 / 9)
     s = dashboard.weekly_satisfaction(rows, min_n=0).first()
     assert (s.response_count, s.snapp_fare_sat_avg) == (12, 4.0)
+
+
+def test_hot_id_at_size_is_linear(spark):
+    # One made-up id holding 2,000 main and 2,000 rare rows: 4,000,000 pairs, counted from 2,000 weighted rows.
+    main = make(spark, "short_main", [{"recordID": 1, "yearweek": 2601, "city": "A", "snapp_fare_satisfaction": 4}])
+    rare = make(spark, "short_rare", [{"recordID": 1, "snapp_recommend": 10}])
+    def repeat(df, times):
+        return df.select("*", F.explode(F.sequence(F.lit(1), F.lit(times))).alias("_copy")).drop("_copy")
+
+    many_main = repeat(main, 2000)
+    many_rare = repeat(rare.unionByName(make(spark, "short_rare", [{"recordID": 1, "snapp_recommend": 0}])), 1000)
+    rows = base.base_rows(many_main, many_rare)
+    assert rows.count() == 2000
+    r = dashboard.weekly_nps(rows).first()
+    assert (r.response_count, r.snapp_answers, r.snapp_nps) == (4_000_000, 4_000_000, 0.0)
+    s = dashboard.satisfaction_by_city_week(rows).first()
+    assert (s.n, s.snapp_fare_avg) == (4_000_000, 4.0)
