@@ -49,9 +49,18 @@ def paired_rows(short_main: DataFrame, short_rare: DataFrame) -> DataFrame:
 
     A repeated id multiplies rows. Rare columns keep their own names; the
     rare copy of the leading columns is dropped.
+
+    The left join is written as an inner join plus the main rows without a
+    rare row (a left-anti join): adaptive execution can split a skewed
+    partition of either side of an inner join, but only the kept side of a
+    left join, so an id with very many rare rows is still spread over tasks.
     """
     rare_cols = [c for c in short_rare.columns if c not in LEADING]
-    return short_main.join(short_rare.select("recordID", *rare_cols), "recordID", "left")
+    rare = short_rare.select("recordID", *rare_cols)
+    matched = short_main.join(rare, "recordID", "inner")
+    alone = short_main.join(rare.select("recordID"), "recordID", "left_anti").select(
+        *short_main.columns, *[F.lit(None).cast(f.dataType).alias(f.name) for f in rare.schema.fields[1:]])
+    return matched.unionByName(alone)
 
 
 def driver_type(tapsi_ride: str = "tapsi_ride") -> Column:
