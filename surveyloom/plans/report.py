@@ -27,7 +27,7 @@ MANIFEST_SCHEMA = "sheet string, status string, rows bigint, columns string, det
 # distribution's shares first, then the group's respondent count.
 BASE_COLUMNS = ("total", "n", "E_n", "size", "answered", "respondents", "n_joint")
 # Sheets written at the same time by one pack or refresh.
-SHEET_CONCURRENCY = 8
+SHEET_CONCURRENCY = 16
 
 
 def gate_cells(sheet: DataFrame, min_n: int, base_col: str | None = None) -> DataFrame:
@@ -218,7 +218,15 @@ def register_views(spark: SparkSession, t: SurveyTables) -> list[str]:
     return sorted(views)
 
 
-def view_row_counts(spark: SparkSession, names: Sequence[str]) -> DataFrame:
-    """Row count of each registered view, through SQL."""
-    parts = [f"SELECT '{n}' AS view_name, count(*) AS n_rows FROM `{n}`" for n in names]
-    return spark.sql(" UNION ALL ".join(parts))
+def view_row_counts(spark: SparkSession, names: Sequence[str],
+                    concurrency: int = SHEET_CONCURRENCY) -> DataFrame:
+    """Row count of each registered view, each queried through SQL as its own job.
+
+    The counts run concurrently; only the counts reach the driver.
+    """
+    def count(name: str) -> tuple[str, int]:
+        return name, spark.sql(f"SELECT count(*) AS n FROM `{name}`").first()[0]
+
+    with ThreadPoolExecutor(max_workers=max(1, concurrency)) as pool:
+        counts = list(pool.map(count, names))
+    return spark.createDataFrame(counts, "view_name string, n_rows bigint")
