@@ -138,6 +138,11 @@ def cities_overview(spark: SparkSession, folder: str) -> DataFrame:
     return _routine.cities_overview(_t(spark, folder).short_main)
 
 
+def cities_overview_with_total(spark: SparkSession, folder: str) -> DataFrame:
+    """The weekly city overview with a pooled 'Total' row per week, as the weekly report shows it."""
+    return _routine.cities_overview(_base.with_total_city(_t(spark, folder).short_main))
+
+
 def ride_share_segments(spark: SparkSession, folder: str) -> DataFrame:
     return _routine.ride_share_segments(_t(spark, folder).short_main)
 

@@ -108,6 +108,22 @@ def routine_rows(short_main: DataFrame) -> DataFrame:
     return short_main.where(F.col("city").isNotNull()).withColumn("city", label("city"))
 
 
+TOTAL_CITY = "Total"
+
+
+def with_total_city(short_main: DataFrame, total: str = TOTAL_CITY) -> DataFrame:
+    """Main rows with a city twice: under their own city and under ``total``.
+
+    Any per-city sheet built on the result gains a pooled row for all cities,
+    computed from the responses (not averaged from city rows), in the same
+    scan and aggregation. Rows without a city stay single and cityless.
+    """
+    city = F.col("city")
+    copies = F.when(city.isNull(), F.array(city)).otherwise(F.array(city, F.lit(total)))
+    others = [F.col(f"`{c}`") for c in short_main.columns if c != "city"]
+    return short_main.select(*others, F.explode(copies).alias("city"))
+
+
 def city_pairs(short_main: DataFrame) -> DataFrame:
     """Distinct (recordID, city) pairs of main rows with a present city."""
     return (
