@@ -48,14 +48,17 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
 def shared_dir(spark: SparkSession) -> str:
     """Folder for intermediate tables that every executor can reach.
 
-    The cluster's ``spark.checkpoint.dir`` when it names one; otherwise a
-    folder under the session's warehouse directory, which is shared storage
-    on a cluster.
+    The cluster's ``spark.checkpoint.dir``. Only a local session (one
+    machine, where every path is shared) may fall back to a folder under the
+    warehouse directory; on a cluster an unset checkpoint folder is an error,
+    since a default local path would not be reachable from the executors.
     """
     d = checkpoint_dir(spark)
     if d:
         spark.sparkContext.setCheckpointDir(d)
         return d
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder on shared storage for intermediate tables")
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_surveyloom"
 
 
