@@ -355,3 +355,33 @@ def test_hot_id_at_size_is_linear(spark):
     assert (r.response_count, r.snapp_answers, r.snapp_nps) == (4_000_000, 4_000_000, 0.0)
     s = dashboard.satisfaction_by_city_week(rows).first()
     assert (s.n, s.snapp_fare_avg) == (4_000_000, 4.0)
+
+
+def test_week_calendar_matches_icu_persian_calendar(spark):
+    # Every ISO week of 2020-2030 against the Persian calendar of the ICU library on Spark's classpath.
+    import datetime
+
+    jvm = spark.sparkContext._jvm
+    utc = jvm.com.ibm.icu.util.TimeZone.getTimeZone("UTC")
+
+    def persian(day: datetime.date) -> tuple[int, int]:
+        greg = jvm.com.ibm.icu.util.GregorianCalendar(utc)
+        greg.clear()
+        greg.set(day.year, day.month - 1, day.day)
+        cal = jvm.com.ibm.icu.util.PersianCalendar(utc)
+        cal.setTime(greg.getTime())
+        return cal.get(2) + 1, cal.get(5)  # MONTH (0-based) and DAY_OF_MONTH
+
+    expected = {}
+    for year in range(2020, 2031):
+        last = datetime.date(year, 12, 28).isocalendar()[1]
+        for week in range(1, last + 1):
+            monday = datetime.date.fromisocalendar(year, week, 1)
+            (m1, d1), (m2, d2) = persian(monday), persian(monday + datetime.timedelta(days=6))
+            head = f"{year % 100:02d}-W{week}: "
+            a, b = weeks.SOLAR_HIJRI_MONTHS[m1 - 1], weeks.SOLAR_HIJRI_MONTHS[m2 - 1]
+            text = f"{head}{d1}-{d2} {a}" if m1 == m2 else f"{head}{d1} {a}-{d2} {b}"
+            expected[f"{year % 100:02d}-{week:02d}"] = text
+    df = spark.createDataFrame([(k,) for k in expected], "week_label string")
+    got = {r.week_label: r.week_calendar for r in weeks.with_week_calendar(df).collect()}
+    assert got == expected

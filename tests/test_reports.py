@@ -97,3 +97,36 @@ def test_register_views_reflects_new_rows(spark):
     again = {r.view_name: r.n_rows for r in jobs.register_views(spark, folder).collect()}
     assert again["response_base"] > counts["response_base"]
     assert again["response_base"] == jobs.response_base(spark, folder).count()
+
+
+@pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
+def test_recode_ordinal_counts_and_ranks(spark, folder_name):
+    from surveyloom import config
+
+    folder = _folder(folder_name)
+    levels = ", ".join(f"('{c}', {i + 1})" for i, c in enumerate(config.TENURE_CODES))
+    exact = duck(folder, f"""
+        WITH c AS (SELECT trim(snapp_age) AS code, count(*) AS n FROM short_main
+                   WHERE trim(snapp_age) <> '' GROUP BY 1),
+             l(code, rank) AS (VALUES {levels})
+        SELECT c.code, CAST(coalesce(l.rank, 99) AS INTEGER) AS rank, c.n FROM c LEFT JOIN l USING (code)""")
+    got = jobs.recode_ordinal(spark, folder)
+    assert_same(got.select("code", "rank", "n"), exact)
+    assert got.where(F.col("label").isNull()).count() == 0
+
+
+@pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
+def test_prune_empty_columns_against_pandas(spark, folder_name):
+    folder = _folder(folder_name)
+    sheet = jobs.navigation_by_city(spark, folder)
+    week = sheet.agg(F.max("yearweek")).first()[0]
+    full = sheet.where(F.col("yearweek") == week).toPandas()
+    pct = [c for c in full.columns if c.endswith("_pct")]
+    alive = [c for c in pct if full[c].notna().any()]
+    got = jobs.prune_empty_columns(spark, folder)
+    keep = ["yearweek", "weeknumber", "city", "platform", "n"]
+    assert got.columns == keep + alive
+    if alive:
+        assert_same(got, full[keep + alive])
+    else:
+        assert got.count() == 0
