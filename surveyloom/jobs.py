@@ -462,10 +462,10 @@ def full_reload(spark: SparkSession, folder: str, target: str | None = None) ->
 # Whole reports ----------------------------------------------------------------------------------
 
 def weekly_report_pack(spark: SparkSession, folder: str, week: int | None = None,
-                       out_dir: str | None = None) -> DataFrame:
+                       out_dir: str | None = None, total_row: bool = False) -> DataFrame:
     """Write one week's routine sheets (default: the latest week) and return the status manifest."""
     out_dir = out_dir or _session.run_folder(spark, "weekly_report_pack")
-    return _report.weekly_report_pack(spark, _t(spark, folder), out_dir, week)
+    return _report.weekly_report_pack(spark, _t(spark, folder), out_dir, week, total_row=total_row)
 
 
 def weekly_dashboard_refresh(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:

@@ -48,12 +48,13 @@ def gate_cells(sheet: DataFrame, min_n: int, base_col: str | None = None) -> Dat
 
 
 def order_cities(sheet: DataFrame, city_order: DataFrame | None) -> DataFrame:
-    """Listed cities first in list order, then the others by name; no row is dropped."""
+    """Listed cities first in list order, then the others by name, the pooled Total row last; no row is dropped."""
     if city_order is None or "city" not in sheet.columns:
         return sheet
     lst = city_order.select(F.rtrim("city").alias("city"), "sort_order").dropDuplicates(["city"])
     keys = [c for c in ("yearweek", "weeknumber") if c in sheet.columns]
-    return sheet.join(lst, "city", "left").orderBy(F.col("sort_order").asc_nulls_last(), "city", *keys)
+    is_total = F.coalesce(F.col("city") == F.lit(base.TOTAL_CITY), F.lit(False))
+    return sheet.join(lst, "city", "left").orderBy(is_total, F.col("sort_order").asc_nulls_last(), "city", *keys)
 
 
 def _week_tables(spark: SparkSession, t: SurveyTables, week: int, folder: str) -> SurveyTables:
@@ -140,17 +141,20 @@ def _write_sheets(spark: SparkSession, sheets: Mapping[str, Callable[[], DataFra
 
 
 def weekly_report_pack(spark: SparkSession, t: SurveyTables, out_dir: str, week: int | None = None,
-                       min_n: int = config.GATE_MEASURE) -> DataFrame:
+                       min_n: int = config.GATE_MEASURE, total_row: bool = False) -> DataFrame:
     """Write every routine sheet of one week (default: the latest) and return the manifest.
 
     The week's rows are written once as the pack's input; each sheet is then
     gated (metrics of rows with a base under ``min_n`` blanked), pruned of
     all-NULL metric columns, ordered by the report's city list and written
-    to ``<out_dir>/<sheet>``.
+    to ``<out_dir>/<sheet>``. With ``total_row`` every per-city sheet also
+    gets a pooled 'Total' row computed from all of the week's responses.
     """
     if week is None:
         week = t.short_main.where(F.col("city").isNotNull()).agg(F.max("yearweek")).first()[0]
     inputs = _week_tables(spark, t, week, f"{out_dir}/_input")
+    if total_row:
+        inputs = inputs.replace(short_main=base.with_total_city(inputs.short_main))
     order = inputs.city_order
 
     def shape(name: str, sheet: DataFrame) -> DataFrame:

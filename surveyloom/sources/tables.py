@@ -44,6 +44,12 @@ class SurveyTables:
             self._cache[name] = self.spark.read.parquet(table_path(self.folder, name))
         return self._cache[name]
 
+    def replace(self, **tables: DataFrame) -> "SurveyTables":
+        """The same tables with some of them replaced by the given DataFrames."""
+        out = SurveyTables(self.spark, self.folder)
+        out._cache = {**self._cache, **tables}
+        return out
+
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):
             raise AttributeError(name)

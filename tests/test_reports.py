@@ -130,3 +130,21 @@ def test_prune_empty_columns_against_pandas(spark, folder_name):
         assert_same(got, full[keep + alive])
     else:
         assert got.count() == 0
+
+
+def test_report_pack_total_row_is_last_and_pooled(spark):
+    folder = _folder("sf0.01")
+    out = tempfile.mkdtemp(prefix="pack-total-")
+    week = 2611
+    manifest = {r.sheet: r for r in jobs.weekly_report_pack(spark, folder, week=week, out_dir=out,
+                                                            total_row=True).collect()}
+    assert not [n for n, r in manifest.items() if r.status == "failed"], manifest
+    sheet = spark.read.parquet(f"{out}/cities_overview").collect()
+    totals = [r for r in sheet if r.city == "Total"]
+    assert totals and sheet[-len(totals):] == totals
+    assert sum(r.E_n for r in totals) == sum(r.E_n for r in sheet if r.city != "Total")
+    expected = {r.weeknumber: r.joint_pct for r in jobs.cities_overview_with_total(spark, folder).where(
+        (F.col("yearweek") == week) & (F.col("city") == "Total")).collect()}
+    for r in totals:
+        if r.joint_pct is not None:
+            assert r.joint_pct == pytest.approx(expected[r.weeknumber])
