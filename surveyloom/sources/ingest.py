@@ -267,6 +267,9 @@ def append_new_records(spark: SparkSession, batch: DataFrame, target: str, store
                        drop_columns: Sequence[str] = ("bad_values",)) -> DataFrame:
     """Append a raw batch's new responses to the table at ``target`` (Parquet, partitioned by yearweek).
 
+    * The converted batch is written once at ``<target>/_converted/<batch_id>``;
+      the quarantine, the audit and the new rows all read that copy, so the
+      raw batch is converted once and all three agree.
     * Rows whose id does not convert go to ``<target>/_quarantine/<batch_id>``.
     * New rows are staged first at ``<target>/_staging/<batch_id>`` — this
       fixes the result before anything is appended, so the anti-join never
@@ -279,7 +282,9 @@ def append_new_records(spark: SparkSession, batch: DataFrame, target: str, store
     existing one keeps its layout and schema (:func:`align_to_table`).
     Returns the appended rows as read back.
     """
-    prepared = prepare_batch(batch, types)
+    converted = os.path.join(target, "_converted", batch_id)
+    prepare_batch(batch, types).write.mode("overwrite").parquet(converted)
+    prepared = spark.read.parquet(converted)
     stored_ids = None
     if stored is not None:
         stored_ids = stored.select("recordID")
