@@ -385,3 +385,26 @@ def test_week_calendar_matches_icu_persian_calendar(spark):
     df = spark.createDataFrame([(k,) for k in expected], "week_label string")
     got = {r.week_label: r.week_calendar for r in weeks.with_week_calendar(df).collect()}
     assert got == expected
+
+
+def test_hot_id_in_routine_sheets_counts_every_pair(spark):
+    # One made-up id with 1,000 main rows, 1,000 wide rows and 500 rare rows.
+    def repeat(df, times):
+        return df.select("*", F.explode(F.sequence(F.lit(1), F.lit(times))).alias("_copy")).drop("_copy")
+
+    main = repeat(make(spark, "short_main", [{
+        "recordID": 3, "yearweek": 2601, "weeknumber": 1, "city": "A", "active_joint": 1,
+        "snapp_gotmessage_text_incentive": "Yes", "snapp_incentive_participation": "Yes",
+        "snapp_overall_incentive_satisfaction": 2}]), 1000)
+    wide = repeat(make(spark, "wide_main", [{
+        "recordID": 3, "snapp_incentive_type__ride_based_commission_free": 1,
+        "snapp_last_incentive_unsatisfaction__improper_amount": 1}]), 1000)
+    rare = repeat(make(spark, "short_rare", [{"recordID": 3, "snapp_CS_satisfaction_overall": 4,
+                                              "snapp_CS_solved": "Yes"}]), 500)
+    funnel = {r.platform: r for r in routine.commission_free_funnel(main, wide).collect()}
+    s = funnel["Snapp"]
+    assert (s.n, s.n_msg, s.free_msg_pct, s.part_free_pct) == (1_000_000, 1_000_000, 100.0, 100.0)
+    d = routine.dissatisfaction_by_city(main, wide).first()
+    assert (d.n, d.n_low_snapp, d.snapp_improper_amount_pct) == (1_000_000, 1_000_000, 100.0)
+    cs = routine.support_satisfaction(main, rare).first()
+    assert (cs.n, cs.snapp_cs_overall, cs.snapp_solved_pct) == (500_000, 4.0, 100.0)
