@@ -166,8 +166,16 @@ def conform_types(batch: DataFrame, types: Mapping[str, str] = MAIN_UPLOAD_TYPES
 
 
 def with_derived_yearweek(df: DataFrame) -> DataFrame:
-    """Fill a NULL ``yearweek``: file name, then response date, then survey week number."""
-    yw = derived_yearweek("yearweek" if "yearweek" in df.columns else None)
+    """Fill a NULL ``yearweek``: file name, then response date, then survey week number.
+
+    A batch without one of the source columns derives from the others.
+    """
+    def source(name: str, type_name: str) -> Column:
+        return _c(name) if name in df.columns else F.lit(None).cast(type_name)
+
+    yw = derived_yearweek("yearweek" if "yearweek" in df.columns else None,
+                          source_file=source("_source_file", "string"), ts=source("datetime", "timestamp_ntz"),
+                          weeknumber=source("weeknumber", "int"))
     return df.withColumn("yearweek", yw)
 
 

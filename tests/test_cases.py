@@ -408,3 +408,19 @@ def test_hot_id_in_routine_sheets_counts_every_pair(spark):
     assert (d.n, d.n_low_snapp, d.snapp_improper_amount_pct) == (1_000_000, 1_000_000, 100.0)
     cs = routine.support_satisfaction(main, rare).first()
     assert (cs.n, cs.snapp_cs_overall, cs.snapp_solved_pct) == (500_000, 4.0, 100.0)
+
+
+def test_loading_handles_odd_column_names(spark):
+    # Made-up batch: column names with spaces, punctuation and Persian text, and no file or week number columns.
+    from surveyloom.sources import ingest
+
+    cols = ["recordID", "datetime", "Q 1: rate / 5 (%)", "it's.odd", "سوال"]
+    batch = spark.createDataFrame([(" 12 ", "2026-01-05 10:00:00", "3", "x", "متن"),
+                                   ("bad", "nan", "4.0", "", None)], cols)
+    types = {r.column_name: r.inferred_type for r in ingest.infer_column_types(batch).collect()}
+    assert types == {"recordID": "int", "datetime": "datetime", "Q 1: rate / 5 (%)": "float",
+                     "it's.odd": "str", "سوال": "str"}
+    rows = ingest.prepare_batch(batch, {"recordID": "bigint", "datetime": "timestamp_ntz",
+                                        "Q 1: rate / 5 (%)": "int"}).orderBy("bad_values").collect()
+    assert (rows[0].recordID, rows[0].yearweek, rows[0]["Q 1: rate / 5 (%)"], rows[0]["سوال"]) == (12, 2602, 3, "متن")
+    assert (rows[1].recordID, rows[1].bad_values, rows[1]["Q 1: rate / 5 (%)"]) == (None, 1, 4)
