@@ -424,3 +424,14 @@ def test_loading_handles_odd_column_names(spark):
                                         "Q 1: rate / 5 (%)": "int"}).orderBy("bad_values").collect()
     assert (rows[0].recordID, rows[0].yearweek, rows[0]["Q 1: rate / 5 (%)"], rows[0]["سوال"]) == (12, 2602, 3, "متن")
     assert (rows[1].recordID, rows[1].bad_values, rows[1]["Q 1: rate / 5 (%)"]) == (None, 1, 4)
+
+
+def test_same_week_number_of_different_years_stays_apart(spark):
+    main = [{"recordID": 1, "yearweek": 2501, "weeknumber": 1, "city": "A", "snapp_ride": 10.0},
+            {"recordID": 2, "yearweek": 2601, "weeknumber": 1, "city": "A", "snapp_ride": 30.0}]
+    rows = make(spark, "short_main", main)
+    sheet = {r.yearweek: r for r in routine.ride_share_segments(rows).collect()}
+    assert set(sheet) == {2501, 2601}
+    assert (sheet[2501].snapp_rides, sheet[2601].snapp_rides) == (10.0, 30.0)
+    labels = {r.yearweek: r.week_label for r in base.response_base(rows, empty(spark, "short_rare")).collect()}
+    assert labels == {2501: "25-01", 2601: "26-01"}
