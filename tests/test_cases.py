@@ -435,3 +435,20 @@ def test_same_week_number_of_different_years_stays_apart(spark):
     assert (sheet[2501].snapp_rides, sheet[2601].snapp_rides) == (10.0, 30.0)
     labels = {r.yearweek: r.week_label for r in base.response_base(rows, empty(spark, "short_rare")).collect()}
     assert labels == {2501: "25-01", 2601: "26-01"}
+
+
+def test_csv_upload_reads_bom_na_and_multiline_text(spark):
+    # A made-up upload file: byte-order mark, an 'NA' answer, a quoted comment over two lines, an empty field.
+    import os
+    import tempfile
+
+    from surveyloom.sources import ingest
+
+    folder = tempfile.mkdtemp(prefix="csv-upload-")
+    with open(os.path.join(folder, "upload.csv"), "w", encoding="utf-8-sig", newline="") as f:
+        f.write('recordID,age,comment\r\n7,NA,"first line\nsecond ""quoted"" line"\r\n8,,plain\r\n')
+    rows = {r.recordID: r for r in ingest.read_survey_csv(spark, folder, multiline=True).collect()}
+    assert list(ingest.read_survey_csv(spark, folder, multiline=True).columns) == ["recordID", "age", "comment"]
+    assert rows["7"].age == "NA"
+    assert rows["7"].comment == 'first line\nsecond "quoted" line'
+    assert rows["8"].age is None and rows["8"].comment == "plain"
