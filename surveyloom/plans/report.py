@@ -216,7 +216,8 @@ def register_views(spark: SparkSession, t: SurveyTables) -> list[str]:
     rows = base.base_rows(t.short_main, t.short_rare)
     views = {**dashboard_views(rows, t), **routine_sheets(t),
              "response_base": lambda: base.response_base(t.short_main, t.short_rare),
-             "nps_by_city_week": lambda: dashboard.nps_by_city_week(rows)}
+             "nps_by_city_week": lambda: dashboard.nps_by_city_week(rows),
+             "cities_overview_with_total": lambda: routine.cities_overview(base.with_total_city(t.short_main))}
     for name, build in views.items():
         build().createOrReplaceTempView(name)
     return sorted(views)
