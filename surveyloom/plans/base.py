@@ -31,6 +31,18 @@ DASHBOARD_RARE_MEANS = ("snapp_recommend", "tapsidriver_tapsi_recommend", "tapsi
                         "snapp_CS_satisfaction_overall", "tapsi_CS_satisfaction_overall")
 DASHBOARD_RARE_SCORES = ("snapp_recommend", "tapsidriver_tapsi_recommend")
 BASE_SUMMARY_COLUMNS = tuple(paired.summary_columns(DASHBOARD_RARE_MEANS, DASHBOARD_RARE_SCORES))
+# Main columns the dashboard views read: keys, profile, ratings, rides, incentives, messaging and navigation.
+DASHBOARD_MAIN_COLUMNS = (
+    "recordID", "yearweek", "city", "gender", "age", "age_group", "education", "marital_status", "original_job",
+    "active_time", "cooperation_type", "active_joint", "snapp_age", "snapp_LOC", "tapsi_LOC",
+    "snapp_fare_satisfaction", "tapsi_fare_satisfaction", "snapp_req_count_satisfaction",
+    "tapsi_req_count_satisfaction", "snapp_income_satisfaction", "tapsi_income_satisfaction",
+    "snapp_overall_incentive_satisfaction", "tapsi_overall_incentive_satisfaction",
+    "snapp_overall_satisfaction_snapp", "snapp_ride", "tapsi_ride", "snapp_commfree", "snapp_incentive",
+    "tapsi_incentive", "snapp_incentive_rial_details", "tapsi_incentive_rial_details",
+    "snapp_gotmessage_text_incentive", "tapsi_gotmessage_text_incentive", "snapp_incentive_participation",
+    "snapp_last_trip_navigation", "tapsi_navigation_type", "wheel",
+)
 
 
 def base_rows(short_main: DataFrame, short_rare: DataFrame) -> DataFrame:

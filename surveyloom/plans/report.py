@@ -199,9 +199,11 @@ def weekly_dashboard_refresh(spark: SparkSession, t: SurveyTables, out_dir: str)
 
     The main/rare pairing (main rows with pair weights and the rare summary)
     is computed once and written as the views' shared input, so the rare
-    aggregation and the join run once instead of once per view.
+    aggregation and the join run once instead of once per view. Only the
+    main columns the views read are written.
     """
-    rows = base.base_rows(t.short_main, t.short_rare)
+    main = t.short_main.select(*[F.col(f"`{c}`") for c in base.DASHBOARD_MAIN_COLUMNS if c in t.short_main.columns])
+    rows = base.base_rows(main, t.short_rare)
     rows.write.mode("overwrite").parquet(f"{out_dir}/_input/base_rows")
     shared = spark.read.parquet(f"{out_dir}/_input/base_rows")
     return _write_sheets(spark, dashboard_views(shared, t), out_dir, lambda _n, df: df, None)
