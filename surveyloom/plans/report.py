@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, IntegerType, LongType
 
 from surveyloom import config
-from surveyloom.operators import shaping
 from surveyloom.plans import analyses, base, dashboard, routine
 from surveyloom.sources.tables import SurveyTables
 
@@ -111,13 +110,23 @@ def _write_sheet(spark: SparkSession, name: str, build: Callable[[], DataFrame],
                  ) -> tuple:
     try:
         sheet = shape(name, build())
+        rows = None
         if keep is not None:
-            sheet = shaping.prune_empty_columns(sheet, keep(sheet))
+            # One aggregate gives both the row count and which metric columns hold a value.
+            kept = list(keep(sheet))
+            metrics = [c for c in sheet.columns if c not in kept]
+            counts = sheet.agg(F.count(F.lit(1)).alias("__rows"),
+                               *[F.count(F.col(f"`{c}`")).alias(c) for c in metrics]).first()
+            alive = [c for c in metrics if counts[c]]
+            rows = counts["__rows"] if alive else 0
+            sheet = sheet.select(*[F.col(f"`{c}`") for c in kept + alive])
+            if not alive:
+                sheet = sheet.where(F.lit(False))
         path = f"{out_dir}/{name}"
         sheet.write.mode("overwrite").parquet(path)
-        written = spark.read.parquet(path)
-        rows = written.count()
-        return (name, "ok" if rows else "empty", rows, ",".join(written.columns), None)
+        if rows is None:
+            rows = spark.read.parquet(path).count()
+        return (name, "ok" if rows else "empty", rows, ",".join(sheet.columns), None)
     except Exception as exc:  # a failing sheet is reported and the pack goes on
         return (name, "failed", 0, None, f"{type(exc).__name__}: {str(exc)[:500]}")
 
