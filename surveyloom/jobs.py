@@ -250,6 +250,23 @@ def week_over_week(spark: SparkSession, folder: str, min_n: int = config.GATE_ME
     return _m.week_over_week(_wheel_values(spark, folder), ["city"], min_n, blank_as_zero)
 
 
+def rating_week_over_week(spark: SparkSession, folder: str, min_n: int = config.GATE_MEASURE) -> DataFrame:
+    """Per-city change of the mean home and competitor fare ratings from the previous week present in the view.
+
+    Both weeks are gated (a mean over fewer than ``min_n`` responses is blank)
+    and a blank side leaves the change blank, so only comparable weeks are compared.
+    """
+    view = satisfaction_by_city_week(spark, folder)
+    values = _gated_fare_ratings(view, min_n)
+    return _m.week_over_week(values, ["city", "metric"], min_n=0, blank_as_zero=False)
+
+
+def _gated_fare_ratings(view: DataFrame, min_n: int) -> DataFrame:
+    gated = {m: F.when(F.col("n") >= min_n, F.col(m)) for m in ("snapp_fare_avg", "tapsi_fare_avg")}
+    branches = [F.struct(F.lit(m).alias("metric"), v.alias("value")) for m, v in gated.items()]
+    return view.select("city", "yearweek", F.col("n").alias("base"), F.inline(F.array(*branches)))
+
+
 def week_over_week_strict(spark: SparkSession, folder: str, min_n: int = config.GATE_MEASURE) -> DataFrame:
     return _m.week_over_week_strict(_wheel_values(spark, folder), ["city"], min_n)
 
