@@ -21,32 +21,46 @@ from pyspark.sql import functions as F
 from surveyloom.llm.grams import gram_slices
 
 CLASSIFIERS = 3
-TOXIC_SAMPLE = 2_000        # most confirmed toxic texts, shared by all classifiers
-UNLABELLED_SAMPLE = 12_000  # most unlabelled texts, dealt out among them
+TOXIC_SAMPLE = 1_500        # most confirmed toxic texts, shared by all classifiers
+UNLABELLED_SAMPLE = 6_000   # most unlabelled texts, dealt out among them
 FEATURES = 4_096
-GRAM = 5                    # bytes
+SHORT, LONG = 5, 7          # bytes of a gram anywhere, and of one that starts a word
+REPEATS = 3                 # a gram so often in a text is a second feature
 STEPS = 300
 THRESHOLD = 0.3
 
+_LONG, _OFTEN = np.uint64(1 << 56), np.uint64(1 << 63)
 
-def _documents_with(grams: np.ndarray, texts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct (gram, text) pairs, sorted by gram."""
-    order = np.lexsort((texts, grams))
-    grams, texts = grams[order], texts[order]
-    new = np.concatenate(([True], (grams[1:] != grams[:-1]) | (texts[1:] != texts[:-1]))) if len(grams) else np.zeros(0, bool)
-    return grams[new], texts[new]
+
+def _families(texts: list[str | None]) -> Iterator[tuple[int, list[tuple[np.ndarray, np.ndarray]]]]:
+    """Per slice of texts: all short grams, and the long grams that start a word, each with the bounds of its texts."""
+    for (first, short, bounds), (_, long, long_bounds) in zip(gram_slices(texts, SHORT), gram_slices(texts, LONG)):
+        starts = (long & np.uint64(255)) == 32
+        kept = np.concatenate(([0], np.cumsum(starts)))
+        yield first, [(short, bounds), (long[starts] | _LONG, kept[long_bounds])]
+
+
+def _features(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct (feature, text) pairs: grams that a text holds, and again with ``_OFTEN`` those that it repeats."""
+    found = [(np.zeros(0, np.uint64), np.zeros(0, np.int64))]
+    for first, families in _families(texts):
+        for grams, bounds in families:
+            of = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))[grams > 0] + first
+            grams = grams[grams > 0]
+            order = np.lexsort((of, grams))
+            grams, of = grams[order], of[order]
+            at = np.flatnonzero(np.concatenate((np.ones(min(1, len(of)), bool), (grams[1:] != grams[:-1]) | (of[1:] != of[:-1]))))
+            often = at[np.diff(np.append(at, len(of))) >= REPEATS]
+            found += [(grams[at], of[at]), (grams[often] | _OFTEN, of[often])]
+    return tuple(np.concatenate(x) for x in zip(*found))
 
 
 def fit(texts: list[str | None], toxic: np.ndarray, prior: float) -> tuple[np.ndarray, np.ndarray, float]:
-    """(grams, weights, bias) of a linear classifier; ``toxic`` marks the confirmed texts, the others are unlabelled.
+    """(features, weights, bias) of a linear classifier; ``toxic`` marks the confirmed texts, the others are unlabelled.
 
-    ``prior`` is the share of toxic texts in the corpus. The features are the grams that set toxic texts apart most.
+    ``prior`` is the share of toxic texts in the corpus. The features are those that set toxic texts apart most.
     """
-    found = []
-    for first, grams, bounds in gram_slices(texts, GRAM):
-        of = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds)) + first
-        found.append(_documents_with(grams[grams > 0], of[grams > 0]))
-    grams, of = (np.concatenate(x) for x in zip(*found)) if found else (np.zeros(0, np.uint64), np.zeros(0, np.int64))
+    grams, of = _features(texts)
     n, n_toxic = len(texts), int(toxic.sum())
     if not n_toxic or n_toxic == n or not len(grams):
         return np.zeros(0, np.uint64), np.zeros(0), float(np.log(max(prior, 1e-6) / max(1 - prior, 1e-6)))
@@ -56,7 +70,7 @@ def fit(texts: list[str | None], toxic: np.ndarray, prior: float) -> tuple[np.nd
     p, q, both = in_toxic / n_toxic, in_other / (n - n_toxic), (in_toxic + in_other) / n
     lift = np.where((in_toxic >= 3) & (p > q), (p - q) / np.sqrt(both * (1 - both) * (1 / n_toxic + 1 / (n - n_toxic)) + 1e-12), 0)
     chosen = np.sort(np.argsort(-lift, kind="stable")[:FEATURES])
-    chosen = chosen[lift[chosen] > 4]
+    chosen = chosen[lift[chosen] > 5]
     index = np.full(len(names), -1)
     index[chosen] = np.arange(len(chosen))
     feature, row = index[place], of
@@ -76,7 +90,7 @@ def fit(texts: list[str | None], toxic: np.ndarray, prior: float) -> tuple[np.nd
         else:  # it has fitted the sample too far: step back
             slope = -slope
         gradient = np.append(np.bincount(feature, slope[row], len(chosen)), slope.sum())
-        gradient[:-1] += 1e-5 * weights[:-1]
+        gradient[:-1] += 1e-4 * weights[:-1]
         m1, m2 = 0.9 * m1 + 0.1 * gradient, 0.99 * m2 + 0.01 * gradient**2
         weights -= 0.05 * (m1 / (1 - 0.9**step)) / (np.sqrt(m2 / (1 - 0.99**step)) + 1e-8)
 
@@ -115,22 +129,24 @@ def train(docs: DataFrame, confirmed: DataFrame, prior: float) -> list[tuple[np.
 
 def score_texts(texts: list[str | None], models: list) -> np.ndarray:
     """The mean probability over the classifiers that each whole text is toxic."""
-    names = np.unique(np.concatenate([m[0] for m in models]))
-    weights = np.zeros((len(names), len(models)))
+    names = np.unique(np.concatenate([m[0] & ~_OFTEN for m in models]))
+    weights = np.zeros((2, len(models), len(names)))  # of grams held, and more for those repeated
     for k, (grams, own, _) in enumerate(models):
-        weights[np.searchsorted(names, grams), k] = own
+        weights[(grams >> np.uint64(63)).astype(int), k, np.searchsorted(names, grams & ~_OFTEN)] = own
     spread = lambda g: (g * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(44)
     maybe = np.zeros(1 << 20, bool)
     maybe[spread(names)] = True
     z = np.tile([m[2] for m in models], (len(texts), 1)).astype(float)
-    for first, grams, bounds in gram_slices(texts, GRAM):
-        at = np.flatnonzero(maybe[spread(grams)])
-        feature = np.minimum(np.searchsorted(names, grams[at]), len(names) - 1)
-        at, feature = at[names[feature] == grams[at]], feature[names[feature] == grams[at]]
-        hits = np.unique((np.searchsorted(bounds, at, "right") - 1) * len(names) + feature)
-        of, feature = hits // max(len(names), 1), hits % max(len(names), 1)
-        for k in range(len(models)):
-            z[first:first + len(bounds) - 1, k] += np.bincount(of, weights[feature, k], len(bounds) - 1)
+    for first, families in _families(texts) if len(names) else ():
+        for grams, bounds in families:
+            at = np.flatnonzero(maybe[spread(grams)])
+            feature = np.minimum(np.searchsorted(names, grams[at]), len(names) - 1)
+            at, feature = at[names[feature] == grams[at]], feature[names[feature] == grams[at]]
+            hits, times = np.unique((np.searchsorted(bounds, at, "right") - 1) * len(names) + feature, return_counts=True)
+            of, feature = hits // len(names), hits % len(names)
+            for k in range(len(models)):
+                own = weights[0, k, feature] + np.where(times >= REPEATS, weights[1, k, feature], 0)
+                z[first:first + len(bounds) - 1, k] += np.bincount(of, own, len(bounds) - 1)
     return (1 / (1 + np.exp(-np.clip(z, -30, 30)))).mean(axis=1)
 
 
