@@ -12,11 +12,13 @@ import re
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from surveyloom.llm.grams import gram_slices
+from surveyloom.llm.storage import in_fold
 
 GRAM = 4
 BUCKETS = 1 << 16
@@ -101,11 +103,15 @@ def _mixtures(fits: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return shares
 
 
-def identify(texts: list[str | None], names: list[str], logs: np.ndarray) -> list[tuple[str, float, list[str]]]:
-    """(main language, score, all languages by share) of each whole text."""
-    out: list = [(UNKNOWN, 0.0, [])] * len(texts)
+def identify(texts: list[str | None], names: list[str], logs: np.ndarray) -> list[tuple[str, float, list[str], float]]:
+    """(main language, score, all languages by share, fit) of each whole text.
+
+    The fit is the mean log-probability of the text's grams in its likeliest language, less what a text of that language has on average.
+    """
+    out: list = [(UNKNOWN, 0.0, [], None)] * len(texts)
     if not names:
         return out
+    usual = np.array([(np.exp(own[1:]) * own[1:]).sum() for own in logs])
     for first, grams, bounds in gram_slices(texts, GRAM):
         cells = _buckets(grams)
         count = -(-np.diff(bounds) // SEGMENT)
@@ -116,37 +122,40 @@ def identify(texts: list[str | None], names: list[str], logs: np.ndarray) -> lis
         shares, alone = _mixtures(fits, ends), np.add.reduceat(fits, ends[:-1])
         chance = np.exp(alone - alone.max(axis=1, keepdims=True))
         chance /= chance.sum(axis=1, keepdims=True)
+        letters = np.add.reduceat((grams > 0).astype(int), bounds[:-1])
+        fit = (alone * GRAM / np.maximum(letters, 1)[:, None] - usual).max(axis=1)
         for i, own in enumerate(shares):
             if _LETTER.search(texts[first + i] or ""):
                 order = np.argsort(-own, kind="stable")
                 main = int(order[0])
                 single = own[main] >= 1
-                out[first + i] = (names[main], float(chance[i, main] if single else own[main]), [names[k] for k in order if own[k] >= 0.01])
+                out[first + i] = (names[main], float(chance[i, main] if single else own[main]), [names[k] for k in order if own[k] >= 0.01], float(fit[i]))
     return out
 
 
+def language_of(docs: DataFrame, held_out: int | None = 0, folds: int = 5) -> Column:
+    """The language of the ``text`` column as a struct (lang_pred, score, languages, fit); see :func:`document_languages`."""
+    examples = docs.where("lang IS NOT NULL AND text IS NOT NULL").where(~in_fold(held_out, folds))
+    shared = docs.sparkSession.sparkContext.broadcast(learn_languages(examples))
+
+    @F.pandas_udf("lang_pred string, score double, languages array<string>, fit double")
+    def predict(texts: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame(identify(list(texts), *shared.value), columns=["lang_pred", "score", "languages", "fit"])
+
+    return predict(F.col("text").cast("string"))
+
+
 def document_languages(docs: DataFrame, held_out: int | None = 0, folds: int = 5) -> DataFrame:
-    """(doc_id, held_out, lang_pred, score, languages) for every row of ``docs``.
+    """(doc_id, held_out, lang_pred, score, languages, fit) for every row of ``docs``.
 
     Languages are learnt from all texts with a ``lang``, leaving out ids whose
     CRC-32 modulo ``folds`` is ``held_out``; a prediction uses the text alone. ``languages`` lists the languages with 1 % of the text or more,
-    ``lang_pred`` has the largest share. ``score`` is that share, or the probability of the only language. A null text, or one
+    ``lang_pred`` has the largest share. ``score`` is that share, or the probability of the only language. ``fit`` is about 0 for ordinary text and far
+    below for text in none of the languages. A null text, or one
     without a letter, is ``und`` with score 0 and no languages, as is every text if no language is known.
     """
-    fold = F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
-    out = F.coalesce(fold == F.lit(held_out), F.lit(False)) if held_out is not None else F.lit(False)
-    shared = docs.sparkSession.sparkContext.broadcast(learn_languages(docs.where("lang IS NOT NULL AND text IS NOT NULL").where(~out)))
-
-    def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = identify(batch.column(2).to_pylist(), *shared.value)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), pa.array([f[0] for f in found], pa.string()), pa.array([f[1] for f in found], pa.float64()),
-                 pa.array([f[2] for f in found], pa.list_(pa.string()))], names=["doc_id", "held_out", "lang_pred", "score", "languages"])
-
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return (docs.select("doc_id", out.alias("held_out"), F.col("text").cast("string"))
-            .mapInArrow(predict, f"doc_id {kind}, held_out boolean, lang_pred string, score double, languages array<string>"))
+    found = docs.select("doc_id", in_fold(held_out, folds).alias("held_out"), language_of(docs, held_out, folds).alias("found"))
+    return found.select("doc_id", "held_out", "found.*")
 
 
 def languages_of_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from surveyloom.session import run_folder
@@ -21,12 +21,19 @@ def stored(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def with_keys(df: DataFrame, keys: DataFrame, column: str) -> DataFrame:
-    """Rows of ``df`` whose ``column`` is in the stored one-column table ``keys``.
+def with_keys(df: DataFrame, keys: DataFrame, column: str, how: str = "left_semi") -> DataFrame:
+    """Rows of ``df`` whose ``column`` is in the stored one-column table ``keys``, or with ``left_anti`` the others.
 
     Up to ``BROADCAST_KEYS`` keys (16 MB of longs) are broadcast, so ``df``
     is filtered where it is read; more keys are joined with a shuffle.
     """
     if keys.count() <= BROADCAST_KEYS:
         keys = F.broadcast(keys)
-    return df.join(keys, column, "left_semi")
+    return df.join(keys, column, how)
+
+
+def in_fold(fold: int | None, folds: int) -> Column:
+    """Whether the CRC-32 of a row's ``doc_id`` as text, modulo ``folds``, is ``fold``. False for a null id, or without a fold."""
+    if fold is None:
+        return F.lit(False)
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds == fold, F.lit(False))

@@ -14,11 +14,13 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from surveyloom.llm.grams import gram_slices
+from surveyloom.llm.storage import in_fold
 
 CLASSIFIERS = 3
 TOXIC_SAMPLE = 1_500        # most confirmed toxic texts, shared by all classifiers
@@ -150,6 +152,20 @@ def score_texts(texts: list[str | None], models: list) -> np.ndarray:
     return (1 / (1 + np.exp(-np.clip(z, -30, 30)))).mean(axis=1)
 
 
+def toxicity_of(docs: DataFrame, labels: DataFrame, held_out: int | None = 2, folds: int = 4) -> Column:
+    """The toxicity score of the ``text`` column; see :func:`toxicity_scores`."""
+    known = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL").where(~in_fold(held_out, folds))
+    prior = min(max(known.agg(F.avg("toxic")).first()[0] or 0.0, 0.001), 0.5)
+    models = train(docs.where(~in_fold(held_out, folds)), known.where("toxic = 1"), prior)
+    shared = docs.sparkSession.sparkContext.broadcast(models or [(np.zeros(0, np.uint64), np.zeros(0), float(np.log(prior / (1 - prior))))])
+
+    @F.pandas_udf("double")
+    def score(texts: pd.Series) -> pd.Series:
+        return pd.Series(score_texts(list(texts), shared.value))
+
+    return score(F.col("text").cast("string"))
+
+
 def toxicity_scores(docs: DataFrame, labels: DataFrame, held_out: int | None = 2, folds: int = 4) -> DataFrame:
     """(doc_id, held_out, score, predicted) for every row of ``docs``.
 
@@ -158,23 +174,8 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, held_out: int | None = 2
     Only the text decides a score (0 to 1). Null and empty texts get the score of a text without any evidence; a null id
     keeps its row. Without any toxic label every score is the prior. Repeated rows score alike.
     """
-    fold = F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
-    out = F.coalesce(fold == F.lit(held_out), F.lit(False)) if held_out is not None else F.lit(False)
-    docs = docs.select("doc_id", F.col("text").cast("string").alias("text"), out.alias("held_out"))
-    known = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL").where(~out)
-    share = known.agg(F.avg("toxic")).first()[0]
-    prior = min(max(share or 0.0, 0.001), 0.5)
-    models = train(docs.where("NOT held_out"), known.where("toxic = 1"), prior) or [(np.zeros(0, np.uint64), np.zeros(0), float(np.log(prior / (1 - prior))))]
-    shared = docs.sparkSession.sparkContext.broadcast(models)
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = score_texts(batch.column(2).to_pylist(), shared.value)
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(found), pa.array((found >= THRESHOLD).astype(np.int32))],
-                                             names=["doc_id", "held_out", "score", "predicted"])
-
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "held_out", "text").mapInArrow(score, f"doc_id {kind}, held_out boolean, score double, predicted int")
+    scored = docs.select("doc_id", in_fold(held_out, folds).alias("held_out"), toxicity_of(docs, labels, held_out, folds).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
