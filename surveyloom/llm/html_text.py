@@ -63,7 +63,7 @@ def _marks(tag: str, attributes: str) -> tuple[bool, bool]:
 def blocks_of(html: str) -> list[tuple[str, float, bool, str]]:
     """(text, share of it in links, in page furniture, kind of marked main element around it) of each block with text."""
     out: list[tuple[str, float, bool, str]] = []
-    open_: list[tuple[str, bool, str]] = []  # element, whether it is in furniture, the main element around it
+    open_: list[tuple[str, bool, str, bool]] = []  # element, whether it is in furniture, the main element around it, whether it is furniture itself
     parts: list[str] = []
     in_links, links, at, heading = 0, 0, 0, ""
 
@@ -71,9 +71,9 @@ def blocks_of(html: str) -> list[tuple[str, float, bool, str]]:
         nonlocal in_links
         text = " ".join(unescape("".join(parts)).split())
         if text:
-            _, furniture, main = open_[-1] if open_ else ("", False, "")
+            _, furniture, main, _ = open_[-1] if open_ else ("", False, "", False)
             # An article's own header holds its headings.
-            if furniture and heading and main and [t for t, f, _ in open_ if f] == ["header"] * sum(f for _, f, _ in open_):
+            if heading and main and [tag for tag, *_, own in open_ if own] == ["header"]:
                 furniture = False
             out.append((text, min(1.0, in_links / len(text)), furniture, main))
         parts.clear()
@@ -95,7 +95,7 @@ def blocks_of(html: str) -> list[tuple[str, float, bool, str]]:
         if tag not in BLOCKS:
             if tag not in VOID and not token[2] and _marks(tag, token[4])[0]:
                 close_block()  # an inline element that is furniture
-                open_.append((tag, True, open_[-1][2] if open_ else ""))
+                open_.append((tag, True, open_[-1][2] if open_ else "", True))
             elif token[2] and open_ and open_[-1][0] == tag:
                 close_block()
                 open_.pop()
@@ -120,8 +120,8 @@ def blocks_of(html: str) -> list[tuple[str, float, bool, str]]:
         elif open_ and open_[-1][0] == "p":
             open_.pop()
         furniture, main = _marks(tag, token[4])
-        _, inherited, around = open_[-1] if open_ else ("", False, "")
-        open_.append((tag, furniture or inherited, around if around == "article" or not main else "article" if tag == "article" else "main"))
+        _, inherited, around, _ = open_[-1] if open_ else ("", False, "", False)
+        open_.append((tag, furniture or inherited, around if around == "article" or not main else "article" if tag == "article" else "main", furniture))
     parts.append(html[at:])
     close_block()
     return out

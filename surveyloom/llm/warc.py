@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from surveyloom.llm.storage import new_folder, stored
 
 RECORDS_PER_FILE = 5_000   # an archive is read as one value
-_NEXT = re.compile(rb"(?<=\n)WARC/1\.\d\r?\n|\x1f\x8b\x08")
+_NEXT = re.compile(rb"WARC/1\.\d\r?\n|\x1f\x8b\x08")
 _VERSION = re.compile(rb"WARC/1\.\d\r?\n")
 _END_OF_HEAD = re.compile(rb"\r?\n\r?\n")
 _ID = "urn:page:"
