@@ -1,4 +1,4 @@
-"""surveyloom: weekly driver-survey analytics on Spark.
+"""surveyloom: analytics for a weekly questionnaire of drivers, on Spark.
 
 Loads questionnaire responses into typed, week-keyed tables and computes the
 satisfaction, NPS, market-share, incentive-funnel and cost reports as lazy

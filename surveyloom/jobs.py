@@ -344,8 +344,7 @@ def order_by_dimension(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def recode_ordinal(spark: SparkSession, folder: str) -> DataFrame:
-    return _shape.recode_ordinal(_t(spark, folder).short_main, "snapp_age", config.TENURE_CODES,
-                                 config.TENURE_LABELS)
+    return _shape.recode_ordinal(_t(spark, folder).short_main, "snapp_age", config.TENURE_CODES)
 
 
 def pivot_matrix(spark: SparkSession, folder: str) -> DataFrame:
@@ -372,6 +371,10 @@ def city_ride_share_trend(spark: SparkSession, folder: str) -> DataFrame:
     return _shape.city_ride_share_trend(ride_share_by_city_week(spark, folder), _t(spark, folder).city_order)
 
 
+def top_rare_answers(spark: SparkSession, folder: str, n_questions: int = 12, n_answers: int = 15) -> DataFrame:
+    return _shape.top_answers(rare_answer_distribution(spark, folder), n_questions, n_answers)
+
+
 def top_answers(spark: SparkSession, folder: str, n_questions: int = 12, n_answers: int = 15) -> DataFrame:
     return _shape.top_answers(answer_distribution(spark, folder), n_questions, n_answers)
 
@@ -457,7 +460,7 @@ def weekly_upload_ingest(spark: SparkSession, folder: str, target: str | None =
     """
     t = _t(spark, folder)
     target = target or _session.run_folder(spark, "weekly_upload_ingest") + "/short_main"
-    return _ingest.append_new_records(spark, t.incoming_main, target, stored=t.short_main, batch_id="upload")
+    return _ingest.append_new_records(spark, t.incoming_main, target, stored=t.short_main)
 
 
 def stream_upload_ingest(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:
@@ -492,6 +495,6 @@ def weekly_dashboard_refresh(spark: SparkSession, folder: str, out_dir: str | No
 
 
 def register_views(spark: SparkSession, folder: str) -> DataFrame:
-    """Publish every view for SQL users and return each view's row count, queried through SQL."""
+    """Publish every view for SQL users and return each view's name and columns. No view is computed."""
     names = _report.register_views(spark, _t(spark, folder))
-    return _report.view_row_counts(spark, names)
+    return spark.createDataFrame([(name, spark.table(name).columns) for name in names], "view_name string, columns array<string>")

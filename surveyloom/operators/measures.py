@@ -35,8 +35,8 @@ def select_week(view: DataFrame, week: int | None = None, week_col: str = "yearw
     """Rows of one week: the given one, else the latest week of the whole view (not per city)."""
     if week is not None:
         return view.where(_c(week_col) == F.lit(week))
-    latest = latest_week(view, week_col)
-    return view.join(F.broadcast(latest), _c(week_col) == _c("_week"), "left_semi")
+    # Found first (only group keys are read for it), so that the view itself is computed for one week.
+    return view.where(_c(week_col) == F.lit(latest_week(view.select(week_col), week_col).first()[0]))
 
 
 def gated_mean(view: DataFrame, metric: str, base: str, by: Sequence[str] = (),

@@ -347,7 +347,10 @@ def _answer_distribution(long_table: DataFrame) -> DataFrame:
         label("question").alias("question"), present_label("answer").alias("answer")
     ).where(_c("answer").isNotNull())
     agg = rows.groupBy("question", "answer").agg(plain.n_rows().alias("n"))
-    return with_share(agg, "n", ["question"])
+    # Totals are joined, not windowed: a free-text question has about as many answers as rows.
+    totals = rows.groupBy(F.col("question").alias("_question")).agg(plain.n_rows().alias("_total"))
+    return agg.join(totals, F.col("question").eqNullSafe(F.col("_question"))).select(
+        "question", "answer", "n", pct(F.col("n"), F.col("_total")).alias("share_pct"))
 
 
 def answer_distribution(long_main: DataFrame) -> DataFrame:

@@ -10,39 +10,56 @@ small. A sheet that fails is reported in the manifest and skipped.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType, IntegerType, LongType
+from pyspark.sql.types import DoubleType, FloatType
 
 from surveyloom import config
+from surveyloom.functions.metrics import pct
 from surveyloom.plans import analyses, base, dashboard, routine
 from surveyloom.sources.tables import SurveyTables
 
 MANIFEST_SCHEMA = "sheet string, status string, rows bigint, columns string, detail string"
-# Count columns a sheet may gate on, in order of preference: the denominator of a
-# distribution's shares first, then the group's respondent count.
-BASE_COLUMNS = ("total", "n", "E_n", "size", "answered", "respondents", "n_joint")
+# Per sheet, the count that each fractional metric rests on: (pattern of metric names, count column), first match wins.
+METRIC_BASES: dict[str, tuple[tuple[str, str], ...]] = {
+    "satisfaction_review": ((r"_joint_", "n_joint"), (r"", "n")),
+    "cities_overview": ((r"_joint$", "F_n"), (r"_g$", "G_n"), (r"", "E_n")),
+    "ride_share_segments": ((r"_rides_e$", "n_excl"), (r"_rides_j$", "n_joint"), (r"", "n")),
+    "part_time_profile": ((r"_joint", "n_joint"), (r"_excl_", "n_excl"), (r"", "n")),
+    "incentive_amount_distribution": ((r"", "total"),),
+    "incentive_duration_distribution": ((r"", "total"),),
+    "persona_distribution": ((r"", "total"),),
+    "commission_free_funnel": ((r"^got_msg_", "n"), (r"", "n_msg")),
+    "commission_free_rides": ((r"^cf_avg$", "cf_drivers"), (r"", "n")),
+    "support_satisfaction": ((r"", "n"),),
+    "recommendation_scores": ((r"", "n"),),
+    "incentive_type_mix": ((r"^msg_pct$", "size"), (r"", "n_msg")),
+    "joint_messaging_overlap": ((r"", "n_joint"),),
+    "dissatisfaction_by_city": ((r"^snapp_", "n_low_snapp"), (r"^tapsi_", "n_low_tapsi")),
+    "dissatisfaction_national": ((r"", "n_low"),),
+    "navigation_by_city": ((r"", "n"),),
+    "joining_bonus": ((r"", "answered"),),
+    "inactivity_before_incentive": ((r"", "n_total"),),
+    "lucky_wheel": ((r"^wheel_", "n_yes"), (r"", "n")),
+    "rating_battery": ((r"", "answered"),),
+    "choice_crosstab": ((r"", "answered"),),
+    "multiselect_incidence": ((r"", "respondents"),),
+    "multiselect_incidence_long": ((r"", "respondents"),),
+}
 # Sheets written at the same time by one pack or refresh.
 SHEET_CONCURRENCY = 16
 
 
-def gate_cells(sheet: DataFrame, min_n: int, base_col: str | None = None) -> DataFrame:
-    """Blank (NULL) every fractional metric of a row whose base count is below ``min_n``.
-
-    The base is ``base_col`` or the first integral count column the sheet
-    has; a sheet without one is returned unchanged. Rows are kept.
-    """
-    integral = {f.name for f in sheet.schema.fields if isinstance(f.dataType, (IntegerType, LongType))}
-    base_col = base_col or next((c for c in BASE_COLUMNS if c in integral), None)
-    if base_col is None:
-        return sheet
+def gate_cells(name: str, sheet: DataFrame, min_n: int) -> DataFrame:
+    """Blank (NULL) every fractional metric of the sheet ``name`` whose own base count is below ``min_n``. Rows are kept."""
     metrics = {f.name for f in sheet.schema.fields if isinstance(f.dataType, (DoubleType, FloatType))}
-    small = F.col(base_col) < min_n
+    base_of = lambda metric: next(count for pattern, count in METRIC_BASES[name] if re.search(pattern, metric))
     return sheet.select(*[
-        F.when(~small, F.col(c)).alias(c) if c in metrics else F.col(c) for c in sheet.columns
+        F.when(F.col(base_of(c)) >= min_n, F.col(c)).alias(c) if c in metrics else F.col(c) for c in sheet.columns
     ])
 
 
@@ -57,13 +74,18 @@ def order_cities(sheet: DataFrame, city_order: DataFrame | None) -> DataFrame:
 
 
 def _week_tables(spark: SparkSession, t: SurveyTables, week: int, folder: str) -> SurveyTables:
-    """Write the week's main rows and the rare/wide/long rows of those responses; read them back."""
-    main = t.short_main.where(F.col("yearweek") == F.lit(week))
-    main.write.mode("overwrite").parquet(f"{folder}/short_main.parquet")
-    week_main = spark.read.parquet(f"{folder}/short_main.parquet")
-    ids = week_main.select("recordID").distinct()
-    inputs = {name: t.table(name).join(ids, "recordID", "left_semi")
-              for name in ("short_rare", "wide_main", "wide_rare", "long_rare")}
+    """Write the week's main rows and what belongs to them, and the week's own multi-select answers; read them back.
+
+    Multi-select sheets are dated by the answers' own week, so their rows are chosen by it, and
+    their cities come from all main rows of these responses (``cities``).
+    """
+    of_week = F.col("yearweek") == F.lit(week)
+    t.short_main.where(of_week).write.mode("overwrite").parquet(f"{folder}/short_main.parquet")
+    ids = spark.read.parquet(f"{folder}/short_main.parquet").select("recordID").distinct()
+    inputs = {name: t.table(name).join(ids, "recordID", "left_semi") for name in ("short_rare", "wide_main")}
+    inputs |= {name: t.table(name).where(of_week) for name in ("wide_rare", "long_rare")}
+    answered = inputs["wide_rare"].select("recordID").union(inputs["long_rare"].select("recordID")).distinct()
+    inputs["cities"] = t.short_main.select("recordID", "city").join(answered, "recordID", "left_semi")
     inputs["city_order"] = t.city_order
     with ThreadPoolExecutor(max_workers=len(inputs)) as pool:
         writes = [pool.submit(df.write.mode("overwrite").parquet, f"{folder}/{name}.parquet")
@@ -73,10 +95,21 @@ def _week_tables(spark: SparkSession, t: SurveyTables, week: int, folder: str) -
     return SurveyTables(spark, folder)
 
 
-def routine_sheets(t: SurveyTables) -> dict[str, Callable[[], DataFrame]]:
-    """Every sheet of the weekly routine report, as lazy builders over the given tables."""
+def routine_sheets(t: SurveyTables, cities: DataFrame | None = None, single: DataFrame | None = None) -> dict[str, Callable[[], DataFrame]]:
+    """Every sheet of the weekly routine report, as lazy builders over the given tables.
+
+    ``cities`` has the (recordID, city) rows for the multi-select sheets, ``single`` the main rows for the national sheet, by default ``short_main``.
+    """
     def pairs() -> DataFrame:
-        return base.city_pairs(t.short_main)
+        return base.city_pairs(t.short_main if cities is None else cities)
+
+    def inactivity() -> DataFrame:
+        sheet = routine.inactivity_before_incentive(t.short_main)
+        return sheet.withColumn("pct", pct(F.col("n"), F.col("n_total")))
+
+    def choices() -> DataFrame:
+        sheet = analyses.choice_crosstab(t.short_main, t.short_rare)
+        return sheet.withColumn("answered", F.sum("n").over(Window.partitionBy("yearweek", "city", "question")))
 
     return {
         "satisfaction_review": lambda: routine.satisfaction_review(t.short_main),
@@ -93,13 +126,13 @@ def routine_sheets(t: SurveyTables) -> dict[str, Callable[[], DataFrame]]:
         "incentive_type_mix": lambda: routine.incentive_type_mix(t.short_main, t.wide_main),
         "joint_messaging_overlap": lambda: routine.joint_messaging_overlap(t.short_main),
         "dissatisfaction_by_city": lambda: routine.dissatisfaction_by_city(t.short_main, t.wide_main),
-        "dissatisfaction_national": lambda: routine.dissatisfaction_national(t.short_main, t.wide_main),
+        "dissatisfaction_national": lambda: routine.dissatisfaction_national(t.short_main if single is None else single, t.wide_main),
         "navigation_by_city": lambda: routine.navigation_by_city(t.short_main),
         "joining_bonus": lambda: routine.joining_bonus(t.short_main),
-        "inactivity_before_incentive": lambda: routine.inactivity_before_incentive(t.short_main),
+        "inactivity_before_incentive": inactivity,
         "lucky_wheel": lambda: routine.lucky_wheel(t.short_main),
         "rating_battery": lambda: analyses.rating_battery(t.short_main, t.short_rare),
-        "choice_crosstab": lambda: analyses.choice_crosstab(t.short_main, t.short_rare),
+        "choice_crosstab": choices,
         "multiselect_incidence": lambda: analyses.multiselect_incidence(pairs(), t.wide_rare),
         "multiselect_incidence_long": lambda: analyses.multiselect_incidence_long(pairs(), t.long_rare),
     }
@@ -162,18 +195,20 @@ def weekly_report_pack(spark: SparkSession, t: SurveyTables, out_dir: str, week:
     if week is None:
         week = t.short_main.where(F.col("city").isNotNull()).agg(F.max("yearweek")).first()[0]
     inputs = _week_tables(spark, t, week, f"{out_dir}/_input")
+    cities, single = inputs.cities, inputs.short_main
     if total_row:
-        inputs = inputs.replace(short_main=base.with_total_city(inputs.short_main))
+        inputs = inputs.replace(short_main=base.with_total_city(single))
+        cities = base.with_total_city(cities)
     order = inputs.city_order
 
     def shape(name: str, sheet: DataFrame) -> DataFrame:
-        return order_cities(gate_cells(sheet, min_n), order)
+        return order_cities(gate_cells(name, sheet, min_n), order)
 
     def keep(sheet: DataFrame) -> list[str]:
         fractional = {f.name for f in sheet.schema.fields if isinstance(f.dataType, (DoubleType, FloatType))}
         return [c for c in sheet.columns if c not in fractional]
 
-    return _write_sheets(spark, routine_sheets(inputs), out_dir, shape, keep)
+    return _write_sheets(spark, routine_sheets(inputs, cities, single), out_dir, shape, keep)
 
 
 def dashboard_views(base_rows: DataFrame, t: SurveyTables) -> dict[str, Callable[[], DataFrame]]:
@@ -221,8 +256,8 @@ def weekly_dashboard_refresh(spark: SparkSession, t: SurveyTables, out_dir: str)
 def register_views(spark: SparkSession, t: SurveyTables) -> list[str]:
     """Publish every dashboard view and routine sheet as a temporary view named after it.
 
-    Views are lazy, so querying them always reflects the rows loaded at that
-    time; registering again replaces them (safe to repeat).
+    Views are lazy and no data is read here. The loading jobs refresh them, so they show newly
+    loaded rows; registering again replaces them.
     """
     rows = base.base_rows(t.short_main, t.short_rare)
     views = {**dashboard_views(rows, t), **routine_sheets(t),
@@ -232,17 +267,3 @@ def register_views(spark: SparkSession, t: SurveyTables) -> list[str]:
     for name, build in views.items():
         build().createOrReplaceTempView(name)
     return sorted(views)
-
-
-def view_row_counts(spark: SparkSession, names: Sequence[str],
-                    concurrency: int = SHEET_CONCURRENCY) -> DataFrame:
-    """Row count of each registered view, each queried through SQL as its own job.
-
-    The counts run concurrently; only the counts reach the driver.
-    """
-    def count(name: str) -> tuple[str, int]:
-        return name, spark.sql(f"SELECT count(*) AS n FROM `{name}`").first()[0]
-
-    with ThreadPoolExecutor(max_workers=max(1, concurrency)) as pool:
-        counts = list(pool.map(count, names))
-    return spark.createDataFrame(counts, "view_name string, n_rows bigint")

@@ -23,6 +23,7 @@ halfway through — appends nothing twice.
 from __future__ import annotations
 
 import os
+import uuid
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -121,10 +122,11 @@ def infer_column_types(batch: DataFrame) -> DataFrame:
 
 def _parse_timestamp(text: Column) -> Column:
     """Timestamp without zone from the accepted layouts; fractions cut to whole seconds."""
-    iso = F.regexp_replace(F.regexp_replace(text, r"\.\d+$", ""), "T", " ")
-    ltz = (F.when(text.rlike(ISO_TIMESTAMP_TEXT), F.try_to_timestamp(iso, F.lit("yyyy-MM-dd HH:mm:ss")))
-           .when(text.rlike(US_TIMESTAMP_TEXT), F.try_to_timestamp(text, F.lit("M/d/yyyy H:mm"))))
-    return ltz.cast("timestamp_ntz")
+    part = lambda k, width: F.lpad(F.regexp_extract(text, r"^(\d+)/(\d+)/(\d+) (\d+):(\d+)$", k), width, "0")
+    us = F.concat(part(3, 4), F.lit("-"), part(1, 2), F.lit("-"), part(2, 2), F.lit(" "), part(4, 2), F.lit(":"), part(5, 2), F.lit(":00"))
+    iso = (F.when(text.rlike(ISO_TIMESTAMP_TEXT), F.regexp_replace(text, r"\.\d+$", "")).when(text.rlike(US_TIMESTAMP_TEXT), us))
+    # Cast directly: a detour through the session's time zone would move times that a clock change skips.
+    return iso.try_cast("timestamp_ntz")
 
 
 def convert(col: str, type_name: str) -> Column:
@@ -256,6 +258,20 @@ def _partitioned_by(spark: SparkSession, path: str, column: str) -> bool:
                for st in fs.listStatus(p))
 
 
+def refresh_views(spark: SparkSession) -> None:
+    """Let the session's temporary views see files written since they were registered."""
+    for view in spark.catalog.listTables():
+        if view.isTemporary:
+            spark.catalog.refreshTable(f"`{view.name}`")
+
+
+def batch_key(batch: DataFrame) -> str:
+    """A name for an upload made of its rows: the same for a rerun of the upload, another for the next one."""
+    row = F.xxhash64(*[_c(c) for c in sorted(batch.columns)])
+    one = batch.agg(F.count(F.lit(1)), F.sum(F.pmod(row, F.lit(1 << 40))), F.bit_xor(row)).first()
+    return "-".join(f"{abs(v or 0):x}" for v in one)
+
+
 def align_to_table(rows: DataFrame, table: DataFrame) -> DataFrame:
     """Rows in the stored table's column order and types.
 
@@ -271,7 +287,7 @@ def align_to_table(rows: DataFrame, table: DataFrame) -> DataFrame:
 
 
 def append_new_records(spark: SparkSession, batch: DataFrame, target: str, stored: DataFrame | None = None,
-                       batch_id: str = "batch", types: Mapping[str, str] = MAIN_UPLOAD_TYPES,
+                       batch_id: str | None = None, types: Mapping[str, str] = MAIN_UPLOAD_TYPES,
                        drop_columns: Sequence[str] = ("bad_values",)) -> DataFrame:
     """Append a raw batch's new responses to the table at ``target`` (Parquet, partitioned by yearweek).
 
@@ -279,10 +295,13 @@ def append_new_records(spark: SparkSession, batch: DataFrame, target: str, store
       the quarantine, the audit and the new rows all read that copy, so the
       raw batch is converted once and all three agree.
     * Rows whose id does not convert go to ``<target>/_quarantine/<batch_id>``.
-    * New rows are staged first at ``<target>/_staging/<batch_id>`` — this
-      fixes the result before anything is appended, so the anti-join never
-      sees its own output — then appended.
-    * An audit row goes to ``<target>/_audit/<batch_id>``.
+    * New rows are staged first at ``<target>/_staging/<batch_id>``, which
+      fixes them before anything is appended. A rerun after a stop appends those
+      staged rows that are still missing, repeats included.
+    * Each run adds an audit row to ``<target>/_audit/<batch_id>``.
+
+    ``batch_id`` names the upload, by default after its rows (:func:`batch_key`), so
+    one batch's quarantine and audit stay when the next is loaded.
 
     ``stored`` is the table whose ids count as already loaded (by default the
     target itself); the target's own ids always count too, which makes a
@@ -290,6 +309,7 @@ def append_new_records(spark: SparkSession, batch: DataFrame, target: str, store
     existing one keeps its layout and schema (:func:`align_to_table`).
     Returns the appended rows as read back.
     """
+    batch_id = batch_id or batch_key(batch)
     converted = os.path.join(target, "_converted", batch_id)
     prepare_batch(batch, types).write.mode("overwrite").parquet(converted)
     prepared = spark.read.parquet(converted)
@@ -306,29 +326,38 @@ def append_new_records(spark: SparkSession, batch: DataFrame, target: str, store
     staging = os.path.join(target, "_staging", batch_id)
     audit = os.path.join(target, "_audit", batch_id)
     prepared.where(_c("recordID").isNull()).write.mode("overwrite").parquet(quarantine)
-    load_audit(prepared, stored if stored is not None else stored_ids).write.mode("overwrite").parquet(audit)
+    load_audit(prepared, stored_ids).write.mode("append").parquet(audit)
     fresh = new_records(prepared, stored_ids).drop(*[c for c in drop_columns if c in prepared.columns])
-    fresh.write.mode("overwrite").parquet(staging)
-    staged = spark.read.parquet(staging)
+    if not _exists(spark, f"{staging}/_SUCCESS"):
+        fresh.write.mode("overwrite").parquet(staging)
+    rows = spark.read.parquet(staging)
     if existing:
-        writer = align_to_table(staged, spark.read.parquet(target)).write.mode("append")
-        if _partitioned_by(spark, target, "yearweek"):
-            writer = writer.partitionBy("yearweek")
-    else:
-        writer = staged.write.mode("append").partitionBy("yearweek")
+        # A stopped run may have added some of the staged rows; only the others are still to come.
+        table = spark.read.parquet(target)
+        added = table.join(rows.select("recordID").distinct(), "recordID", "left_semi").select(*table.columns)
+        rows = align_to_table(rows, table).exceptAll(added)
+    appended = os.path.join(target, "_appended", batch_id, uuid.uuid4().hex)
+    rows.write.parquet(appended)
+    rows = spark.read.parquet(appended)
+    writer = rows.write.mode("append")
+    if not existing or _partitioned_by(spark, target, "yearweek"):
+        writer = writer.partitionBy("yearweek")
     writer.parquet(target)
-    return spark.read.parquet(staging)
+    refresh_views(spark)
+    return rows
 
 
 def load_csv_upload(spark: SparkSession, path: str | Sequence[str], target: str, stored: DataFrame | None = None,
-                    batch_id: str = "csv", types: Mapping[str, str] = MAIN_UPLOAD_TYPES) -> DataFrame:
+                    batch_id: str | None = None, types: Mapping[str, str] = MAIN_UPLOAD_TYPES,
+                    multiline: bool = True) -> DataFrame:
     """Load header CSV upload files into the response table at ``target``.
 
-    The files are read as text (quoted fields may span lines) and go through
+    The files are read as text and go through
     the same conversion, week keys, quarantine, audit and idempotent append as
-    :func:`append_new_records`. Returns the appended rows.
+    :func:`append_new_records`. Quoted fields may span lines; without such fields, ``multiline=False``
+    lets Spark split large files. Returns the appended rows.
     """
-    batch = read_survey_csv(spark, path, multiline=True)
+    batch = read_survey_csv(spark, path, multiline=multiline)
     return append_new_records(spark, batch, target, stored=stored, batch_id=batch_id, types=types)
 
 

@@ -241,8 +241,7 @@ def test_recode_keeps_unknown_codes(spark):
     main = make(spark, "short_main", [{"recordID": 1, "snapp_age": " 3_to_6_months "},
                                       {"recordID": 2, "snapp_age": "unknown"}])
     from surveyloom import config
-    out = {r.code: r for r in shaping.recode_ordinal(main, "snapp_age", config.TENURE_CODES,
-                                                     config.TENURE_LABELS).collect()}
+    out = {r.code: r for r in shaping.recode_ordinal(main, "snapp_age", config.TENURE_CODES).collect()}
     assert (out["3_to_6_months"].rank, out["unknown"].rank, out["unknown"].label) == (4, 99, "unknown")
 
 
@@ -267,6 +266,24 @@ def test_scale_positions(spark):
     assert out == {("A", "x"): 0.0, ("B", "x"): 1.0, ("A", "y"): None, ("B", "y"): None}
 
 
+def test_null_question_ranks_like_any_other(spark):
+    dist = spark.createDataFrame([(None, "a", 9, 0.0), ("q", "b", 5, 0.0), ("r", "c", 1, 0.0)],
+                                 "question string, answer string, n bigint, share_pct double")
+    assert {(r.question, r.answer, r.rank) for r in shaping.top_answers(dist, 2, 2).collect()} == {(None, "a", 1), ("q", "b", 1)}
+
+
+def test_upload_times_ignore_the_session_zone(spark):
+    from surveyloom.sources.ingest import convert
+    texts = spark.createDataFrame([("2026-03-08 02:30:00",), ("3/8/2026 2:30",), ("2026-03-08T02:30:00.7",), ("2/30/2026 1:00",)], "datetime string")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        got = [r[0] for r in texts.select(convert("datetime", "timestamp_ntz").cast("string")).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert got == ["2026-03-08 02:30:00"] * 3 + [None]
+
+
 def test_top_answers_breaks_ties_by_text(spark):
     dist = spark.createDataFrame([("q", "b", 5, 0.0), ("q", "a", 5, 0.0), ("q", "c", 1, 0.0)],
                                  "question string, answer string, n bigint, share_pct double")

@@ -59,21 +59,23 @@ def test_report_pack_sheets_are_the_weeks_gated_sheets(spark, folder_name):
     assert set(manifest) == set(report.routine_sheets(t))
     assert not [n for n, r in manifest.items() if r.status == "failed"], manifest
 
-    # The written sheet holds the same rows as the full view restricted to the week, with
-    # metrics blanked where the base is below the gate; only all-NULL metric columns are dropped.
-    direct = jobs.cities_overview(spark, folder).where(F.col("yearweek") == week)
-    gated = report.gate_cells(direct, config.GATE_MEASURE).toPandas()
-    written = spark.read.parquet(f"{out}/cities_overview")
-    assert manifest["cities_overview"].status == "ok"
-    keep = [c for c in written.columns if c != "sort_order"]
-    assert_same(written.select(*keep), gated)
-    dropped = [c for c in gated.columns if c not in written.columns]
-    assert all(gated[c].isna().all() for c in dropped)
-    doubles = [f.name for f in written.schema.fields if isinstance(f.dataType, DoubleType)]
-    assert doubles
-    small = written.where(F.col("E_n") < config.GATE_MEASURE)
-    for c in doubles:
-        assert small.where(F.col(c).isNotNull()).count() == 0
+    # Every written sheet holds the rows of the full view for the week, with each metric blanked
+    # where its own base is below the gate; only all-NULL metric columns are dropped.
+    for name, build in report.routine_sheets(t).items():
+        expected = report.gate_cells(name, build().where(F.col("yearweek") == week), config.GATE_MEASURE).toPandas()
+        written = spark.read.parquet(f"{out}/{name}")
+        doubles = [f.name for f in written.schema.fields if isinstance(f.dataType, DoubleType)]
+        alive = [c for c in expected.columns if expected[c].notna().any()]
+        if manifest[name].status == "ok":
+            assert doubles, name
+            assert_same(written.select(*[c for c in expected.columns if c in written.columns]), expected)
+        assert all(c in written.columns for c in alive) or manifest[name].status == "empty", name
+
+
+def test_small_answers_of_a_large_question_are_shown(spark):
+    sheet = spark.createDataFrame([("A", "q", "x", 2, 5.0, 40), ("A", "r", "y", 29, 100.0, 29)],
+                                  "city string, question string, answer string, n bigint, share_pct double, answered bigint")
+    assert [r.share_pct for r in report.gate_cells("choice_crosstab", sheet, 30).collect()] == [5.0, None]
 
 
 def _copy_tables(spark, src: str) -> str:
@@ -83,20 +85,32 @@ def _copy_tables(spark, src: str) -> str:
     return dst
 
 
-def test_register_views_reflects_new_rows(spark):
+def test_registered_views_show_rows_loaded_later(spark):
     folder = _copy_tables(spark, _folder("sf0.001"))
-    counts = {r.view_name: r.n_rows for r in jobs.register_views(spark, folder).collect()}
-    assert {"response_base", "weekly_nps", "cities_overview", "answer_distribution"} <= set(counts)
-    direct = jobs.response_base(spark, folder)
-    assert counts["response_base"] == direct.count()
-    assert rows(spark.sql("SELECT * FROM weekly_nps").toPandas(), ["yearweek", "snapp_nps"]) == \
-        rows(jobs.weekly_nps(spark, folder).toPandas(), ["yearweek", "snapp_nps"])
-
-    appended = jobs.weekly_upload_ingest(spark, folder, target=os.path.join(folder, "short_main.parquet")).count()
-    assert appended > 0
-    again = {r.view_name: r.n_rows for r in jobs.register_views(spark, folder).collect()}
-    assert again["response_base"] > counts["response_base"]
-    assert again["response_base"] == jobs.response_base(spark, folder).count()
+    names = {r.view_name for r in jobs.register_views(spark, folder).collect()}
+    assert {"response_base", "weekly_nps", "cities_overview", "answer_distribution"} <= names
+    before = spark.table("response_base").count()
+    assert before == jobs.response_base(spark, folder).count()
+    assert jobs.weekly_upload_ingest(spark, folder, target=os.path.join(folder, "short_main.parquet")).count() > 0
+    assert spark.table("response_base").count() == jobs.response_base(spark, folder).count() > before
+
+
+def test_stopped_load_is_completed_and_audits_stay(spark):
+    from surveyloom.sources.ingest import append_new_records
+
+    batch = SurveyTables(spark, _folder("sf0.001")).incoming_main
+    target = tempfile.mkdtemp(prefix="load-") + "/table"
+    new = append_new_records(spark, batch, target, batch_id="one").count()
+    whole = spark.read.parquet(target)
+    partial = tempfile.mkdtemp(prefix="load-") + "/table"
+    append_new_records(spark, batch.limit(0), partial, batch_id="none")
+    # What a stop in the middle of the append leaves: the staged rows, and a part of them in the table.
+    spark.read.parquet(f"{target}/_staging/one").write.parquet(f"{partial}/_staging/one")
+    whole.limit(new // 2).write.mode("append").partitionBy("yearweek").parquet(partial)
+    assert append_new_records(spark, batch, partial, batch_id="one").count() == new - new // 2
+    assert rows(spark.read.parquet(partial).toPandas(), ["recordID", "city"]) == rows(whole.toPandas(), ["recordID", "city"])
+    assert append_new_records(spark, batch, target, batch_id="one").count() == 0
+    assert spark.read.parquet(f"{target}/_audit/one").count() == 2
 
 
 @pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
