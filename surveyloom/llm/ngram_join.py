@@ -192,15 +192,19 @@ def similar_texts(docs: DataFrame, width: int = 5, percent: int = 80, normalise:
     # Each text beside the most typical text of each of its prefix shingles, its hubs.
     hubs = (tokens.groupBy("token").agg(F.count("*").alias("rows"), F.max_by("id", "common").alias("hub"), F.max_by("n", "common").alias("hub_n"))
             .where("rows > 1").drop("rows"))
+    # Sharing half as much as a link needs is enough here; what this leaves out is found below.
     pairs = (tokens.join(hubs, "token").where(f"id <> hub AND 100 * least(n, hub_n) >= {percent - NEAR} * greatest(n, hub_n)")
-             .select("hub", "id").distinct())
+             .groupBy("hub", "id").agg(F.count("*").alias("hits"), F.first("shared").alias("shared")).where("2 * hits >= shared").select("hub", "id"))
     beside = stored(_with_texts(pairs, docs, f"{folder}/hubs").mapInArrow(
         partial(_beside_hub, **rule), "hub long, id long, similarity double, linked boolean, differences array<long>, half int"), f"{folder}/beside")
     links = beside.where("linked").select(F.col("hub").alias("a"), F.col("id").alias("b"))
     groups = connected_components(links, f"{folder}/hub_groups")
 
     # Texts near the same hub can only link if they share differences from it.
-    best = beside.where("differences IS NOT NULL").groupBy("id").agg(F.max_by("hub", F.struct("similarity", "hub")).alias("hub"))
+    # Each counts for the hub with the most texts near it, so that a large group has one hub.
+    found = beside.where("differences IS NOT NULL")
+    popular = stored(found.groupBy("hub").agg(F.count("*").alias("texts")), f"{folder}/popular")
+    best = found.join(popular, "hub").groupBy("id").agg(F.max_by("hub", F.struct("texts", "similarity", "hub")).alias("hub"))
     near = stored(beside.join(best, ["id", "hub"]).select("id", "hub", "linked", "half", "differences"), f"{folder}/near")
     changed = near.select("id", "hub", "linked", "half", F.posexplode("differences").alias("place", "token"))
     apart = changed.where("NOT linked").select("hub", "token", F.col("id").alias("a"), (F.col("place") < F.col("half")).alias("early"))
@@ -212,9 +216,10 @@ def similar_texts(docs: DataFrame, width: int = 5, percent: int = 80, normalise:
                .withColumn("component", F.coalesce("component", "id")).withColumn("hub", F.coalesce("hub", "id")))
     mixed = grouped.groupBy("token").agg(F.min("component").alias("c1"), F.max("component").alias("c2"), F.min("hub").alias("h1"), F.max("hub").alias("h2"))
     rest = stored(grouped.join(mixed.where("c1 < c2 AND h1 < h2").select("token"), "token", "left_semi"), f"{folder}/rest")
-    sides = stored(rest.groupBy("token", "hub").agg(F.min("component").alias("low"), F.max("component").alias("high")), f"{folder}/sides")
-    one, two = (sides.select("token", *(F.col(c).alias(f"{c}_{s}") for c in ("hub", "low", "high"))) for s in "ab")
-    crossed = one.join(two, "token").where("hub_a < hub_b AND NOT (low_a = high_b AND high_a = low_b)").select("token", "hub_a", "hub_b")
+    sides = stored(rest.groupBy("token", "hub").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.min("n").alias("least"), F.max("n").alias("most")), f"{folder}/sides")
+    one, two = (sides.select("token", *(F.col(c).alias(f"{c}_{s}") for c in ("hub", "low", "high", "least", "most"))) for s in "ab")
+    crossed = (one.join(two, "token").where(f"hub_a < hub_b AND NOT (low_a = high_b AND high_a = low_b) AND 100 * most_a >= {percent} * least_b "
+                                            f"AND 100 * most_b >= {percent} * least_a").select("token", "hub_a", "hub_b"))
     left, right = (rest.select("token", *(F.col(c).alias(f"{c}_{s}") for c in ("hub", "id", "n", "shared", "component"))) for s in "ab")
     across = (crossed.join(left, ["token", "hub_a"]).join(right, ["token", "hub_b"])
               .where(f"component_a <> component_b AND 100 * least(n_a, n_b) >= {percent} * greatest(n_a, n_b)")
