@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from surveyloom.session import run_folder
 
 BROADCAST_KEYS = 2_000_000
+RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def new_folder(df: DataFrame, job: str) -> str:
@@ -16,8 +17,18 @@ def new_folder(df: DataFrame, job: str) -> str:
 
 
 def stored(df: DataFrame, path: str) -> DataFrame:
-    """``df`` written as Parquet and read back, so a lost executor never repeats what led to it."""
-    df.write.parquet(path)
+    """``df`` written as Parquet and read back, so a lost executor never repeats what led to it.
+
+    Spark deletes the shuffle files of the write when it ends, as nothing reads them again. Otherwise they would fill the
+    executors' disks until the end of a long job.
+    """
+    conf = df.sparkSession.conf
+    before = conf.get(RELEASE_SHUFFLES, None)
+    conf.set(RELEASE_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        conf.unset(RELEASE_SHUFFLES) if before is None else conf.set(RELEASE_SHUFFLES, before)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
