@@ -185,13 +185,15 @@ def similar_texts(docs: DataFrame, width: int = 5, percent: int = 80, normalise:
     filled = entries.where("n_shingles > 0")
     first = stored(filled.groupBy("digest").agg(F.min("doc_id").alias("first_id")), f"{folder}/first")
     members = stored(filled.select("doc_id", "n_shingles", "digest").join(first, "digest").drop("digest"), f"{folder}/members")
-    tokens = (filled.join(first.select(F.col("first_id").alias("doc_id"), "digest"), ["doc_id", "digest"], "left_semi")
-              .select(F.col("doc_id").alias("id"), F.col("n_shingles").alias("n"), "shared",
-                      (F.col("common") + F.xxhash64("doc_id") / F.lit(2.0**83)).alias("common"), F.explode("prefix").alias("token")))
+    prefixes = (filled.join(first.select(F.col("first_id").alias("doc_id"), "digest"), ["doc_id", "digest"], "left_semi")
+                .select(F.col("doc_id").alias("id"), F.col("n_shingles").alias("n"), "shared",
+                        (F.col("common") + F.xxhash64("doc_id") / F.lit(2.0**83)).alias("common"), "prefix"))
+    tokens = prefixes.withColumn("token", F.explode("prefix")).drop("prefix")
 
     # Each text beside the most typical text of each of its prefix shingles, its hubs.
-    hubs = (tokens.groupBy("token").agg(F.count("*").alias("rows"), F.max_by("id", "common").alias("hub"), F.max_by("n", "common").alias("hub_n"))
-            .where("rows > 1").drop("rows"))
+    # They are written first, so that the disk holds one shuffle of the tokens at a time.
+    hubs = stored(tokens.groupBy("token").agg(F.count("*").alias("rows"), F.max_by("id", "common").alias("hub"), F.max_by("n", "common").alias("hub_n"))
+                  .where("rows > 1").drop("rows"), f"{folder}/shared_tokens")
     # Sharing half as much as a link needs is enough here; what this leaves out is found below.
     pairs = (tokens.join(hubs, "token").where(f"id <> hub AND 100 * least(n, hub_n) >= {percent - NEAR} * greatest(n, hub_n)")
              .groupBy("hub", "id").agg(F.count("*").alias("hits"), F.first("shared").alias("shared")).where("2 * hits >= shared").select("hub", "id"))
@@ -212,10 +214,12 @@ def similar_texts(docs: DataFrame, width: int = 5, percent: int = 80, normalise:
     within = (apart.join(either, ["hub", "token"]).where("a <> b AND (b_linked OR early AND a < b)").select("a", "b").distinct())
 
     # All other texts that share enough of their prefixes and are still in different groups.
-    grouped = (tokens.drop("common").join(groups, "id", "left").join(near.select("id", "hub"), "id", "left")
-               .withColumn("component", F.coalesce("component", "id")).withColumn("hub", F.coalesce("hub", "id")))
+    grouped = (prefixes.drop("common").join(groups, "id", "left").join(near.select("id", "hub"), "id", "left")
+               .withColumn("component", F.coalesce("component", "id")).withColumn("hub", F.coalesce("hub", "id"))
+               .withColumn("token", F.explode("prefix")).drop("prefix"))
     mixed = grouped.groupBy("token").agg(F.min("component").alias("c1"), F.max("component").alias("c2"), F.min("hub").alias("h1"), F.max("hub").alias("h2"))
-    rest = stored(grouped.join(mixed.where("c1 < c2 AND h1 < h2").select("token"), "token", "left_semi"), f"{folder}/rest")
+    mixed = stored(mixed.where("c1 < c2 AND h1 < h2").select("token"), f"{folder}/mixed")
+    rest = stored(grouped.join(mixed, "token", "left_semi"), f"{folder}/rest")
     sides = stored(rest.groupBy("token", "hub").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.min("n").alias("least"), F.max("n").alias("most")), f"{folder}/sides")
     one, two = (sides.select("token", *(F.col(c).alias(f"{c}_{s}") for c in ("hub", "low", "high", "least", "most"))) for s in "ab")
     crossed = (one.join(two, "token").where(f"hub_a < hub_b AND NOT (low_a = high_b AND high_a = low_b) AND 100 * most_a >= {percent} * least_b "
