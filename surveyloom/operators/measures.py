@@ -86,11 +86,20 @@ def _blank_as_zero_diff(cur: Column, prev: Column) -> Column:
         F.coalesce(cur, F.lit(0.0)) - F.coalesce(prev, F.lit(0.0)))
 
 
+def _value_in(prev_week: Column, value: str, by: Sequence[str], week_col: str) -> Column:
+    """The group's ``value`` in ``prev_week``, if that is its last week before the row's own."""
+    order = Window.partitionBy(*by).orderBy(week_col)
+    same = F.lag(week_col).over(order) == prev_week
+    for c in by:
+        same = same & _c(c).isNotNull()
+    return F.when(same, F.lag(value).over(order))
+
+
 def week_over_week(values: DataFrame, by: Sequence[str], min_n: int = config.GATE_MEASURE,
                    blank_as_zero: bool = True, week_col: str = "yearweek") -> DataFrame:
     """Change from the previous week present anywhere in the view, gated on the current base.
 
-    ``values`` has ``by``, the week, ``value`` and ``base``. The previous
+    ``values`` has ``by``, the week, ``value`` and ``base``, one row per group and week. The previous
     week of a week is the one before it in the sorted list of the view's
     distinct weeks — not the group's own previous week — so a group absent
     from that week has no previous value. Only the current week is gated.
@@ -98,9 +107,8 @@ def week_over_week(values: DataFrame, by: Sequence[str], min_n: int = config.GAT
     weeks = values.where(_c(week_col).isNotNull()).select(week_col).distinct()
     order = Window.orderBy(week_col)
     prev_of = weeks.select(_c(week_col), F.lag(week_col).over(order).alias("_prev_week"))
-    cur = values.join(F.broadcast(prev_of), week_col, "left")
-    prev = values.select(*by, _c(week_col).alias("_prev_week"), _c("value").alias("prev"))
-    joined = cur.join(prev, [*by, "_prev_week"], "left")
+    joined = (values.join(F.broadcast(prev_of), week_col, "left")
+              .withColumn("prev", _value_in(_c("_prev_week"), "value", by, week_col)))
     cur_v = F.when(_c("base") >= min_n, _c("value"))
     delta = _blank_as_zero_diff(_c("cur"), _c("prev")) if blank_as_zero else _c("cur") - _c("prev")
     return joined.select(*by, week_col, cur_v.alias("cur"), "prev").withColumn("delta", delta)
@@ -114,9 +122,7 @@ def week_over_week_strict(values: DataFrame, by: Sequence[str], min_n: int = con
     from ``weeknumber − 1``.
     """
     gated = values.select(*by, week_col, F.when(_c("base") >= min_n, _c("value")).alias("_v"))
-    cur = gated.withColumn("_prev_week", previous_iso_week(week_col))
-    prev = gated.select(*by, _c(week_col).alias("_prev_week"), _c("_v").alias("prev"))
-    joined = cur.join(prev, [*by, "_prev_week"], "left")
+    joined = gated.withColumn("prev", _value_in(previous_iso_week(week_col), "_v", by, week_col))
     return joined.select(*by, week_col, _c("_v").alias("cur"), "prev",
                          (_c("_v") - _c("prev")).alias("delta"))
 
