@@ -2,8 +2,8 @@
 
 A page is cut into blocks at its block elements. The first pass decides clear cases: blocks inside page furniture (menus, adverts, forms,
 reader comments ...) or made of links are out, blocks of running text with enough stop words are in. In the second pass short or odd
-blocks take the label of the nearest decided blocks. If a page marks its article, only blocks in it count, and an undecided
-one without decided neighbours stays.
+blocks take the label of the nearest decided blocks. If a page marks its article, only blocks in it count, and undecided
+ones stay: what is neither furniture nor made of links belongs to the article, in any language.
 """
 
 from __future__ import annotations
@@ -132,7 +132,7 @@ def main_text(html: str | None) -> str:
     blocks = blocks_of(html or "")
     marked = next((kind for kind in ("article", "main") if any(main == kind and not furniture for _, _, furniture, main in blocks)), "")
     if marked:
-        blocks = [b for b in blocks if b[3] == marked or b[3] == "article"]
+        return "\n\n".join(text for text, linked, furniture, main in blocks if main in (marked, "article") and not furniture and linked <= LINK_DENSITY)
     labels: list[bool | None] = []
     for text, linked, furniture, _ in blocks:
         words = _WORD.findall(text.lower()) if len(text) >= RUNNING_TEXT else []
@@ -142,15 +142,14 @@ def main_text(html: str | None) -> str:
             labels.append(True)
         else:
             labels.append(None)
-    # Furniture says nothing about what stands beside it.
-    decided = [k for k, label in enumerate(labels) if label is not None and not (marked and blocks[k][2])]
+    decided = [k for k, label in enumerate(labels) if label is not None]
     kept, next_ = [], 0
     for k, (text, *_) in enumerate(blocks):
         while next_ < len(decided) and decided[next_] <= k:
             next_ += 1
         if labels[k] is None:
             near = [labels[j] for j in decided[max(0, next_ - 1):next_ + 1]]
-            if any(near) or not near and marked:
+            if any(near):
                 kept.append(text)
         elif labels[k]:
             kept.append(text)

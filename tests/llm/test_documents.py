@@ -49,6 +49,13 @@ def test_main_text():
     assert [main_text(x) for x in (None, "", "<p>", "<!-- open", "<script>x")] == [""] * 5
 
 
+def test_marked_article_without_stop_words_keeps_its_text():
+    finnish = "Kissat nukkuvat mielellään aurinkoisella ikkunalaudalla, koska lämpö rentouttaa niiden lihaksia."
+    for tag in ("article", "main"):
+        page = f"<{tag}><h1>Kissat</h1><p>{finnish}</p><p><a href=x>Lue lisää kissoista</a></p><p>Lyhyt.</p><nav>Valikko</nav><table><tr><td>1<td>2</table></{tag}>"
+        assert main_text(page) == f"Kissat\n\n{finnish}\n\nLyhyt.\n\n1\n\n2"
+
+
 def test_archives_round_trip_and_salvage(spark):
     pages = spark.createDataFrame([(1, "http://a/\nb", "same"), (2, None, "same"), (3, "http://c", None), (4, "u", ""), (5, "u", "WARC/1.1\r\n\r\n\r\n\u00e9"), (None, "u", "x")],
                                   "page_id long, url string, html string")
