@@ -24,6 +24,7 @@ GRAM = 4
 BUCKETS = 1 << 16
 SEGMENT = 48       # grams, about eight words
 ROUNDS = 15        # of expectation-maximisation
+UNSEEN = 0.05      # share of a language's grams that its examples are taken to lack, however many they are
 PENALTY = 6.0      # log-likelihood that each further language must add, besides its share of log(segments)
 UNKNOWN = "und"
 _LETTER = re.compile(r"[^\W\d_]")
@@ -57,9 +58,9 @@ def learn_languages(examples: DataFrame) -> tuple[list[str], np.ndarray]:
     rows = sorted(examples.select("lang", "text").mapInArrow(count, schema).groupBy("lang").applyInArrow(add, schema).collect())
     if not rows:
         return [], np.zeros((0, BUCKETS), np.float32)
-    counts = np.array([np.frombuffer(r["counts"], np.int64) for r in rows], float) + 0.5
+    counts = np.array([np.frombuffer(r["counts"], np.int64) for r in rows], float) + 1e-9
     counts[:, 0] = 0
-    logs = np.log(np.maximum(counts, 1e-9) / counts.sum(axis=1, keepdims=True))
+    logs = np.log((1 - UNSEEN) * counts / counts.sum(axis=1, keepdims=True) + UNSEEN / (BUCKETS - 1))
     logs[:, 0] = 0
     return [r["lang"] for r in rows], logs.astype(np.float32)
 
@@ -151,7 +152,7 @@ def document_languages(docs: DataFrame, held_out: int | None = 0, folds: int = 5
     Languages are learnt from all texts with a ``lang``, leaving out ids whose
     CRC-32 modulo ``folds`` is ``held_out``; a prediction uses the text alone. ``languages`` lists the languages with 1 % of the text or more,
     ``lang_pred`` has the largest share. ``score`` is that share, or the probability of the only language. ``fit`` is about 0 for ordinary text and far
-    below for text in none of the languages. A null text, or one
+    below for text in none of the languages, and hardly depends on the number of documents. A null text, or one
     without a letter, is ``und`` with score 0 and no languages, as is every text if no language is known.
     """
     found = docs.select("doc_id", in_fold(held_out, folds).alias("held_out"), language_of(docs, held_out, folds).alias("found"))

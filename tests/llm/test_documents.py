@@ -6,6 +6,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import LEAST_FIT
 from surveyloom.llm.chat import conversation_digests, format_conversations, read_turns
 from surveyloom.llm.html_text import main_text
 from surveyloom.llm.language_id import document_languages
@@ -116,6 +117,19 @@ def test_languages_of_held_out_documents(spark, odd, sf001):
     assert {r["lang_pred"] for r in document_languages(both.withColumn("lang", F.lit(None).cast("string"))).collect()} == {"und"}
 
 
+def test_fit_of_a_text_does_not_depend_on_the_corpus_size(spark, sf001):
+    docs = read(spark, sf001, "documents").select("doc_id", "lang", "text")
+    texts = {-1: "Il gatto dorme volentieri sul davanzale della finestra, perché il calore del sole rilassa i suoi muscoli.",
+             -2: "The cat likes to sleep on the sunny window sill, because the warmth relaxes its muscles."}
+    asked = spark.createDataFrame([(k, None, t) for k, t in texts.items()], "doc_id long, lang string, text string")
+    fits = []
+    for times in (1, 100):
+        found = document_languages(docs.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(times)))).drop("copy").unionByName(asked))
+        fits.append({r["doc_id"]: r["fit"] for r in found.where("doc_id < 0").collect()})
+    assert fits[0] == pytest.approx(fits[1], abs=0.01)
+    assert fits[0][-1] < LEAST_FIT < fits[0][-2]
+
+
 def test_toxicity_of_held_out_documents(spark, odd):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     labels = read(spark, folder, "labels").where("toxic IS NOT NULL")
