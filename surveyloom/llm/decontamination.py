@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from surveyloom.llm.ngram_join import FREQUENCY_BITS, shingle_frequencies
-from surveyloom.llm.shingles import shingle_sets
+from surveyloom.llm.shingles import shingle_sets, slices, word_hashes
 from surveyloom.llm.storage import new_folder, stored
 
 WIDTH = 5            # words
@@ -28,7 +28,7 @@ NEEDED = 4           # one in so many sketch hashes makes a candidate: a true on
 def find_benchmark_items(docs: DataFrame, items: DataFrame) -> DataFrame:
     """(doc_id, item_id, containment, n_item_shingles): documents that hold at least 80 % of an item's five-word shingles.
 
-    Words are compared without case (A-Z) and punctuation. An item with fewer than five words only matches a document of just these words;
+    Words are compared without case (A-Z) and punctuation. An item with fewer than five words is found where a document has all of them in a row;
     items and documents without words, and rows with a null id, match nothing. Repeated rows count once; for an
     id with several texts, their shingles count together. Documents without a match have no row.
     """
@@ -36,10 +36,15 @@ def find_benchmark_items(docs: DataFrame, items: DataFrame) -> DataFrame:
     items = items.select(F.col("item_id").cast("long"), F.col("text").cast("string")).where("item_id IS NOT NULL")
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).where("doc_id IS NOT NULL")
 
-    def shingles(batches: Iterator[pa.RecordBatch], known: np.ndarray | None) -> Iterator[pa.RecordBatch]:
+    def short_lengths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [np.diff(word_hashes(part, True)[1]) for _, part in slices(batch.column(0).to_pylist())]
+            yield pa.RecordBatch.from_pydict({"words": pa.array({int(n) for own in found for n in own if 0 < n < WIDTH}, pa.int32())})
+
+    def shingles(batches: Iterator[pa.RecordBatch], known: np.ndarray | None, also: list[int]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, found = [], []
-            for i, own in zip(batch.column(0).to_pylist(), shingle_sets(batch.column(1).to_pylist(), WIDTH, True, True)):
+            for i, own in zip(batch.column(0).to_pylist(), shingle_sets(batch.column(1).to_pylist(), WIDTH, True, True, also)):
                 if known is not None:
                     own = own[known[(own >> np.uint64(64 - FREQUENCY_BITS)).astype(np.int64)]]
                 if len(own):
@@ -49,7 +54,7 @@ def find_benchmark_items(docs: DataFrame, items: DataFrame) -> DataFrame:
                                               "shingle": pa.array(np.concatenate(found) if found else [], pa.int64())})
 
     schema = "id long, shingle long"
-    parts = stored(items.mapInArrow(lambda b: shingles(b, None), schema).distinct().withColumnRenamed("id", "item_id"), f"{folder}/items")
+    parts = stored(items.mapInArrow(lambda b: shingles(b, None, []), schema).distinct().withColumnRenamed("id", "item_id"), f"{folder}/items")
     sizes = parts.groupBy("item_id").agg(F.count("*").alias("n_item_shingles"), F.slice(F.sort_array(F.collect_list("shingle")), 1, SKETCH).alias("sketch"))
     sizes = stored(sizes.withColumn("part", F.floor(F.log2("n_item_shingles")).cast("int")), f"{folder}/sizes")
     sketches = stored(sizes.select("item_id", "part", F.size("sketch").alias("kept"), F.explode("sketch").alias("shingle")), f"{folder}/sketches")
@@ -57,7 +62,8 @@ def find_benchmark_items(docs: DataFrame, items: DataFrame) -> DataFrame:
 
     # Only shingles whose hash bucket occurs in some item leave the documents.
     known = docs.sparkSession.sparkContext.broadcast(shingle_frequencies(items.select("text"), WIDTH, True) > 0)
-    held = stored(docs.mapInArrow(lambda b: shingles(b, known.value), schema).withColumnRenamed("id", "doc_id"), f"{folder}/held")
+    short = sorted(r["words"] for r in items.select("text").mapInArrow(short_lengths, "words int").distinct().collect())
+    held = stored(docs.mapInArrow(lambda b: shingles(b, known.value, short), schema).withColumnRenamed("id", "doc_id"), f"{folder}/held")
     searched = F.array_compact(F.array(*(F.when(F.col("shingle") <= bound, F.lit(part)) for part, bound in sorted(bounds.items())))) if bounds else F.array().cast("array<int>")
     candidates = (held.distinct().withColumn("part", F.explode(searched)).join(sketches, ["part", "shingle"])
                   .groupBy("doc_id", "item_id").agg(F.count("*").alias("hits"), F.first("kept").alias("kept"))

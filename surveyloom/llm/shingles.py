@@ -86,11 +86,12 @@ def word_hashes(texts: list[bytes], normalise: bool) -> tuple[np.ndarray, np.nda
 
 
 def shingle_sets(texts: Iterable[str | None], width: int, normalise: bool = False,
-                 short_as_one: bool = False) -> Iterator[np.ndarray]:
+                 short_as_one: bool = False, also: Iterable[int] = ()) -> Iterator[np.ndarray]:
     """The sorted distinct shingles of ``width`` words of each text, in the order of the texts.
 
     A text with fewer words has none, or with ``short_as_one`` its whole word
-    sequence as one shingle. A text without words has none either way.
+    sequence as one shingle. A text without words has none either way. ``also`` lists smaller
+    widths whose shingles are added, each hashed like a text of just these words.
     """
     keys = mix(np.arange(1, width + 1, dtype=np.uint64)) | _U(1)
     for _, part in slices(texts):
@@ -100,11 +101,13 @@ def shingle_sets(texts: Iterable[str | None], width: int, normalise: bool = Fals
         for k in range(width):
             joined += words[k:k + n] * keys[k]
         joined = mix(joined)
+        shorter = [(k, mix(sum(words[j:len(words) - k + 1 + j] * keys[j] for j in range(k)) + _U(k))) for k in also if k <= len(words)]
         for a, b in zip(at[:-1].tolist(), at[1:].tolist()):
             if b - a >= width:
                 own = np.sort(joined[a:b - width + 1])
-                yield own[np.concatenate(([True], own[1:] != own[:-1]))]
+                own = own[np.concatenate(([True], own[1:] != own[:-1]))]
             elif short_as_one and b > a:
-                yield mix((words[a:b] * keys[:b - a]).sum(keepdims=True) + _U(b - a))
+                own = mix((words[a:b] * keys[:b - a]).sum(keepdims=True) + _U(b - a))
             else:
-                yield np.zeros(0, np.uint64)
+                own = np.zeros(0, np.uint64)
+            yield np.unique(np.concatenate((own, *(found[a:max(a, b - k + 1)] for k, found in shorter)))) if shorter else own

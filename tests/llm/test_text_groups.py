@@ -85,6 +85,15 @@ def test_benchmark_items_are_found_inside_long_texts(spark):
     assert find_benchmark_items(spark.createDataFrame(docs, "doc_id long, text string"), items.limit(0)).count() == 0
 
 
+def test_short_benchmark_items_are_found_inside_texts(spark):
+    texts = ["So the answer is: forty-two!", "The answer, is", "answer the is forty", "Paris", "In paris it rains and rains again today", "is the", None,
+             "a b c d and then a b c", "a b c, d"]
+    items = ["The answer is", "paris", "Forty two", "a b c d", "rains and rains again today", ""]
+    docs, wanted = (spark.createDataFrame(list(enumerate(t)), f"{name} long, text string") for t, name in ((texts, "doc_id"), (items, "item_id")))
+    got = {tuple(r) for r in find_benchmark_items(docs, wanted).collect()}
+    assert got == {(*pair, 1.0, 1) for pair in ((0, 0), (1, 0), (3, 1), (4, 1), (0, 2), (7, 3), (8, 3), (4, 4))}
+
+
 def test_graph_search_finds_the_links_of_all_vectors():
     rng = np.random.default_rng(1)
     centres = rng.normal(size=(120, 32))
