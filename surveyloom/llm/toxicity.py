@@ -107,12 +107,12 @@ def fit(texts: list[str | None], toxic: np.ndarray, prior: float) -> tuple[np.nd
 
 
 def train(docs: DataFrame, confirmed: DataFrame, prior: float) -> list[tuple[np.ndarray, np.ndarray, float]]:
-    """Classifiers from ``docs`` (doc_id, text) and the ids of confirmed toxic texts.
+    """Classifiers from ``docs`` (doc_id, text) and the ids of confirmed toxic texts, which may include ids that ``docs`` lacks.
 
     At most ``TOXIC_SAMPLE`` and ``UNLABELLED_SAMPLE`` texts are used, those whose ids come first in a shuffled order.
     """
     order = F.xxhash64("doc_id")
-    toxic = confirmed.select("doc_id").distinct().orderBy(order, "doc_id").limit(TOXIC_SAMPLE)
+    toxic = docs.select("doc_id").join(confirmed.select("doc_id"), "doc_id", "left_semi").distinct().orderBy(order, "doc_id").limit(TOXIC_SAMPLE)
     other = docs.select("doc_id").where("doc_id IS NOT NULL").orderBy(order, "doc_id").limit(UNLABELLED_SAMPLE)
     chosen = (other.select("doc_id", F.lit(False).alias("toxic"), F.array(F.pmod(order, F.lit(CLASSIFIERS))).alias("part"))
               .unionByName(toxic.select("doc_id", F.lit(True).alias("toxic"), F.sequence(F.lit(0).cast("long"), F.lit(CLASSIFIERS - 1).cast("long")).alias("part"))))

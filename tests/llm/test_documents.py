@@ -2,6 +2,7 @@
 
 import gzip
 import os
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -140,3 +141,12 @@ def test_toxicity_of_held_out_documents(spark, odd):
     docs = read(spark, odd, "documents")
     scores = toxicity_scores(docs, read(spark, odd, "labels").limit(0))
     assert scores.where("score BETWEEN 0 AND 1").count() == docs.count()
+
+
+def test_toxicity_of_a_small_part_with_the_labels_of_all(spark):
+    rng = random.Random(7)
+    words = ["".join(rng.choices("abcdefghij", k=6)) for _ in range(300)]
+    rows = [(k, " ".join(rng.choices(words, k=30) + ["zorgle", "blartish"] * (k % 5 == 0))) for k in range(1000)]
+    labels = spark.range(1_000_000).selectExpr("id AS doc_id", "int(id % 5 = 0) AS toxic")
+    scored = toxicity_scores(spark.createDataFrame(rows, "doc_id long, text string"), labels, held_out=None)
+    assert {r["doc_id"] for r in scored.where("predicted = 1").collect()} == set(range(0, 1000, 5))
