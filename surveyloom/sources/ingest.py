@@ -298,7 +298,8 @@ def append_new_records(spark: SparkSession, batch: DataFrame, target: str, store
     * New rows are staged first at ``<target>/_staging/<batch_id>``, which
       fixes them before anything is appended. A rerun after a stop appends those
       staged rows that are still missing, repeats included.
-    * Each run adds an audit row to ``<target>/_audit/<batch_id>``.
+    * Each run adds an audit row to ``<target>/_audit/<batch_id>``: :func:`load_audit` and
+      ``left_out_columns``, the upload's columns that an existing table lacks.
 
     ``batch_id`` names the upload, by default after its rows (:func:`batch_key`), so
     one batch's quarantine and audit stay when the next is loaded.
@@ -317,7 +318,10 @@ def append_new_records(spark: SparkSession, batch: DataFrame, target: str, store
     if stored is not None:
         stored_ids = stored.select("recordID")
     existing = _has_rows_folder(spark, target)
+    left_out: list[str] = []
     if existing:
+        table_columns = spark.read.parquet(target).columns
+        left_out = [c for c in prepared.columns if c not in table_columns and c not in drop_columns]
         own = spark.read.parquet(target).select("recordID")
         stored_ids = own if stored_ids is None else stored_ids.unionByName(own)
     if stored_ids is None:
@@ -326,7 +330,8 @@ def append_new_records(spark: SparkSession, batch: DataFrame, target: str, store
     staging = os.path.join(target, "_staging", batch_id)
     audit = os.path.join(target, "_audit", batch_id)
     prepared.where(_c("recordID").isNull()).write.mode("overwrite").parquet(quarantine)
-    load_audit(prepared, stored_ids).write.mode("append").parquet(audit)
+    counts = load_audit(prepared, stored_ids)
+    counts.withColumn("left_out_columns", F.lit(left_out).cast("array<string>")).write.mode("append").parquet(audit)
     fresh = new_records(prepared, stored_ids).drop(*[c for c in drop_columns if c in prepared.columns])
     if not _exists(spark, f"{staging}/_SUCCESS"):
         fresh.write.mode("overwrite").parquet(staging)

@@ -113,6 +113,17 @@ def test_stopped_load_is_completed_and_audits_stay(spark):
     assert spark.read.parquet(f"{target}/_audit/one").count() == 2
 
 
+def test_audit_names_upload_columns_that_the_table_lacks(spark):
+    from surveyloom.sources.ingest import append_new_records
+
+    batch = SurveyTables(spark, _folder("sf0.001")).incoming_main
+    target = tempfile.mkdtemp(prefix="load-") + "/table"
+    append_new_records(spark, batch.limit(20), target, batch_id="one")
+    append_new_records(spark, batch.withColumn("new_question", F.lit("5")), target, batch_id="two")
+    left_out = [spark.read.parquet(f"{target}/_audit/{k}").first().left_out_columns for k in ("one", "two")]
+    assert left_out == [[], ["new_question"]]
+
+
 @pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
 def test_recode_ordinal_counts_and_ranks(spark, folder_name):
     from surveyloom import config
