@@ -169,7 +169,8 @@ def similar_texts(docs: DataFrame, width: int = 5, percent: int = 80, normalise:
 
     Two texts link when their distinct shingles of ``width`` words have a Jaccard similarity of
     ``percent`` % or more; ``component_id`` is the smallest id reachable by
-    links, the text's own included. A text with fewer words is one shingle; a null text or one without words
+    links, the text's own included. The result has groups only, neither the linked pairs nor the number of links of a text: texts
+    already known to be in one group are not compared. A text with fewer words is one shingle; a null text or one without words
     has none and links with nothing. Words are lower-cased (A-Z) runs between ASCII white
     space; ``normalise`` also splits them at punctuation. Rows without an id are left out. Repeated rows
     stay, in one component; an id with several texts joins their components. Other columns are ignored.
