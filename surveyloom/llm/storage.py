@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from surveyloom.session import run_folder
@@ -43,6 +43,17 @@ def with_keys(df: DataFrame, keys: DataFrame, column: str, how: str = "left_semi
     return df.join(keys, column, how)
 
 
+def numbered(rows: DataFrame, order: list[Column | str], folder: str) -> DataFrame:
+    """``rows`` with ``place``, their number in the given order, counted from 0. They are sorted in parts that no task holds together."""
+    # The id holds the number of the sorted partition and, in its lower 33 bits, that of the row in it.
+    rows = stored(rows.orderBy(*order).withColumn("place", F.monotonically_increasing_id()), f"{folder}/sorted")
+    ends = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    before = rows.groupBy(F.shiftright("place", 33).alias("part")).count().select("part", F.coalesce(F.sum("count").over(ends), F.lit(0)).alias("before"))
+    # Broadcast: one row per partition.
+    return (rows.withColumn("part", F.shiftright("place", 33)).join(F.broadcast(before), "part")
+            .withColumn("place", F.col("before") + F.col("place").bitwiseAND(F.lit((1 << 33) - 1))).drop("part", "before"))
+
+
 def in_fold(fold: int | None, folds: int) -> Column:
     """Whether the CRC-32 of a row's ``doc_id`` as text, modulo ``folds``, is ``fold``. False for a null id, or without a fold."""
     if fold is None:
