@@ -7,6 +7,8 @@ stored tables into the views, measures and shaping operators of the package.
 
 from __future__ import annotations
 
+from zlib import crc32
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +23,7 @@ from surveyloom.plans import base as _base
 from surveyloom.plans import dashboard as _dash
 from surveyloom.plans import report as _report
 from surveyloom.plans import routine as _routine
+from surveyloom.sources import catalog as _catalog
 from surveyloom.sources import ingest as _ingest
 from surveyloom.sources import tables as _tables
 from surveyloom.sources.tables import SurveyTables
@@ -290,8 +293,14 @@ def latest_non_null(spark: SparkSession, folder: str) -> DataFrame:
     return _m.latest_non_null(weekly, ["snapp_recommend", "tapsi_recommend"])
 
 
+def _latest_sheet_week(t: SurveyTables) -> int:
+    """The latest week of the per-city sheets, from the week keys alone; 0 without any."""
+    return t.short_main.where(F.col("city").isNotNull()).agg(F.max("yearweek")).first()[0] or 0
+
+
 def _cost_inputs(spark: SparkSession, folder: str, week: int | None) -> DataFrame:
     t = _t(spark, folder)
+    week = _latest_sheet_week(t) if week is None else week
     keys = ("yearweek", "city")
     funnel = _m.select_week(_routine.commission_free_funnel(t.short_main, t.wide_main, keys), week)
     rides = _m.select_week(_routine.commission_free_rides(t.short_main, keys), week)
@@ -312,11 +321,8 @@ def ride_based_cost(spark: SparkSession, folder: str, week: int | None = None) -
 
 def calibrate_to_total(spark: SparkSession, folder: str, week: int | None = None) -> DataFrame:
     t = _t(spark, folder)
-    if week is None:
-        week_df = _m.latest_week(_routine.commission_free_funnel(t.short_main, t.wide_main, ("yearweek", "city")))
-        actuals = t.cost_actuals.join(F.broadcast(week_df), F.col("yearweek") == F.col("_week"), "left_semi")
-    else:
-        actuals = t.cost_actuals.where(F.col("yearweek") == F.lit(week))
+    week = _latest_sheet_week(t) if week is None else week
+    actuals = t.cost_actuals.where(F.col("yearweek") == F.lit(week))
     return _m.calibrate_to_total(funnel_cost(spark, folder, week), actuals)
 
 
@@ -494,7 +500,10 @@ def weekly_dashboard_refresh(spark: SparkSession, folder: str, out_dir: str | No
     return _report.weekly_dashboard_refresh(spark, _t(spark, folder), out_dir)
 
 
-def register_views(spark: SparkSession, folder: str) -> DataFrame:
-    """Publish every view for SQL users and return each view's name and columns. No view is computed."""
-    names = _report.register_views(spark, _t(spark, folder))
-    return spark.createDataFrame([(name, spark.table(name).columns) for name in names], "view_name string, columns array<string>")
+def register_views(spark: SparkSession, folder: str, schema: str | None = None) -> DataFrame:
+    """Publish the folder's tables and every view in the catalog's ``schema``, by default one named after the folder's path.
+
+    Returns each view's name, with its schema, and columns. No view is computed.
+    """
+    views = _catalog.publish_views(spark, folder, schema or f"survey_{crc32(folder.encode()):08x}")
+    return spark.createDataFrame(sorted(views.items()), "view_name string, columns array<string>")

@@ -54,14 +54,3 @@ def with_share(df: DataFrame, n: str, partition: Sequence[str], out: str = "shar
 
     w = Window.partitionBy(*partition)
     return df.withColumn(out, pct(F.col(n), F.sum(n).over(w)))
-
-
-def count_categories(df: DataFrame, keys: Sequence[str], category: Column,
-                     category_name: str = "category") -> DataFrame:
-    """Rows per (keys, present category)."""
-    return (
-        df.select(*keys, category.alias(category_name))
-        .where(F.col(category_name).isNotNull())
-        .groupBy(*keys, category_name)
-        .agg(F.count(F.lit(1)).alias("n"))
-    )

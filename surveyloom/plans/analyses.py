@@ -16,12 +16,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from surveyloom.functions import paired
 from surveyloom.functions.metrics import count_where, pct
-from surveyloom.functions.text import label, present_label
+from surveyloom.functions.text import label, present, present_label
 from surveyloom.operators.tabulate import stack, with_share
 
 RATING_QUESTIONS = (
@@ -121,30 +121,16 @@ def multiselect_incidence_long(city_pairs: DataFrame, long_table: DataFrame) ->
 
     Repeated rows count once: respondents and pickers are distinct ids.
     """
-    rows = long_table.where(label("question_type") == "multi").select(
+    # Every answer also counts as an answer without text, whose rows are the question's respondents.
+    rows = long_table.where((label("question_type") == "multi") & present("answer")).select(
         "recordID", _c("yearweek").cast("int").alias("yearweek"), label("question").alias("question"),
-        present_label("answer").alias("answer"),
-    ).where(_c("answer").isNotNull()).distinct()
-    joined = rows.join(city_pairs, "recordID", "inner")
+        F.explode(F.array(label("answer"), F.lit(None).cast("string"))).alias("answer"),
+    ).distinct()
     cell = ["yearweek", "city", "question"]
-    picked = joined.select("recordID", *cell, "answer").distinct().groupBy(*cell, "answer").agg(
-        F.count(F.lit(1)).alias("picked"))
-    respondents = joined.select("recordID", *cell).distinct().groupBy(*cell).agg(
-        F.count(F.lit(1)).alias("respondents"))
-    out = _join_null_safe(picked, respondents, cell)
-    return out.select(*cell, "answer", "respondents", "picked",
-                      pct(_c("picked"), _c("respondents")).alias("pct"))
-
-
-def _join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Inner join on ``keys`` treating NULL keys as equal."""
-    r = right.select(*[_c(k).alias(f"_r_{k}") for k in keys],
-                     *[c for c in right.columns if c not in keys])
-    cond = None
-    for k in keys:
-        e = _c(k).eqNullSafe(_c(f"_r_{k}"))
-        cond = e if cond is None else cond & e
-    return left.join(r, cond, "inner").drop(*[f"_r_{k}" for k in keys])
+    counts = rows.join(city_pairs, "recordID", "inner").groupBy(*cell, "answer").agg(F.count(F.lit(1)).alias("picked"))
+    respondents = F.max(F.when(_c("answer").isNull(), _c("picked"))).over(Window.partitionBy(*cell))
+    return counts.withColumn("respondents", respondents).where(_c("answer").isNotNull()).select(
+        *cell, "answer", "respondents", "picked", pct(_c("picked"), _c("respondents")).alias("pct"))
 
 
 def approx_respondents_by_city_week(short_main: DataFrame, rsd: float = 0.01) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Whole-report jobs: the weekly routine pack, the dashboard refresh and SQL view registration.
+"""Whole-report jobs: the weekly routine pack and the dashboard refresh.
 
 Both writers first materialise the shared input once as a table in the
 output folder (which lives on storage every executor reaches), then compute
@@ -251,19 +251,3 @@ def weekly_dashboard_refresh(spark: SparkSession, t: SurveyTables, out_dir: str)
     rows.write.mode("overwrite").parquet(f"{out_dir}/_input/base_rows")
     shared = spark.read.parquet(f"{out_dir}/_input/base_rows")
     return _write_sheets(spark, dashboard_views(shared, t), out_dir, lambda _n, df: df, None)
-
-
-def register_views(spark: SparkSession, t: SurveyTables) -> list[str]:
-    """Publish every dashboard view and routine sheet as a temporary view named after it.
-
-    Views are lazy and no data is read here. The loading jobs refresh them, so they show newly
-    loaded rows; registering again replaces them.
-    """
-    rows = base.base_rows(t.short_main, t.short_rare)
-    views = {**dashboard_views(rows, t), **routine_sheets(t),
-             "response_base": lambda: base.response_base(t.short_main, t.short_rare),
-             "nps_by_city_week": lambda: dashboard.nps_by_city_week(rows),
-             "cities_overview_with_total": lambda: routine.cities_overview(base.with_total_city(t.short_main))}
-    for name, build in views.items():
-        build().createOrReplaceTempView(name)
-    return sorted(views)

@@ -1,5 +1,6 @@
 -- Count and share of each answer to eight single-choice questions per (yearweek, city).
-WITH j AS (SELECT m.yearweek, rtrim(m.city) AS city, r.* EXCLUDE (recordID, datetime, _source_file, weeknumber, yearweek)
+WITH j AS (SELECT m.yearweek, rtrim(m.city) AS city, r.snapp_register_type, r.tapsi_register_type,
+             r.snapp_better_income, r.tapsi_better_income, r.max_demand, r.demand_process, r.gps_problem, r.snapp_CS_satisfaction_important_reason
            FROM short_main m JOIN short_rare r ON m.recordID = r.recordID WHERE rtrim(m.city) <> ''),
 u AS (SELECT yearweek, city, 'snapp_register_type' AS question, rtrim(snapp_register_type) AS answer FROM j
       UNION ALL SELECT yearweek, city, 'tapsi_register_type', rtrim(tapsi_register_type) FROM j

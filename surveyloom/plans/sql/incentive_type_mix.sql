@@ -1,18 +1,22 @@
 -- Messaging reach and incentive-type mix for exclusive-home, joint-home and joint-competitor segments.
 WITH r AS (
   SELECT m.yearweek, m.weeknumber, rtrim(m.city) AS city, m.active_joint,
-    rtrim(m.snapp_gotmessage_text_incentive) = 'Yes' AS sm, rtrim(m.tapsi_gotmessage_text_incentive) = 'Yes' AS tm, w.*
+    rtrim(m.snapp_gotmessage_text_incentive) = 'Yes' AS sm, rtrim(m.tapsi_gotmessage_text_incentive) = 'Yes' AS tm,
+    w.snapp_incentive_type__pay_after_ride, w.snapp_incentive_type__pay_after_income, w.snapp_incentive_type__income_guarantee,
+    w.snapp_incentive_type__ride_based_commission_free, w.snapp_incentive_type__earning_based_commission_free, w.snapp_incentive_type__commission_free_on_some_trips,
+    w.tapsi_incentive_type__pay_after_ride, w.tapsi_incentive_type__pay_after_income, w.tapsi_incentive_type__income_guarantee,
+    w.tapsi_incentive_type__ride_based_commission_free, w.tapsi_incentive_type__earning_based_commission_free, w.tapsi_incentive_type__commission_free_on_some_trips
   FROM short_main m LEFT JOIN wide_main w ON m.recordID = w.recordID WHERE m.city IS NOT NULL
 ), u AS (
-  SELECT r.yearweek, r.weeknumber, city, 'excl_snapp' AS segment, coalesce(active_joint = 0, false) AS seg, coalesce(sm, false) AS msg,
+  SELECT yearweek, weeknumber, city, 'excl_snapp' AS segment, coalesce(active_joint = 0, false) AS seg, coalesce(sm, false) AS msg,
     snapp_incentive_type__pay_after_ride AS f1, snapp_incentive_type__pay_after_income AS f2, snapp_incentive_type__income_guarantee AS f3,
     snapp_incentive_type__ride_based_commission_free AS f4, snapp_incentive_type__earning_based_commission_free AS f5,
     snapp_incentive_type__commission_free_on_some_trips AS f6 FROM r
-  UNION ALL SELECT r.yearweek, r.weeknumber, city, 'joint_snapp', coalesce(active_joint = 1, false), coalesce(sm, false),
+  UNION ALL SELECT yearweek, weeknumber, city, 'joint_snapp', coalesce(active_joint = 1, false), coalesce(sm, false),
     snapp_incentive_type__pay_after_ride, snapp_incentive_type__pay_after_income, snapp_incentive_type__income_guarantee,
     snapp_incentive_type__ride_based_commission_free, snapp_incentive_type__earning_based_commission_free,
     snapp_incentive_type__commission_free_on_some_trips FROM r
-  UNION ALL SELECT r.yearweek, r.weeknumber, city, 'joint_tapsi', coalesce(active_joint = 1, false), coalesce(tm, false),
+  UNION ALL SELECT yearweek, weeknumber, city, 'joint_tapsi', coalesce(active_joint = 1, false), coalesce(tm, false),
     tapsi_incentive_type__pay_after_ride, tapsi_incentive_type__pay_after_income, tapsi_incentive_type__income_guarantee,
     tapsi_incentive_type__ride_based_commission_free, tapsi_incentive_type__earning_based_commission_free,
     tapsi_incentive_type__commission_free_on_some_trips FROM r

@@ -1,6 +1,6 @@
 -- Row-level base: each main row with every rare row of its id (or none), week label, driver type and renamed ratings.
 SELECT CAST(m.recordID AS BIGINT) AS recordID, CAST(m.yearweek AS INTEGER) AS yearweek,
-  CAST(m.yearweek // 100 AS VARCHAR) || '-' || lpad(CAST(m.yearweek % 100 AS VARCHAR), 2, '0') AS week_label,
+  CAST(CAST(floor(m.yearweek / 100) AS INTEGER) AS STRING) || '-' || lpad(CAST(m.yearweek % 100 AS STRING), 2, '0') AS week_label,
   CAST(m.weeknumber AS INTEGER) AS weeknumber, rtrim(m.city) AS city,
   CASE WHEN m.tapsi_ride IS NULL OR m.tapsi_ride = 0 THEN 'Snapp Exclusive' ELSE 'Joint' END AS driver_type,
   CAST(m.active_joint AS INTEGER) AS active_joint, m.cooperation_type,

@@ -28,9 +28,10 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StringType
+from pyspark.sql.types import StringType
 
 from surveyloom.functions.weeks import derived_yearweek
+from surveyloom.sources.catalog import refresh_tables
 
 # Text patterns a value must match to convert.
 INT_TEXT = r"^-?\d+$"
@@ -80,6 +81,12 @@ def read_survey_csv(spark: SparkSession, path: str | Sequence[str], multiline: b
     )
 
 
+def has_multiline_fields(spark: SparkSession, path: str | Sequence[str]) -> bool:
+    """Whether a quoted field of the CSV files goes on in the next line, which leaves an odd number of quotes in a line."""
+    lines = spark.read.text(path)
+    return not lines.where((F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))) % 2 == 1).isEmpty()
+
+
 def _considered(col: str) -> Column:
     """The trimmed text, or NULL when it is missing ('' or 'nan')."""
     t = F.trim(_c(col).cast("string"))
@@ -259,10 +266,11 @@ def _partitioned_by(spark: SparkSession, path: str, column: str) -> bool:
 
 
 def refresh_views(spark: SparkSession) -> None:
-    """Let the session's temporary views see files written since they were registered."""
+    """Let the session's temporary views and published tables see files written since they were registered."""
     for view in spark.catalog.listTables():
         if view.isTemporary:
             spark.catalog.refreshTable(f"`{view.name}`")
+    refresh_tables(spark)
 
 
 def batch_key(batch: DataFrame) -> str:
@@ -286,14 +294,44 @@ def align_to_table(rows: DataFrame, table: DataFrame) -> DataFrame:
     ])
 
 
+def _own_batch_id(spark: SparkSession, target: str, batch_id: str | None, key: str) -> str:
+    """``batch_id``, or with ``key`` added if it names an upload of other rows; remembers whose name it is."""
+    if batch_id is None:
+        return key
+    owner = os.path.join(target, "_names", batch_id)
+    if _exists(spark, f"{owner}/_SUCCESS"):
+        return batch_id if spark.read.text(owner).first().value == key else f"{batch_id}-{key}"
+    spark.createDataFrame([(key,)], "value string").coalesce(1).write.mode("overwrite").text(owner)
+    return batch_id
+
+
+def _delete(spark: SparkSession, made: str) -> None:
+    """Delete a folder that the calling function has written itself."""
+    p = spark._jvm.org.apache.hadoop.fs.Path(made)
+    p.getFileSystem(spark._jsc.hadoopConfiguration()).delete(p, True)
+
+
+def _not_appended_yet(spark: SparkSession, rows: DataFrame, table: DataFrame, path: str) -> DataFrame:
+    """The staged ``rows`` that a stopped run has not added to ``table``, repeats included, written to ``path`` before the table changes.
+
+    Only the weeks of the staged rows are read.
+    """
+    weeks = [r[0] for r in rows.select("yearweek").distinct().collect()] if "yearweek" in table.columns else []
+    if weeks:
+        of_weeks = _c("yearweek").isin([w for w in weeks if w is not None])
+        table = table.where(of_weeks | _c("yearweek").isNull() if None in weeks else of_weeks)
+    added = table.join(rows.select("recordID").distinct(), "recordID", "left_semi").select(*table.columns)
+    rows.exceptAll(added).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def append_new_records(spark: SparkSession, batch: DataFrame, target: str, stored: DataFrame | None = None,
                        batch_id: str | None = None, types: Mapping[str, str] = MAIN_UPLOAD_TYPES,
                        drop_columns: Sequence[str] = ("bad_values",)) -> DataFrame:
     """Append a raw batch's new responses to the table at ``target`` (Parquet, partitioned by yearweek).
 
-    * The converted batch is written once at ``<target>/_converted/<batch_id>``;
-      the quarantine, the audit and the new rows all read that copy, so the
-      raw batch is converted once and all three agree.
+    * The converted batch is written once under ``<target>/_converted``; the quarantine, the audit and the new
+      rows all read that copy, so the raw batch is converted once and all three agree. It is deleted at the end.
     * Rows whose id does not convert go to ``<target>/_quarantine/<batch_id>``.
     * New rows are staged first at ``<target>/_staging/<batch_id>``, which
       fixes them before anything is appended. A rerun after a stop appends those
@@ -302,7 +340,8 @@ def append_new_records(spark: SparkSession, batch: DataFrame, target: str, store
       ``left_out_columns``, the upload's columns that an existing table lacks.
 
     ``batch_id`` names the upload, by default after its rows (:func:`batch_key`), so
-    one batch's quarantine and audit stay when the next is loaded.
+    one batch's quarantine and audit stay when the next is loaded. If another upload has had the name, the
+    key of the rows is added to it, so both load and neither takes the other's staged rows for its own.
 
     ``stored`` is the table whose ids count as already loaded (by default the
     target itself); the target's own ids always count too, which makes a
@@ -310,9 +349,9 @@ def append_new_records(spark: SparkSession, batch: DataFrame, target: str, store
     existing one keeps its layout and schema (:func:`align_to_table`).
     Returns the appended rows as read back.
     """
-    batch_id = batch_id or batch_key(batch)
-    converted = os.path.join(target, "_converted", batch_id)
-    prepare_batch(batch, types).write.mode("overwrite").parquet(converted)
+    batch_id = _own_batch_id(spark, target, batch_id, batch_key(batch))
+    converted = os.path.join(target, "_converted", uuid.uuid4().hex)
+    prepare_batch(batch, types).write.parquet(converted)
     prepared = spark.read.parquet(converted)
     stored_ids = None
     if stored is not None:
@@ -333,17 +372,16 @@ def append_new_records(spark: SparkSession, batch: DataFrame, target: str, store
     counts = load_audit(prepared, stored_ids)
     counts.withColumn("left_out_columns", F.lit(left_out).cast("array<string>")).write.mode("append").parquet(audit)
     fresh = new_records(prepared, stored_ids).drop(*[c for c in drop_columns if c in prepared.columns])
-    if not _exists(spark, f"{staging}/_SUCCESS"):
+    rerun = _exists(spark, f"{staging}/_SUCCESS")
+    if not rerun:
         fresh.write.mode("overwrite").parquet(staging)
+    _delete(spark, converted)
     rows = spark.read.parquet(staging)
     if existing:
-        # A stopped run may have added some of the staged rows; only the others are still to come.
         table = spark.read.parquet(target)
-        added = table.join(rows.select("recordID").distinct(), "recordID", "left_semi").select(*table.columns)
-        rows = align_to_table(rows, table).exceptAll(added)
-    appended = os.path.join(target, "_appended", batch_id, uuid.uuid4().hex)
-    rows.write.parquet(appended)
-    rows = spark.read.parquet(appended)
+        rows = align_to_table(rows, table)
+        if rerun:
+            rows = _not_appended_yet(spark, rows, table, os.path.join(target, "_appended", batch_id, uuid.uuid4().hex))
     writer = rows.write.mode("append")
     if not existing or _partitioned_by(spark, target, "yearweek"):
         writer = writer.partitionBy("yearweek")
@@ -354,14 +392,16 @@ def append_new_records(spark: SparkSession, batch: DataFrame, target: str, store
 
 def load_csv_upload(spark: SparkSession, path: str | Sequence[str], target: str, stored: DataFrame | None = None,
                     batch_id: str | None = None, types: Mapping[str, str] = MAIN_UPLOAD_TYPES,
-                    multiline: bool = True) -> DataFrame:
+                    multiline: bool | None = None) -> DataFrame:
     """Load header CSV upload files into the response table at ``target``.
 
     The files are read as text and go through
     the same conversion, week keys, quarantine, audit and idempotent append as
-    :func:`append_new_records`. Quoted fields may span lines; without such fields, ``multiline=False``
-    lets Spark split large files. Returns the appended rows.
+    :func:`append_new_records`. ``multiline`` says whether quoted fields span lines; Spark reads each file with such fields in one task
+    and splits others. By default the files are searched for them first. Returns the appended rows.
     """
+    if multiline is None:
+        multiline = has_multiline_fields(spark, path)
     batch = read_survey_csv(spark, path, multiline=multiline)
     return append_new_records(spark, batch, target, stored=stored, batch_id=batch_id, types=types)
 
@@ -406,8 +446,3 @@ def text_schema(columns: Sequence[str]):
 
     return StructType([StructField(c, StringType(), True) for c in columns])
 
-
-def spark_type(type_name: str) -> DataType:
-    from pyspark.sql.types import _parse_datatype_string
-
-    return _parse_datatype_string(type_name)

@@ -85,14 +85,58 @@ def _copy_tables(spark, src: str) -> str:
     return dst
 
 
-def test_registered_views_show_rows_loaded_later(spark):
+def test_published_views_outlive_the_session_and_show_rows_loaded_later(spark):
     folder = _copy_tables(spark, _folder("sf0.001"))
-    names = {r.view_name for r in jobs.register_views(spark, folder).collect()}
-    assert {"response_base", "weekly_nps", "cities_overview", "answer_distribution"} <= names
-    before = spark.table("response_base").count()
-    assert before == jobs.response_base(spark, folder).count()
+    other = spark.newSession()
+    for _ in range(2):  # publishing again replaces the views
+        names = {r.view_name: r.columns for r in jobs.register_views(spark, folder, "shared_reports").collect()}
+    assert {f"shared_reports.{v}" for v in ("response_base", "weekly_nps", "cities_overview", "answer_distribution")} <= set(names)
+    view = "shared_reports.response_base"
+    before = other.table(view).count()
+    assert before == jobs.response_base(spark, folder).count() and other.table(view).columns == names[view]
     assert jobs.weekly_upload_ingest(spark, folder, target=os.path.join(folder, "short_main.parquet")).count() > 0
-    assert spark.table("response_base").count() == jobs.response_base(spark, folder).count() > before
+    after = jobs.response_base(spark, folder).count()
+    assert after > before and spark.table(view).count() == after == spark.newSession().table(view).count()
+    other.sql("REFRESH TABLE shared_reports.short_main")
+    assert other.table(view).count() == after
+    with pytest.raises(ValueError, match="another table"):
+        jobs.register_views(spark, _folder("sf0.01"), "shared_reports")
+
+
+def test_published_views_equal_the_reports(spark):
+    from surveyloom.sources.catalog import VIEWS, publish_views
+    from tests.compare import assert_same
+
+    publish_views(spark, _folder("odd"), "odd_reports")
+    for name in VIEWS:
+        assert_same(getattr(jobs, name)(spark, _folder("odd")), spark.table(f"odd_reports.{name}").toPandas())
+
+
+def test_published_table_laid_out_by_week_shows_new_weeks(spark):
+    from surveyloom.sources.catalog import publish_views
+
+    folder = _copy_tables(spark, _folder("sf0.001"))
+    by_week = tempfile.mkdtemp(prefix="tables-")
+    for name in SURVEY_TABLES:
+        table = spark.read.parquet(os.path.join(folder, f"{name}.parquet"))
+        table.where("yearweek < 2601").write.partitionBy("yearweek").parquet(os.path.join(by_week, f"{name}.parquet"))
+    publish_views(spark, by_week, "by_week")
+    assert 0 < spark.table("by_week.response_base").where("yearweek < 2601").count() == spark.table("by_week.response_base").count()
+    spark.read.parquet(os.path.join(folder, "short_main.parquet")).where("yearweek = 2603").write.mode("append").partitionBy("yearweek").parquet(
+        os.path.join(by_week, "short_main.parquet"))
+    assert spark.newSession().table("by_week.response_base").where("yearweek = 2603").count() > 0
+
+
+def test_uploads_with_one_name_both_load(spark):
+    from surveyloom.sources.ingest import append_new_records
+
+    batch = SurveyTables(spark, _folder("sf0.001")).incoming_main.where("recordID RLIKE '^[0-9]+$'")
+    first, second = batch.where("CAST(recordID AS BIGINT) % 2 = 0"), batch.where("CAST(recordID AS BIGINT) % 2 = 1")
+    target = tempfile.mkdtemp(prefix="load-") + "/table"
+    counts = [append_new_records(spark, part, target, batch_id="weekly").count() for part in (first, second, first, second)]
+    assert counts == [first.count(), second.count(), 0, 0]
+    assert spark.read.parquet(target).count() == batch.count()
+    assert not os.listdir(f"{target}/_converted")
 
 
 def test_stopped_load_is_completed_and_audits_stay(spark):
