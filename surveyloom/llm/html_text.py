@@ -2,13 +2,16 @@
 
 A page is cut into blocks at its block elements. The first pass decides clear cases: blocks inside page furniture (menus, adverts, forms,
 reader comments ...) or made of links are out, blocks of running text with enough stop words are in. In the second pass short or odd
-blocks take the label of the nearest decided blocks. If a page marks its article, only blocks in it count, and undecided
-ones stay: what is neither furniture nor made of links belongs to the article, in any language.
+blocks take the label of the nearest decided blocks.
+
+If a page marks its article, that is evidence for both passes: blocks outside it are out, and links inside it decide nothing, as headlines and
+references can be links too. Neighbours then count only inside the article, and where none is decided, all but links stays, in any language.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html import unescape
 
@@ -36,12 +39,13 @@ LOOSE = frozenset("p li dt dd tr td th thead tbody tfoot option".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 FURNITURE = frozenset("nav aside form menu dialog button footer header fieldset".split())
 FURNITURE_ROLES = frozenset("navigation banner complementary contentinfo search form dialog alert menu menubar".split())
-# Words of class names and ids that mark page furniture.
-FURNITURE_NAMES = re.compile(r"""(?:^|[\s_-])(?:ads?|adverts?|advertisement|advertising|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|gdpr|login|
-    masthead|menu|modal|nav|navbar|navigation|newsletter|notice|overlay|pagination|paywall|popup|promos?|promotion|recommended|related|replies|respond|
-    search|share|sharing|sidebar|signup|skip|social|sponsor|sponsored|subscribe|subscription|toolbar|widget)(?=$|[\s_-])""", re.I | re.X)
+# Words of class names and ids that mark page furniture: some anywhere in a name, others only as its first word (``share-buttons``, not ``market-share``).
+FURNITURE_NAMES = re.compile(r"""(?:^|[\s_-])(?:ads?|adverts?|advertisement|advertising|breadcrumbs?|comments?|cookies?|disqus|footer|gdpr|
+    masthead|menu|modal|nav|navbar|navigation|newsletter|pagination|paywall|popup|promos?|sidebar|signup|sponsored|toolbar|widget)(?=$|[\s_-])
+    | (?:^|\s)(?:banner|consent|login|notice|overlay|promotion|recommended|related|replies|respond|search|share|sharing|skip|social|sponsor|
+    subscribe|subscription)(?=$|[\s_-])""", re.I | re.X)
 _TOKEN = re.compile(r"""<!--.*?(?:-->|\Z) | <(script|style|noscript|template|svg|math|iframe|object|textarea|select|title)\b.*?(?:</\1\s*>|\Z)
-    | <(/?)([a-z][^\s/>]*)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)> | <[!?/][^>]*>""", re.S | re.I | re.X)
+    | <(/?)([a-z][^\s/<>]*+)((?:[^<>"']++|"[^"]*+"|'[^']*+')*+)> | <[!?/][^<>]*+>""", re.S | re.I | re.X)  # what is never closed ends at the next <
 _NAMES = re.compile(r"""(?:^|\s)(class|id|role|hidden|aria-hidden)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""", re.I)
 _WORD = re.compile(r"[^\W\d_]+")
 
@@ -63,7 +67,8 @@ def _marks(tag: str, attributes: str) -> tuple[bool, bool]:
 def blocks_of(html: str) -> list[tuple[str, float, bool, str]]:
     """(text, share of it in links, in page furniture, kind of marked main element around it) of each block with text."""
     out: list[tuple[str, float, bool, str]] = []
-    open_: list[tuple[str, bool, str, bool]] = []  # element, whether it is in furniture, the main element around it, whether it is furniture itself
+    open_: list[tuple[str, str, str]] = []  # element, the furniture around it ("header": just a header), the main element around it
+    count = Counter()  # of open elements by tag
     parts: list[str] = []
     in_links, links, at, heading = 0, 0, 0, ""
 
@@ -71,14 +76,18 @@ def blocks_of(html: str) -> list[tuple[str, float, bool, str]]:
         nonlocal in_links
         text = " ".join(unescape("".join(parts)).split())
         if text:
-            _, furniture, main, _ = open_[-1] if open_ else ("", False, "", False)
+            _, around, main = open_[-1] if open_ else ("", "", "")
             # An article's own header holds its headings.
-            if heading and main and [tag for tag, *_, own in open_ if own] == ["header"]:
-                furniture = False
-            out.append((text, min(1.0, in_links / len(text)), furniture, main))
+            furniture = around == "other" or around == "header" and not (heading and main)
+            linked = 0.0 if heading and main else min(1.0, in_links / len(text))  # a headline is text, also when it is a link
+            out.append((text, linked, furniture, main))
         parts.clear()
         in_links = 0
 
+    def close_elements(first: int) -> None:
+        count.subtract(name for name, *_ in open_[first:])
+        del open_[first:]
+
     for token in _TOKEN.finditer(html):
         text = html[at:token.start()]
         at = token.end()
@@ -95,19 +104,20 @@ def blocks_of(html: str) -> list[tuple[str, float, bool, str]]:
         if tag not in BLOCKS:
             if tag not in VOID and not token[2] and _marks(tag, token[4])[0]:
                 close_block()  # an inline element that is furniture
-                open_.append((tag, True, open_[-1][2] if open_ else "", True))
+                open_.append((tag, "other", open_[-1][2] if open_ else ""))
+                count[tag] += 1
             elif token[2] and open_ and open_[-1][0] == tag:
                 close_block()
-                open_.pop()
+                close_elements(len(open_) - 1)
             continue
         close_block()
         links = 0
         if tag in HEADINGS:
             heading = "" if token[2] else tag
         if token[2]:
-            for k in range(len(open_) - 1, -1, -1):
+            for k in range(len(open_) - 1, -1, -1) if count[tag] > 0 else ():
                 if open_[k][0] == tag:
-                    del open_[k:]
+                    close_elements(k)
                     break
                 if tag in LOOSE and open_[k][0] not in LOOSE:
                     break  # a stray end tag doesn't close what encloses it
@@ -116,12 +126,15 @@ def blocks_of(html: str) -> list[tuple[str, float, bool, str]]:
             continue
         if tag in LOOSE:
             while open_ and open_[-1][0] in ("p", tag):
-                open_.pop()
+                close_elements(len(open_) - 1)
         elif open_ and open_[-1][0] == "p":
-            open_.pop()
+            close_elements(len(open_) - 1)
         furniture, main = _marks(tag, token[4])
-        _, inherited, around, _ = open_[-1] if open_ else ("", False, "", False)
-        open_.append((tag, furniture or inherited, around if around == "article" or not main else "article" if tag == "article" else "main", furniture))
+        _, around, marked = open_[-1] if open_ else ("", "", "")
+        if furniture:
+            around = "header" if tag == "header" and not around else "other"
+        open_.append((tag, around, marked if marked == "article" or not main else "article" if tag == "article" else "main"))
+        count[tag] += 1
     parts.append(html[at:])
     close_block()
     return out
@@ -130,13 +143,14 @@ def blocks_of(html: str) -> list[tuple[str, float, bool, str]]:
 def main_text(html: str | None) -> str:
     """The blocks of the main text, parted by empty lines."""
     blocks = blocks_of(html or "")
-    marked = next((kind for kind in ("article", "main") if any(main == kind and not furniture for _, _, furniture, main in blocks)), "")
+    blocks = [block for block in blocks if not block[2]]  # furniture is out, and says nothing about its neighbours in the text
+    marked = next((kind for kind in ("article", "main") if any(main == kind for *_, main in blocks)), "")
     if marked:
-        return "\n\n".join(text for text, linked, furniture, main in blocks if main in (marked, "article") and not furniture and linked <= LINK_DENSITY)
+        blocks = [block for block in blocks if block[3] in (marked, "article")]
     labels: list[bool | None] = []
-    for text, linked, furniture, _ in blocks:
+    for text, linked, *_ in blocks:
         words = _WORD.findall(text.lower()) if len(text) >= RUNNING_TEXT else []
-        if furniture or linked > LINK_DENSITY:
+        if linked > LINK_DENSITY and not marked:
             labels.append(False)
         elif words and sum(w in STOP_WORDS for w in words) >= STOP_DENSITY * len(words):
             labels.append(True)
@@ -144,14 +158,11 @@ def main_text(html: str | None) -> str:
             labels.append(None)
     decided = [k for k, label in enumerate(labels) if label is not None]
     kept, next_ = [], 0
-    for k, (text, *_) in enumerate(blocks):
+    for k, (text, linked, *_) in enumerate(blocks):
         while next_ < len(decided) and decided[next_] <= k:
             next_ += 1
-        if labels[k] is None:
-            near = [labels[j] for j in decided[max(0, next_ - 1):next_ + 1]]
-            if any(near):
-                kept.append(text)
-        elif labels[k]:
+        near = [labels[j] for j in decided[max(0, next_ - 1):next_ + 1]] if labels[k] is None else [labels[k]]
+        if any(near) or marked and not near and linked <= LINK_DENSITY:
             kept.append(text)
     return "\n\n".join(kept)
 

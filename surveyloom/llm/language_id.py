@@ -8,7 +8,6 @@ each added language costs.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,12 +21,12 @@ from surveyloom.llm.storage import in_fold
 
 GRAM = 4
 BUCKETS = 1 << 16
+PIECES = 16        # of a language's table, each added up by a task of its own
 SEGMENT = 48       # grams, about eight words
 ROUNDS = 15        # of expectation-maximisation
 UNSEEN = 0.05      # share of a language's grams that its examples are taken to lack, however many they are
 PENALTY = 6.0      # log-likelihood that each further language must add, besides its share of log(segments)
 UNKNOWN = "und"
-_LETTER = re.compile(r"[^\W\d_]")
 
 
 def _buckets(grams: np.ndarray) -> np.ndarray:
@@ -45,24 +44,27 @@ def learn_languages(examples: DataFrame) -> tuple[list[str], np.ndarray]:
                 table = found.setdefault(lang, np.zeros(BUCKETS, np.int64))
                 for _, grams, _ in gram_slices([t for t, own in zip(texts, langs) if own == lang], GRAM):
                     table += np.bincount(_buckets(grams), minlength=BUCKETS)
-        yield pa.RecordBatch.from_pydict({"lang": pa.array(list(found), pa.string()), "counts": pa.array([t.tobytes() for t in found.values()], pa.binary())})
+        for lang, table in found.items():
+            yield pa.RecordBatch.from_pydict({"lang": pa.array([lang] * PIECES, pa.string()), "piece": pa.array(range(PIECES), pa.int32()),
+                                              "counts": pa.array([own.tobytes() for own in np.split(table, PIECES)], pa.binary())})
 
     def add(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(BUCKETS, np.int64)
+        total = np.zeros(BUCKETS // PIECES, np.int64)
         for batch in batches:
             for part in batch.column("counts").to_pylist():
                 total += np.frombuffer(part, np.int64)
-        yield pa.RecordBatch.from_pydict({"lang": pa.array([key[0].as_py()], pa.string()), "counts": pa.array([total.tobytes()], pa.binary())})
+        yield pa.RecordBatch.from_pydict({"lang": pa.array([key[0].as_py()], pa.string()), "piece": pa.array([key[1].as_py()], pa.int32()),
+                                          "counts": pa.array([total.tobytes()], pa.binary())})
 
-    schema = "lang string, counts binary"
-    rows = sorted(examples.select("lang", "text").mapInArrow(count, schema).groupBy("lang").applyInArrow(add, schema).collect())
+    schema = "lang string, piece int, counts binary"
+    rows = sorted(examples.select("lang", "text").mapInArrow(count, schema).groupBy("lang", "piece").applyInArrow(add, schema).collect())
     if not rows:
         return [], np.zeros((0, BUCKETS), np.float32)
-    counts = np.array([np.frombuffer(r["counts"], np.int64) for r in rows], float) + 1e-9
+    counts = np.concatenate([np.frombuffer(r["counts"], np.int64) for r in rows]).reshape(-1, BUCKETS) + 1e-9
     counts[:, 0] = 0
     logs = np.log((1 - UNSEEN) * counts / counts.sum(axis=1, keepdims=True) + UNSEEN / (BUCKETS - 1))
     logs[:, 0] = 0
-    return [r["lang"] for r in rows], logs.astype(np.float32)
+    return [r["lang"] for r in rows[::PIECES]], logs.astype(np.float32)
 
 
 def _shares(fits: np.ndarray, bounds: np.ndarray, allowed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -126,7 +128,7 @@ def identify(texts: list[str | None], names: list[str], logs: np.ndarray) -> lis
         letters = np.add.reduceat((grams > 0).astype(int), bounds[:-1])
         fit = (alone * GRAM / np.maximum(letters, 1)[:, None] - usual).max(axis=1)
         for i, own in enumerate(shares):
-            if _LETTER.search(texts[first + i] or ""):
+            if any(map(str.isalpha, texts[first + i] or "")):
                 order = np.argsort(-own, kind="stable")
                 main = int(order[0])
                 single = own[main] >= 1

@@ -43,6 +43,22 @@ def with_keys(df: DataFrame, keys: DataFrame, column: str, how: str = "left_semi
     return df.join(keys, column, how)
 
 
+def free_name(df: DataFrame) -> str:
+    """A column name that ``df`` doesn't use."""
+    name = "_added"
+    while name in [c.lower() for c in df.columns]:
+        name = "_" + name
+    return name
+
+
+def with_row_key(docs: DataFrame, path: str) -> tuple[DataFrame, str]:
+    """``docs`` and the column that tells its rows apart: ``doc_id``, or, if ids repeat or are missing, a number added to a copy stored at ``path``."""
+    if docs.groupBy("doc_id").count().where("doc_id IS NULL OR count > 1").isEmpty():
+        return docs, "doc_id"
+    key = free_name(docs)
+    return stored(docs.withColumn(key, F.monotonically_increasing_id()), path), key
+
+
 def numbered(rows: DataFrame, order: list[Column | str], folder: str) -> DataFrame:
     """``rows`` with ``place``, their number in the given order, counted from 0. They are sorted in parts that no task holds together."""
     # The id holds the number of the sorted partition and, in its lower 33 bits, that of the row in it.

@@ -3,6 +3,8 @@
 import gzip
 import os
 import random
+import time
+from html import unescape
 
 import pytest
 from pyspark.sql import functions as F
@@ -51,6 +53,33 @@ def test_main_text():
     assert [main_text(x) for x in (None, "", "<p>", "<!-- open", "<script>x")] == [""] * 5
 
 
+def test_links_and_names_in_an_article_do_not_lose_its_text():
+    page = ('<article><h2><a href=x>Linked headline</a></h2><p>Body text.</p><p class="market-share">Share text</p><ul class="share-buttons"><li>Share</li></ul>'
+            '<p class="notice">Members only.</p></article><div><p>The text of another part of the page is not in the article, and so it is out of it.</p></div>')
+    assert main_text(page) == "Linked headline\n\nBody text.\n\nShare text"
+    assert main_text("<p>Outside</p>" + page) == "Linked headline\n\nBody text.\n\nShare text"
+
+
+def test_articles_equal_their_blocks():
+    rng = random.Random(11)
+    say = lambda: " ".join(rng.choices("the a of tree &amp; x&lt;y caf\u00e9 and is".split(), k=rng.choice((1, 3, 40))))
+    furniture = ["<nav><a href=/>Home</a></nav>", '<div class="ad">{}</div>', "<aside><p>{}</p></aside>", "<form><p>{}<input></form>", "<script>if (a<b) x='</p>'</script>",
+                 '<section id="comments"><p>{}</p></section>', "<!-- {} -->", "<style>p > a {{}}</style>"]
+    for _ in range(300):
+        blocks = ["This is the text of the page, and it is long enough to be judged by itself.", *(say() for _ in range(rng.randrange(8)))]
+        inside = "".join(rng.choice(["<p>{}</p>", "<p>{}", "<h2>{}</h2>", "<div>\n{} </div>", "<ul><li>{}</ul>", "<p><b>{}</b></p>", "<p><a href='?a=1>2'>{}</a></p>"]).format(b)
+                         + rng.choice(["", *furniture]).format(say()) for b in blocks)
+        page = rng.choice(furniture).format(say()) + f"<article>{inside}</article>" + rng.choice(furniture).format(say())
+        assert main_text(page) == "\n\n".join(unescape(b) for b in blocks), page
+
+
+def test_broken_markup_takes_linear_time():
+    for part in ("<a ", "<a<", "<!x ", '<a "', "<div>", "<div></p>", "</x>", "<p><b class='ad'>x", "<li><ul>"):
+        began = time.process_time()
+        main_text(part * (1_000_000 // len(part)))
+        assert time.process_time() - began < 8, part
+
+
 def test_marked_article_without_stop_words_keeps_its_text():
     finnish = "Kissat nukkuvat mielellään aurinkoisella ikkunalaudalla, koska lämpö rentouttaa niiden lihaksia."
     for tag in ("article", "main"):
@@ -110,7 +139,7 @@ def test_languages_of_held_out_documents(spark, odd, sf001):
     docs = read(spark, sf001, "documents")
     held = document_languages(docs).where("held_out").join(docs.select("doc_id", "lang"), "doc_id")
     assert held.where("lang = lang_pred").count() >= 0.97 * held.count()
-    extra = spark.createDataFrame([(-1, None), (-2, ""), (-3, "12 $ 3"), (-4, "\u4f60\u597d")], "doc_id long, text string")
+    extra = spark.createDataFrame([(-1, None), (-2, ""), (-3, "12 $ 3 \u00bd \u00b2"), (-4, "\u4f60\u597d")], "doc_id long, text string")
     both = read(spark, odd, "documents").unionByName(extra, allowMissingColumns=True)
     got = document_languages(both)
     assert got.count() == both.count()
