@@ -13,7 +13,7 @@ from surveyloom.llm.decontamination import find_benchmark_items
 from surveyloom.llm.language_id import UNKNOWN, language_of
 from surveyloom.llm.mixing import training_mix
 from surveyloom.llm.ngram_join import similar_texts
-from surveyloom.llm.storage import new_folder, stored, with_keys
+from surveyloom.llm.storage import free_name, new_folder, stored, with_keys, with_row_key
 from surveyloom.llm.toxicity import THRESHOLD, toxicity_of
 
 LEAST_FIT = -4.0  # per letter gram; ordinary text is near 0, text of an unknown language further below
@@ -26,20 +26,27 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents in one or more of the corpus's languages; those without a letter or in none of them go."""
-    found = docs.withColumn("_language", language_of(docs))
-    return found.where((F.col("_language.lang_pred") != UNKNOWN) & (F.col("_language.fit") >= LEAST_FIT)).drop("_language")
+    language = free_name(docs)
+    found = docs.withColumn(language, language_of(docs))
+    return found.where((F.col(f"{language}.lang_pred") != UNKNOWN) & (F.col(f"{language}.fit") >= LEAST_FIT)).drop(language)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document, the one with the smallest id, of each group whose five-word shingles are 80 % alike or more."""
-    copies = similar_texts(docs, width=5, percent=80).where("doc_id <> component_id").select("doc_id")
-    return with_keys(docs, stored(copies, f"{new_folder(docs, 'near_copies')}/copies"), "doc_id", "left_anti")
+    folder = new_folder(docs, "near_copies")
+    docs, key = with_row_key(docs, f"{folder}/rows")
+    copies = similar_texts(docs.select(F.col(key).alias("doc_id"), "text"), width=5, percent=80).where("doc_id <> component_id")
+    kept = with_keys(docs, stored(copies.select(F.col("doc_id").alias(key)), f"{folder}/copies"), key, "left_anti")
+    return kept if key == "doc_id" else kept.drop(key)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that quote no benchmark item."""
-    leaks = find_benchmark_items(docs, spark.read.parquet(f"{folder}/benchmark.parquet")).select("doc_id").distinct()
-    return with_keys(docs, stored(leaks, f"{new_folder(docs, 'leaks')}/leaks"), "doc_id", "left_anti")
+    scratch = new_folder(docs, "leaks")
+    docs, key = with_row_key(docs, f"{scratch}/rows")
+    leaks = find_benchmark_items(docs.select(F.col(key).alias("doc_id"), "text"), spark.read.parquet(f"{folder}/benchmark.parquet"))
+    kept = with_keys(docs, stored(leaks.select(F.col("doc_id").alias(key)).distinct(), f"{scratch}/leaks"), key, "left_anti")
+    return kept if key == "doc_id" else kept.drop(key)
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
