@@ -119,6 +119,22 @@ NAVIGATION_LISTED = {
     RIVAL: ("Neshan", "Balad", "No Navigation App", "In-App Navigation"),
 }
 
+# The platforms' car services, as their questions are named.
+CAR_SERVICES = ("snappcarfix", "tapsigarage")
+# Stages of a trip at which GPS fails (answer text, short key).
+GPS_STAGES = (
+    ("Before Accept", "before_accept"),
+    ("On the way to origin", "to_origin"),
+    ("During Trip", "during_trip"),
+    ("Never", "never"),
+)
+
+# Types of upload columns that are known by name; the others are found from their values.
+UPLOAD_COLUMN_TYPES = {
+    "snapp_ride": "float", "tapsi_ride": "float", "snapp_incentive": "float", "weeknumber": "int", "active_joint": "int",
+    "_source_file": "str", "age_group": "str", "cooperation_type": "str",
+}
+
 # Default minimum bases.
 GATE_WEEKLY = 100
 GATE_CITY = 20

@@ -18,6 +18,7 @@ from surveyloom.functions import paired as _paired
 from surveyloom.functions import weeks as _weeks
 from surveyloom.operators import measures as _m
 from surveyloom.operators import shaping as _shape
+from surveyloom.operators import versions as _versions
 from surveyloom.plans import analyses as _an
 from surveyloom.plans import base as _base
 from surveyloom.plans import dashboard as _dash
@@ -137,6 +138,10 @@ def satisfaction_review(spark: SparkSession, folder: str) -> DataFrame:
     return _routine.satisfaction_review(_t(spark, folder).short_main)
 
 
+def satisfaction_sheet(spark: SparkSession, folder: str) -> DataFrame:
+    return _routine.satisfaction_sheet(_t(spark, folder).short_main)
+
+
 def cities_overview(spark: SparkSession, folder: str) -> DataFrame:
     return _routine.cities_overview(_t(spark, folder).short_main)
 
@@ -171,6 +176,11 @@ def commission_free_funnel(spark: SparkSession, folder: str) -> DataFrame:
     return _routine.commission_free_funnel(t.short_main, t.wide_main)
 
 
+def incentive_type_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return _routine.incentive_type_funnel(t.short_main, t.wide_main)
+
+
 def commission_free_rides(spark: SparkSession, folder: str) -> DataFrame:
     return _routine.commission_free_rides(_t(spark, folder).short_main)
 
@@ -280,6 +290,15 @@ def gated_distribution(spark: SparkSession, folder: str, week: int | None = None
     return _m.gated_distribution(view, "bucket", ["city"], min_n)
 
 
+def profile_shares(spark: SparkSession, folder: str) -> DataFrame:
+    """Incentive amounts, incentive durations and driver personas as gated percentages per week and city."""
+    return _m.profile_shares({
+        "amount": (incentive_amount_distribution(spark, folder), "platform", "bracket"),
+        "duration": (incentive_duration_distribution(spark, folder), "platform", "bucket"),
+        "persona": (persona_distribution(spark, folder), "dimension", "category"),
+    })
+
+
 def bucket_bands(spark: SparkSession, folder: str, min_n: int = config.GATE_MEASURE) -> DataFrame:
     return _m.bucket_bands(inactivity_before_incentive(spark, folder), config.INACTIVITY_BANDS,
                            ["yearweek", "city"], min_n=min_n)
@@ -389,6 +408,12 @@ def filter_sparse_series(spark: SparkSession, folder: str) -> DataFrame:
     return _shape.filter_sparse_series(weekly_nps(spark, folder), ["snapp_nps", "tapsi_nps"])
 
 
+def tenure_satisfaction_curve(spark: SparkSession, folder: str) -> DataFrame:
+    """Home-platform satisfaction by time on the platform, shortest first."""
+    series = {"fare": "snapp_fare_avg", "income": "snapp_income_avg", "overall": "snapp_overall_avg"}
+    return _shape.category_curves(satisfaction_by_tenure(spark, folder), series, "snapp_age", config.TENURE_CODES, "tenure_rank")
+
+
 def metric_spread(spark: SparkSession, folder: str) -> DataFrame:
     return _shape.metric_spread(satisfaction_by_demographics(spark, folder), ["dimension", "category"],
                                 ["snapp_fare_avg", "snapp_req_avg", "snapp_income_avg", "snapp_overall_avg"])
@@ -417,6 +442,16 @@ def choice_crosstab(spark: SparkSession, folder: str) -> DataFrame:
     return _an.choice_crosstab(t.short_main, t.short_rare)
 
 
+def car_service_review(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return _an.car_service_review(t.short_main, t.short_rare)
+
+
+def trip_problem_review(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return _an.trip_problem_review(t.short_main, t.short_rare)
+
+
 def multiselect_incidence(spark: SparkSession, folder: str) -> DataFrame:
     t = _t(spark, folder)
     return _an.multiselect_incidence(_base.city_pairs(t.short_main), t.wide_rare)
@@ -437,6 +472,10 @@ def infer_column_types(spark: SparkSession, folder: str) -> DataFrame:
     return _ingest.infer_column_types(_t(spark, folder).incoming_main)
 
 
+def first_load_schema(spark: SparkSession, folder: str) -> DataFrame:
+    return _ingest.first_load_schema(_t(spark, folder).incoming_main)
+
+
 def conform_types(spark: SparkSession, folder: str) -> DataFrame:
     return _ingest.conform_types(_t(spark, folder).incoming_main)
 
@@ -469,6 +508,22 @@ def weekly_upload_ingest(spark: SparkSession, folder: str, target: str | None =
     return _ingest.append_new_records(spark, t.incoming_main, target, stored=t.short_main)
 
 
+def weekly_update_impact(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Load the folder's upload batch as :func:`weekly_upload_ingest` does and report how it restates the weeks it adds to."""
+    added = weekly_upload_ingest(spark, folder, target)
+    return _versions.update_impact(_ingest.with_derived_yearweek(_t(spark, folder).short_main), added, {
+        "snapp_fare": "snapp_fare_satisfaction", "tapsi_fare": "tapsi_fare_satisfaction", "snapp_overall": "snapp_overall_satisfaction_snapp"})
+
+
+def current_responses(spark: SparkSession, folder: str) -> DataFrame:
+    return _versions.current_responses(_t(spark, folder).short_main)
+
+
+def response_audit(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return _versions.response_audit({name: t.table(name) for name in _tables.SURVEY_TABLES})
+
+
 def stream_upload_ingest(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:
     """Stream the folder's upload files into a response table and return what was appended."""
     t = _t(spark, folder)
@@ -494,6 +549,11 @@ def weekly_report_pack(spark: SparkSession, folder: str, week: int | None = None
     return _report.weekly_report_pack(spark, _t(spark, folder), out_dir, week, total_row=total_row)
 
 
+def weekly_report_pack_with_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """The latest week's routine sheets with a pooled Total row on each per-city sheet."""
+    return weekly_report_pack(spark, folder, total_row=True)
+
+
 def weekly_dashboard_refresh(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Recompute and write the twenty dashboard views; returns the manifest."""
     out_dir = out_dir or _session.run_folder(spark, "weekly_dashboard_refresh")

@@ -138,6 +138,22 @@ def gated_distribution(view: DataFrame, bucket: str, by: Sequence[str],
     )
 
 
+def profile_shares(views: Mapping[str, tuple[DataFrame, str, str]], min_n: int = config.GATE_MEASURE) -> DataFrame:
+    """Several per-city distributions as one table of gated percentages per week.
+
+    ``views`` gives for each name the distribution (with n, total and sort_key) and its series and category columns. Week
+    numbers are pooled; the percentage is NULL when the total is below ``min_n``, and the row stays.
+    """
+    out = None
+    for name, (view, series, category) in views.items():
+        n, total = F.sum("n").cast("bigint"), F.max("total").cast("bigint")
+        part = view.where(_c("yearweek").isNotNull()).groupBy(
+            F.lit(name).alias("view"), "yearweek", "city", _c(series).alias("series"), _c(category).alias("category")).agg(
+            F.max("sort_key").alias("sort_key"), n.alias("n"), total.alias("n_total"), F.when(total >= min_n, pct(n, total)).alias("pct"))
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
 def bucket_bands(view: DataFrame, bands: Mapping[str, Sequence[str]], by: Sequence[str],
                  bucket: str = "bucket", min_n: int = config.GATE_MEASURE) -> DataFrame:
     """Merge buckets into bands as gated percentages of the group's total.

@@ -5,6 +5,7 @@
 * :func:`multiselect_incidence` / :func:`multiselect_incidence_long` — share of a
   multi-select question's respondents who picked each option, from wide flags
   or from long answer rows; respondents are distinct ids.
+* :func:`car_service_review` and :func:`trip_problem_review` — the platforms' car services, and trips gone wrong.
 * :func:`approx_respondents_by_city_week` — quick sizing of cells.
 
 Distinct respondents are counted by first reducing to one row per
@@ -14,14 +15,15 @@ are partial-aggregated shuffles and no group is collected into one task.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from surveyloom import config
 from surveyloom.functions import paired
-from surveyloom.functions.metrics import count_where, pct
-from surveyloom.functions.text import label, present, present_label
+from surveyloom.functions.metrics import count_where, pct, ratio
+from surveyloom.functions.text import equals, label, present, present_label
 from surveyloom.operators.tabulate import stack, with_share
 
 RATING_QUESTIONS = (
@@ -61,6 +63,67 @@ def rating_battery(short_main: DataFrame, short_rare: DataFrame,
         F.try_divide(F.sum("_s"), F.sum("_n").cast("double")).alias("mean"))
 
 
+def _side_by_side(short_main: DataFrame, short_rare: DataFrame, side: str,
+                  sides: Mapping[str, Mapping[str, Column]]) -> DataFrame:
+    """Sums of rare-row quantities per (yearweek, city) and side, over all (main row, rare row) pairs.
+
+    ``sides`` has the same quantities for every side; each group gets a row for every side. The rare rows are summed per id first.
+    """
+    parts = {f"_{k}_{name}": x for k, own in enumerate(sides.values()) for name, x in own.items()}
+    rows = paired.weighted_rows(_city_main(short_main), paired.summarise_by_id(short_rare, parts), how="inner")
+    names = list(next(iter(sides.values())))
+    long = stack(rows, ["yearweek", "city"], [
+        {side: F.lit(s), **{name: _c(f"_{k}_{name}").cast("double") for name in names}} for k, s in enumerate(sides)])
+    return long.groupBy("yearweek", "city", side).agg(*[F.coalesce(F.sum(name), F.lit(0.0)).alias(name) for name in names])
+
+
+def _one(condition: Column) -> Column:
+    return F.coalesce(condition, F.lit(False)).cast("int")
+
+
+def car_service_review(short_main: DataFrame, short_rare: DataFrame) -> DataFrame:
+    """Awareness, use, satisfaction and recommendation of each platform's car service, per (yearweek, city).
+
+    Every question has its own respondents: a rating counts without an answer to the questions before it.
+    """
+    def quantities(s: str) -> dict[str, Column]:
+        return {"familiar": _one(present(f"{s}_familiar")), "familiar_yes": _one(equals(f"{s}_familiar", config.YES)),
+                "used": _one(present(f"{s}_use_ever")), "used_yes": _one(equals(f"{s}_use_ever", config.YES)),
+                "rated": _one(_c(f"{s}_satisfaction_overall").isNotNull()), "rating": _c(f"{s}_satisfaction_overall"),
+                "recommended": _one(_c(f"{s}_recommend").isNotNull()), "score": _c(f"{s}_recommend")}
+
+    sums = _side_by_side(short_main, short_rare, "service", {s: quantities(s) for s in config.CAR_SERVICES})
+    count = lambda name, out: _c(name).cast("bigint").alias(out)
+    return sums.select(
+        "yearweek", "city", "service",
+        count("familiar", "familiar_n"), pct(_c("familiar_yes"), _c("familiar")).alias("familiar_pct"),
+        count("used", "used_n"), pct(_c("used_yes"), _c("used")).alias("used_pct"),
+        count("rated", "rated_n"), ratio(_c("rating"), _c("rated")).alias("satisfaction_avg"),
+        count("recommended", "recommend_n"), ratio(_c("score"), _c("recommended")).alias("recommend_avg"))
+
+
+def trip_problem_review(short_main: DataFrame, short_rare: DataFrame) -> DataFrame:
+    """The stage at which GPS fails, and fares left unpaid by passengers, per (yearweek, city) and platform.
+
+    The stage percentages, with ``other_pct`` for unlisted answers, add up to 100. ``unpaid_avg`` includes drivers without unpaid fares.
+    """
+    def quantities(p: str) -> dict[str, Column]:
+        stage, unpaid, paid_back = f"{p}_gps_stage", _c(f"{p}_unpaid_by_passenger_count"), f"{p}_compensate_unpaid_by_passenger"
+        return {"gps": _one(present(stage)), **{key: _one(equals(stage, answer)) for answer, key in config.GPS_STAGES},
+                "asked": _one(unpaid.isNotNull()), "some": _one(unpaid > 0), "unpaid": unpaid,
+                "compensated": _one(present(paid_back)), "compensated_yes": _one(equals(paid_back, config.YES))}
+
+    sums = _side_by_side(short_main, short_rare, "platform", {config.PLATFORM_NAME[p]: quantities(p) for p in config.PLATFORMS})
+    stages = [key for _, key in config.GPS_STAGES]
+    return sums.select(
+        "yearweek", "city", "platform", _c("gps").cast("bigint").alias("gps_n"),
+        *[pct(_c(key), _c("gps")).alias(f"{key}_pct") for key in stages],
+        pct(_c("gps") - sum(map(_c, stages)), _c("gps")).alias("other_pct"),
+        _c("asked").cast("bigint").alias("unpaid_n"), pct(_c("some"), _c("asked")).alias("unpaid_pct"),
+        ratio(_c("unpaid"), _c("asked")).alias("unpaid_avg"),
+        _c("compensated").cast("bigint").alias("compensated_n"), pct(_c("compensated_yes"), _c("compensated")).alias("compensated_pct"))
+
+
 def choice_crosstab(short_main: DataFrame, short_rare: DataFrame,
                     questions: Sequence[str] = CHOICE_QUESTIONS) -> DataFrame:
     """Count and share of each answer among those who answered, per (yearweek, city, question).

@@ -47,6 +47,9 @@ METRIC_BASES: dict[str, tuple[tuple[str, str], ...]] = {
     "lucky_wheel": ((r"^wheel_", "n_yes"), (r"", "n")),
     "rating_battery": ((r"", "answered"),),
     "choice_crosstab": ((r"", "answered"),),
+    "car_service_review": ((r"^familiar_", "familiar_n"), (r"^used_", "used_n"), (r"^satisfaction_", "rated_n"), (r"", "recommend_n")),
+    "trip_problem_review": ((r"^unpaid_", "unpaid_n"), (r"^compensated_", "compensated_n"), (r"", "gps_n")),
+    "incentive_type_funnel": ((r"^type_", "n_msg"), (r"", "n_type")),
     "multiselect_incidence": ((r"", "respondents"),),
     "multiselect_incidence_long": ((r"", "respondents"),),
 }
@@ -133,6 +136,9 @@ def routine_sheets(t: SurveyTables, cities: DataFrame | None = None, single: Dat
         "lucky_wheel": lambda: routine.lucky_wheel(t.short_main),
         "rating_battery": lambda: analyses.rating_battery(t.short_main, t.short_rare),
         "choice_crosstab": choices,
+        "car_service_review": lambda: analyses.car_service_review(t.short_main, t.short_rare),
+        "trip_problem_review": lambda: analyses.trip_problem_review(t.short_main, t.short_rare),
+        "incentive_type_funnel": lambda: routine.incentive_type_funnel(t.short_main, t.wide_main),
         "multiselect_incidence": lambda: analyses.multiselect_incidence(pairs(), t.wide_rare),
         "multiselect_incidence_long": lambda: analyses.multiselect_incidence_long(pairs(), t.long_rare),
     }

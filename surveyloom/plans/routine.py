@@ -24,7 +24,7 @@ from surveyloom.functions.metrics import (
 )
 from surveyloom.functions.text import equals, label, present, present_label, whole_number_text
 from surveyloom.operators.tabulate import sort_key, sort_key_by_group, stack
-from surveyloom.plans.base import ROUTINE_KEYS, routine_rows
+from surveyloom.plans.base import ROUTINE_KEYS, TOTAL_CITY, routine_rows
 
 S, T = config.HOME, config.RIVAL
 KEYS = list(ROUTINE_KEYS)
@@ -51,15 +51,15 @@ def _typed_keys(df: DataFrame) -> DataFrame:
         "weeknumber", _c("weeknumber").cast("int"))
 
 
-def satisfaction_review(short_main: DataFrame) -> DataFrame:
+def satisfaction_review(short_main: DataFrame, keys: tuple[str, ...] = ROUTINE_KEYS) -> DataFrame:
     """Incentive participation and satisfaction by cooperation type, plus an 'All Drivers' row.
 
     The 'All Drivers' row is computed from the group's responses, not from
     the type rows; a NULL cooperation type is its own row.
     """
     rows = _typed_keys(routine_rows(short_main))
-    long = stack(rows, KEYS + [
-        "active_joint", "snapp_incentive_participation", "snapp_gotmessage_text_incentive",
+    long = stack(rows, [
+        *keys, "active_joint", "snapp_incentive_participation", "snapp_gotmessage_text_incentive",
         "tapsi_incentive_participation", "tapsi_gotmessage_text_incentive",
         *[f"{p}_{m}" for p in config.PLATFORMS for m in (
             "overall_incentive_satisfaction", "fare_satisfaction", "req_count_satisfaction",
@@ -81,12 +81,34 @@ def satisfaction_review(short_main: DataFrame) -> DataFrame:
             mean_where(_c(f"{p}_req_count_satisfaction"), b).alias(f"{prefix}_req_avg"),
             mean_where(_c(f"{p}_income_satisfaction"), b).alias(f"{prefix}_income_avg"),
         ]
-    agg = long.groupBy(*KEYS, "_total", "segment").agg(*aggs)
+    agg = long.groupBy(*keys, "_total", "segment").agg(*aggs)
     return agg.withColumn(
         "segment", F.when(_c("_total"), F.lit(config.ALL_DRIVERS)).otherwise(_c("segment"))
     ).drop("_total")
 
 
+def satisfaction_sheet(short_main: DataFrame, min_n: int = config.GATE_MEASURE) -> DataFrame:
+    """The satisfaction review as report cells: one row per week, segment, city or pooled Total, and metric, with its place on the colour scale.
+
+    A value is blank if fewer than ``min_n`` drivers stand behind it. Ratings lie on a fixed scale from 1 to 5, percentages on the range of
+    the cities' shown values in their week and segment. Total has no place, nor has any value where all shown ones are equal.
+    """
+    rows = short_main.where(_c("yearweek").isNotNull() & _c("city").isNotNull())
+    rows = rows.withColumn("is_total", F.explode(F.array(F.lit(False), F.lit(True)))).withColumn(
+        "city", F.when(_c("is_total"), F.lit(TOTAL_CITY)).otherwise(_c("city")))
+    keys = ["yearweek", "city", "is_total"]
+    sheet = satisfaction_review(rows, tuple(keys))
+    metrics = [c for c in sheet.columns if c.endswith(("_pct", "_avg"))]
+    cells = stack(sheet, [*keys, "segment"], [
+        {"metric": F.lit(m), "value": F.when(_c("n" if m.startswith(f"{S}_all_") else "n_joint") >= min_n, _c(m))} for m in metrics])
+    shown = F.when(~_c("is_total"), _c("value"))
+    group = Window.partitionBy("yearweek", "segment", "metric")
+    cells = cells.withColumns({"_lo": F.min(shown).over(group), "_hi": F.max(shown).over(group)})
+    place = F.when(_c("metric").endswith("_avg"), (_c("value") - 1) / 4).otherwise(F.try_divide(_c("value") - _c("_lo"), _c("_hi") - _c("_lo")))
+    return cells.select("yearweek", "segment", "city", "is_total", "metric", "value",
+                        F.when(~_c("is_total") & (_c("_lo") != _c("_hi")), place).alias("position"))
+
+
 def cities_overview(short_main: DataFrame) -> DataFrame:
     """Bases, joint share, tenure months and messaging reach per week and city.
 
@@ -259,6 +281,26 @@ def commission_free_funnel(short_main: DataFrame, wide_main: DataFrame,
     )
 
 
+def incentive_type_funnel(short_main: DataFrame, wide_main: DataFrame) -> DataFrame:
+    """Reach of and participation in each incentive type among messaged drivers, per platform.
+
+    Bases are those of :func:`commission_free_funnel`. A driver can have several types. Every group has a row for every platform and type. The
+    wide rows are counted per type for each id first, and types become rows only after the groups are summed.
+    """
+    sides = [(p, option) for p in config.PLATFORMS for option, _, _ in config.INCENTIVE_TYPES]
+    flags = {f"_{p}_{option}": (_c(_type_flag(p, option)) == 1).cast("int") for p, option in sides}
+    rows = _typed_keys(paired.weighted_rows(routine_rows(short_main), paired.summarise_by_id(wide_main, flags)))
+    messaged = {S: _yes(f"{S}_gotmessage_text_incentive"), T: _joint() & _yes(f"{T}_gotmessage_text_incentive")}
+    sums = rows.groupBy(*KEYS).agg(
+        *[paired.count_where(messaged[p]).alias(f"_{p}_msg") for p in config.PLATFORMS],
+        *[paired.side_sum(flag, where=messaged[p]).alias(f"{flag}_n") for (p, _), flag in zip(sides, flags)],
+        *[paired.side_sum(flag, where=messaged[p] & _yes(f"{p}_incentive_participation")).alias(f"{flag}_part") for (p, _), flag in zip(sides, flags)])
+    long = stack(sums, KEYS, [
+        {"platform": F.lit(config.PLATFORM_NAME[p]), "incentive_type": F.lit(option), "n_msg": _c(f"_{p}_msg"),
+         "n_type": _c(f"{flag}_n"), "n_part": _c(f"{flag}_part")} for (p, option), flag in zip(sides, flags)])
+    return long.withColumns({"type_pct": pct(_c("n_type"), _c("n_msg")), "part_pct": pct(_c("n_part"), _c("n_type"))})
+
+
 def commission_free_rides(short_main: DataFrame, keys: tuple[str, ...] = ROUTINE_KEYS) -> DataFrame:
     """Commission-free ride volumes and shares per platform.
 

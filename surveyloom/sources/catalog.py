@@ -24,6 +24,7 @@ VIEWS = (
     "commission_free_rides", "support_satisfaction", "recommendation_scores", "incentive_type_mix", "joint_messaging_overlap",
     "dissatisfaction_by_city", "dissatisfaction_national", "navigation_by_city", "joining_bonus", "inactivity_before_incentive",
     "lucky_wheel", "rating_battery", "choice_crosstab", "multiselect_incidence", "multiselect_incidence_long",
+    "car_service_review", "trip_problem_review", "incentive_type_funnel", "satisfaction_sheet", "profile_shares", "tenure_satisfaction_curve",
 )
 # With this setting on, a table laid out by week would show only the weeks that the catalog was told of.
 _TRACK_PARTITIONS = "spark.sql.hive.manageFilesourcePartitions"

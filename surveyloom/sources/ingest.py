@@ -30,6 +30,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from surveyloom import config
 from surveyloom.functions.weeks import derived_yearweek
 from surveyloom.sources.catalog import refresh_tables
 
@@ -55,6 +56,8 @@ MAIN_UPLOAD_TYPES: dict[str, str] = {
     "tapsi_ride": "double",
     "snapp_incentive": "double",
 }
+# Columns that hold stray text among their numbers, so that their values alone would make them text.
+MIXED_COLUMN_TYPES = {"age": "int", "snapp_fare_satisfaction": "int", "tapsi_fare_satisfaction": "int", "snapp_overall_satisfaction_snapp": "int"}
 LEADING_COLUMNS = ("recordID", "datetime", "_source_file", "weeknumber", "yearweek")
 
 
@@ -127,6 +130,36 @@ def infer_column_types(batch: DataFrame) -> DataFrame:
     return one.select(F.inline(F.array(*branches)))
 
 
+_CONVERTED = {"int": "int", "float": "double", "datetime": "timestamp_ntz"}
+
+
+def first_load_schema(batch: DataFrame, declared: Mapping[str, str] = MIXED_COLUMN_TYPES) -> DataFrame:
+    """The schema for a new table from a raw text batch, and what it would cost: one row per column.
+
+    A type ('int', 'float', 'datetime' or 'str') comes from, in this order: the names ``recordID`` and ``datetime``; ``declared``; the built-in types of known
+    columns; all values of the column (:func:`infer_column_types`). ``chosen_by`` tells which. ``filled`` counts the values that are
+    not missing and ``lost`` those of them that would become NULL. One aggregate over the batch.
+    """
+    aggs, branches = [], []
+    for i, c in enumerate(batch.columns):
+        v = _considered(c)
+        lost = lambda t: F.count_if(v.isNotNull() & convert(c, _CONVERTED[t]).isNull())
+        named = {"recordID": "int", "datetime": "datetime"}
+        fixed, rule = next(((m[c], r) for m, r in ((named, "name"), (declared, "declared"), (config.UPLOAD_COLUMN_TYPES, "built_in")) if c in m), (None, "values"))
+        aggs.append(F.count(v).alias(f"n{i}"))
+        if fixed is None:
+            aggs += [F.bool_and(v.rlike(INT_TEXT)).alias(f"i{i}"), F.bool_and(v.rlike(DECIMAL_TEXT)).alias(f"f{i}"),
+                     lost("int").alias(f"li{i}"), lost("float").alias(f"lf{i}")]
+            kind = F.when(_c(f"i{i}"), "int").when(_c(f"f{i}"), "float").otherwise("str")
+            gone = F.when(_c(f"i{i}"), _c(f"li{i}")).when(_c(f"f{i}"), _c(f"lf{i}")).otherwise(0)
+        else:
+            aggs.append((F.count_if(F.lit(False)) if fixed == "str" else lost(fixed)).alias(f"l{i}"))
+            kind, gone = F.lit(fixed), _c(f"l{i}")
+        branches.append(F.struct(F.lit(c).alias("column_name"), kind.alias("resolved_type"), F.lit(rule).alias("chosen_by"),
+                                 _c(f"n{i}").alias("filled"), gone.alias("lost")))
+    return batch.agg(*aggs).select(F.inline(F.array(*branches)))
+
+
 def _parse_timestamp(text: Column) -> Column:
     """Timestamp without zone from the accepted layouts; fractions cut to whole seconds."""
     part = lambda k, width: F.lpad(F.regexp_extract(text, r"^(\d+)/(\d+)/(\d+) (\d+):(\d+)$", k), width, "0")

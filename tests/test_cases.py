@@ -7,8 +7,9 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from surveyloom import config
 from surveyloom.functions import weeks
-from surveyloom.operators import measures, shaping
+from surveyloom.operators import measures, shaping, versions
 from surveyloom.plans import base, dashboard, routine
 from tests.rows import empty, make
 
@@ -469,3 +470,71 @@ def test_csv_upload_reads_bom_na_and_multiline_text(spark):
     assert rows["7"].age == "NA"
     assert rows["7"].comment == 'first line\nsecond "quoted" line'
     assert rows["8"].age is None and rows["8"].comment == "plain"
+
+
+def test_satisfaction_cells_scale_and_total(spark):
+    rows = [{"recordID": k, "yearweek": 2601, "weeknumber": 1, "city": ("A", "B ", "C")[k % 3], "cooperation_type": "Full-Time",
+             "snapp_fare_satisfaction": (2, 4, None)[k % 3], "snapp_incentive_participation": "Yes" if k % 3 or k < 45 else "No"} for k in range(90)]
+    small = [{"recordID": 900, "yearweek": 2601, "weeknumber": 2, "city": "Total", "cooperation_type": "Full-Time", "snapp_fare_satisfaction": 5}]
+    cells = {(r.city, r.is_total, r.metric): (r.value, r.position) for r in
+             routine.satisfaction_sheet(make(spark, "short_main", rows + small)).where("segment = 'Full-Time'").collect()}
+    fare, part = "snapp_all_fare_avg", "snapp_all_part_pct"
+    assert cells["A", False, fare] == (2.0, 0.25) and cells["B", False, fare] == (4.0, 0.75) and cells["C", False, fare] == (None, None)
+    assert cells["A", False, part] == (50.0, 0.0) and cells["B", False, part] == (100.0, 1.0)
+    # A city that is called Total keeps its own row, too small to show; the pooled row has no place on the scale.
+    assert cells["Total", False, fare] == (None, None) and cells["Total", True, fare] == (pytest.approx(185 / 61), None)
+    assert cells["A", False, "tapsi_joint_fare_avg"] == (None, None)
+
+
+def test_curves_with_values_for_half_of_the_codes_stay(spark):
+    view = spark.createDataFrame([("1_to_2_years", 60, 3.0, 1.0), ("less_than_1_month", 70, None, 2.0), ("odd", 80, None, 3.0), ("more_than_7_years", 90, 4.0, None)],
+                                 "snapp_age string, n long, a double, b double")
+    curves = lambda rows: sorted(tuple(r) for r in shaping.category_curves(rows, {"x": "a", "y": "b"}, "snapp_age", config.TENURE_CODES, "rank").collect())
+    assert [r[0] for r in curves(view)] == ["x"] * 2 + ["y"] * 3
+    assert curves(view)[-1] == ("y", "odd", 99, 80, 3.0)
+    assert {r[0] for r in curves(view.where("snapp_age <> 'more_than_7_years'"))} == {"y"}
+
+
+def test_incentive_types_of_messaged_drivers(spark):
+    main = make(spark, "short_main", [
+        {"recordID": 1, "city": "A", "active_joint": 0, "snapp_gotmessage_text_incentive": "Yes ", "snapp_incentive_participation": "Yes", "tapsi_gotmessage_text_incentive": "Yes"},
+        {"recordID": 2, "city": "A", "active_joint": 1, "snapp_gotmessage_text_incentive": "Yes", "tapsi_gotmessage_text_incentive": "No"}])
+    wide = make(spark, "wide_main", [{"recordID": 1, "snapp_incentive_type__income_guarantee": 1, "snapp_incentive_type__pay_after_ride": 1},
+                                     {"recordID": 1, "snapp_incentive_type__income_guarantee": 1}])
+    got = {(r.platform, r.incentive_type): (r.n_msg, r.n_type, r.n_part, r.type_pct, r.part_pct) for r in routine.incentive_type_funnel(main, wide).collect()}
+    assert len(got) == 12
+    assert got["Snapp", "income_guarantee"] == (3, 2, 2, pytest.approx(200 / 3), 100.0)  # a repeated wide row counts as often
+    assert got["Snapp", "pay_after_income"] == (3, 0, 0, 0.0, None) and got["Tapsi", "income_guarantee"] == (0, 0, 0, None, None)
+
+
+def test_schema_of_a_first_load_counts_lost_values(spark):
+    from surveyloom.sources.ingest import first_load_schema
+
+    batch = spark.createDataFrame([("1", "7", "5", "99999999999", "x"), ("2a", "NA", "5.5", "3", ""), ("nan", " 8 ", None, "4", "nan")],
+                                  "recordID string, age string, weeknumber string, n string, free string")
+    got = {r.column_name: tuple(r)[1:] for r in first_load_schema(batch).collect()}
+    assert got == {"recordID": ("int", "name", 2, 1), "age": ("int", "declared", 3, 1), "weeknumber": ("int", "built_in", 2, 1),
+                   "n": ("int", "values", 3, 1), "free": ("str", "values", 1, 0)}
+    assert first_load_schema(batch, {"free": "int"}).where("column_name = 'free'").first().lost == 1
+    assert {r.resolved_type for r in first_load_schema(batch.limit(0), {}).where("chosen_by = 'values'").collect()} == {"str"}
+
+
+def test_current_version_of_corrected_responses(spark):
+    early, late = dt.datetime(2026, 1, 5, 10), dt.datetime(2026, 1, 6, 10)
+    rows = [{"recordID": 1, "datetime": late, "city": None, "gender": "Male"}, {"recordID": 1, "datetime": early, "city": "A"},
+            *[{"recordID": 1, "datetime": None, "city": "B"}] * 3, {"recordID": 2, "city": "A"}, {"recordID": 2, "gender": "A"}, {"recordID": 3, "snapp_ride": float("nan")}]
+    rows += [{"recordID": 3, "snapp_ride": float("nan")}] * 500
+    out = versions.current_responses(make(spark, "short_main", rows))
+    got = {r.recordID: r for r in out.collect()}
+    assert (got[1].datetime, got[1].city, got[1].gender, got[1].copies, got[1].versions) == (late, None, "Male", 5, 3)
+    assert (got[2].copies, got[2].versions, got[3].copies, got[3].versions) == (2, 2, 501, 1)
+    again = versions.current_responses(out.drop("copies", "versions"))
+    assert again.drop("copies", "versions").exceptAll(out.drop("copies", "versions")).count() == 0 and again.where("copies > 1").count() == 0
+
+
+def test_update_restates_its_weeks(spark):
+    stored = make(spark, "short_main", [{"recordID": 1, "yearweek": 2601, "snapp_fare_satisfaction": 2}, {"recordID": 2, "yearweek": 2602}, {"recordID": 3}])
+    added = make(spark, "short_main", [{"recordID": 4, "yearweek": 2601, "snapp_fare_satisfaction": 5}, {"recordID": 5, "yearweek": 2603}, {"recordID": 6}])
+    got = {tuple(r) for r in versions.update_impact(stored, added, {"fare": "snapp_fare_satisfaction"}).collect()}
+    assert got == {(2601, 1, 1, 2.0, 3.5), (2603, 0, 1, None, None)}
+    assert versions.update_impact(stored, added.limit(0), {}).count() == 0
