@@ -8,7 +8,12 @@ from pyspark.sql import functions as F
 from surveyloom.session import run_folder
 
 BROADCAST_KEYS = 2_000_000
-RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+WHILE_WRITING = {
+    # Spark deletes the shuffle files of the write when it ends, as nothing reads them again.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Python gets few whole texts at a time, so that long ones don't fill its memory.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(8 << 20),
+}
 
 
 def new_folder(df: DataFrame, job: str) -> str:
@@ -19,16 +24,17 @@ def new_folder(df: DataFrame, job: str) -> str:
 def stored(df: DataFrame, path: str) -> DataFrame:
     """``df`` written as Parquet and read back, so a lost executor never repeats what led to it.
 
-    Spark deletes the shuffle files of the write when it ends, as nothing reads them again. Otherwise they would fill the
-    executors' disks until the end of a long job.
+    The settings of ``WHILE_WRITING`` hold for the write alone. Without them a long job would fill the executors' disks and memory.
     """
     conf = df.sparkSession.conf
-    before = conf.get(RELEASE_SHUFFLES, None)
-    conf.set(RELEASE_SHUFFLES, "true")
+    before = {name: conf.get(name, None) for name in WHILE_WRITING}
+    for name, value in WHILE_WRITING.items():
+        conf.set(name, value)
     try:
         df.write.parquet(path)
     finally:
-        conf.unset(RELEASE_SHUFFLES) if before is None else conf.set(RELEASE_SHUFFLES, before)
+        for name, value in before.items():
+            conf.unset(name) if value is None else conf.set(name, value)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
