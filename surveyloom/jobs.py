@@ -21,7 +21,9 @@ from surveyloom.operators import shaping as _shape
 from surveyloom.operators import versions as _versions
 from surveyloom.plans import analyses as _an
 from surveyloom.plans import base as _base
+from surveyloom.plans import comparisons as _compare
 from surveyloom.plans import dashboard as _dash
+from surveyloom.plans import questions as _questions
 from surveyloom.plans import report as _report
 from surveyloom.plans import routine as _routine
 from surveyloom.sources import catalog as _catalog
@@ -466,6 +468,36 @@ def approx_respondents_by_city_week(spark: SparkSession, folder: str) -> DataFra
     return _an.approx_respondents_by_city_week(_t(spark, folder).short_main)
 
 
+# Comparisons that hold cities and drivers equal, and the questionnaire itself ---------------------
+
+def population_weighted_satisfaction(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return _compare.population_weighted_satisfaction(t.short_main, t.city_constants)
+
+
+def satisfaction_change_breakdown(spark: SparkSession, folder: str) -> DataFrame:
+    return _compare.satisfaction_change_breakdown(_t(spark, folder).short_main)
+
+
+def incentive_uplift(spark: SparkSession, folder: str) -> DataFrame:
+    return _compare.incentive_uplift(_t(spark, folder).short_main)
+
+
+def satisfaction_factors(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return _compare.satisfaction_factors(t.short_main, t.short_rare)
+
+
+def question_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return _questions.question_coverage({name: t.table(name) for name in _tables.SURVEY_TABLES})
+
+
+def comment_words(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return _questions.comment_words(t.long_main, t.long_rare)
+
+
 # Loading upload batches -------------------------------------------------------------------------
 
 def infer_column_types(spark: SparkSession, folder: str) -> DataFrame:

@@ -25,6 +25,8 @@ from __future__ import annotations
 import os
 import uuid
 from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -439,6 +441,27 @@ def load_csv_upload(spark: SparkSession, path: str | Sequence[str], target: str,
     return append_new_records(spark, batch, target, stored=stored, batch_id=batch_id, types=types)
 
 
+def load_survey_export(spark: SparkSession, uploads: Mapping[str, DataFrame], tables: Mapping[str, str]) -> DataFrame:
+    """Load one full export into several response tables and report what each gained per week.
+
+    ``uploads`` has a text batch for each table name, ``tables`` the folder of the stored table, whose column types the batch is converted to. Each table loads by
+    itself, as in :func:`append_new_records`: responses whose id it has are left out, and loading an export again adds nothing.
+    Returns one row per table and week that it now holds, with the rows it had and the rows and ids it gained.
+    """
+    def load(name: str) -> DataFrame:
+        types = {f.name: f.dataType.simpleString() for f in spark.read.parquet(tables[name]).schema}
+        added = append_new_records(spark, uploads[name], tables[name], types=types).select("yearweek", "recordID")
+        ids = added.groupBy("yearweek", "recordID").agg(F.count(F.lit(1)).alias("n"))
+        held = spark.read.parquet(tables[name]).groupBy("yearweek").agg(F.count(F.lit(1)).alias("held"), F.lit(0).cast("bigint").alias("added"), F.lit(0).cast("bigint").alias("ids"))
+        gained = ids.groupBy("yearweek").agg(F.lit(0).cast("bigint").alias("held"), F.sum("n").alias("added"), F.count(F.lit(1)).alias("ids"))
+        return held.unionByName(gained).groupBy("yearweek").agg(
+            (F.sum("held") - F.sum("added")).alias("rows_before"), F.sum("added").alias("rows_added"), F.sum("ids").alias("ids_added")).select(
+            F.lit(name).alias("table_name"), _c("yearweek").cast("int").alias("yearweek"), "rows_before", "rows_added", "ids_added")
+
+    with ThreadPoolExecutor(max_workers=len(uploads)) as pool:  # small tables share the cluster with large ones
+        return reduce(DataFrame.unionByName, list(pool.map(load, uploads)))
+
+
 def full_reload(spark: SparkSession, batch: DataFrame, target: str,
                 types: Mapping[str, str] = MAIN_UPLOAD_TYPES) -> DataFrame:
     """Replace the table at ``target``, schema and rows, with the converted batch.
