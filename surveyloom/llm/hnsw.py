@@ -32,6 +32,20 @@ class Graph:
             self._insert(batch, level, at)
             at += len(batch)
 
+    def links(self) -> bytes:
+        """What :meth:`restored` needs beside the vectors."""
+        return np.concatenate([np.array([self.entry], np.int32), *(layer.ravel() for layer in self.layers)]).tobytes()
+
+    @classmethod
+    def restored(cls, vectors: np.ndarray, links: bytes) -> Graph:
+        """A graph built before, from its vectors and :meth:`links`."""
+        graph, tables = cls.__new__(cls), np.frombuffer(links, np.int32)
+        graph.vectors = np.vstack([vectors, np.zeros((1, vectors.shape[1]))]).astype(np.float32)
+        lowest = 1 + 2 * LINKS * len(graph.vectors)
+        graph.entry = int(tables[0])
+        graph.layers = [tables[1:lowest].reshape(-1, 2 * LINKS), *tables[lowest:].reshape(-1, len(graph.vectors), LINKS)]
+        return graph
+
     def _insert(self, batch: np.ndarray, level: np.ndarray, known: int) -> None:
         n, own = len(level), self.vectors[batch]
         beside = own @ own.T

@@ -47,10 +47,10 @@ def _pairs(graph: Graph, queries: np.ndarray, beam: int, cosine: float) -> tuple
     return tuple(np.concatenate(x) for x in zip(*found))
 
 
-def links_between(nodes: np.ndarray, queries: np.ndarray, cosine: float, seed: int = 0) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """(query, node) pairs with a cosine of at least ``cosine``, a batch of queries at a time."""
-    graph = Graph(nodes, seed)
-    beam, audited = BEAM, np.random.default_rng(seed).permutation(len(queries))[:AUDITED]
+def links_between(nodes: np.ndarray, queries: np.ndarray, cosine: float, graph: Graph | None = None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """(query, node) pairs with a cosine of at least ``cosine``, a batch of queries at a time. ``graph`` is that of the nodes, if it exists already."""
+    graph = graph or Graph(nodes)
+    beam, audited = BEAM, np.random.default_rng(0).permutation(len(queries))[:AUDITED]
     true = int((queries[audited] @ nodes.T >= cosine).sum())
     while beam * 4 < len(nodes) and len(_pairs(graph, queries[audited], beam, cosine)[0]) < RECALL * true:
         beam *= 2
@@ -103,7 +103,17 @@ def near_vectors(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
 
     packed = stored(dealt.select("label", "length", "shard", "vec_id", "copies", "vector").groupBy("label", "length", "shard").applyInArrow(
         pack, "label string, length int, shard long, ids binary, copies binary, vectors binary"), f"{folder}/shards")
-    asked = packed.select("label", "length", *(F.col(c).alias(f"query_{c}") for c in ("shard", "ids", "vectors")))
+
+    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for k in range(len(batch)):
+                row = batch.slice(k, 1)
+                vectors = np.frombuffer(row["vectors"][0].as_py(), np.float64).reshape(-1, row["length"][0].as_py())
+                yield row.append_column("graph", pa.array([Graph(vectors).links()], pa.binary()))
+
+    built = stored(packed.repartition(min(shards, 10_000)).mapInArrow(build, "label string, length int, shard long, ids binary, copies binary, vectors binary, graph binary"),
+                   f"{folder}/graphs")
+    asked = built.select("label", "length", *(F.col(c).alias(f"query_{c}") for c in ("shard", "ids", "vectors")))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -114,7 +124,7 @@ def near_vectors(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
                 everyone = np.union1d(ids, query_ids)
                 labels, count = np.arange(len(everyone)), np.zeros(len(everyone), np.int64)
                 place, query_place = np.searchsorted(everyone, ids), np.searchsorted(everyone, query_ids)
-                for query, node in links_between(nodes, queries, cosine):
+                for query, node in links_between(nodes, queries, cosine, Graph.restored(nodes, row["graph"])):
                     query = query_place[query]
                     other = query != place[node]
                     query, node = query[other], node[other]
@@ -123,8 +133,9 @@ def near_vectors(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
                 told = (count > 0) | (labels != np.arange(len(labels)))
                 yield pa.RecordBatch.from_pydict({"id": everyone[told], "root": everyone[labels][told], "links": count[told]})
 
-    # Each row is the search of one shard's vectors in another's graph.
-    searched = packed.join(asked, ["label", "length"])
+    # Each row is the search of one shard's vectors in another's graph. Only shard numbers are paired by label; the vectors join by shard, which spreads a frequent label.
+    pairs = built.select("label", "length", "shard").join(asked.select("label", "length", "query_shard"), ["label", "length"])
+    searched = pairs.join(built, ["label", "length", "shard"]).join(asked, ["label", "length", "query_shard"])
     found = stored(searched.repartition(min(4 * shards, 10_000)).mapInArrow(search, "id long, root long, links long"), f"{folder}/found")
     groups = connected_components(found.select(F.col("id").alias("a"), F.col("root").alias("b")), f"{folder}/groups")
     counted = stored(firsts.withColumnRenamed("first_id", "id").join(found.groupBy("id").agg(F.sum("links").alias("links")), "id", "left").join(groups, "id", "left")

@@ -18,7 +18,9 @@ from pyspark.sql import functions as F
 
 from surveyloom.llm.storage import new_folder, stored
 
-RECORDS_PER_FILE = 5_000   # an archive is read as one value
+ARCHIVE_BYTES = 160 << 20  # of pages in an archive at most, as it is read as one value; a longer page has its own
+PAGE_BYTES = (32 << 10, 1 << 20, 32 << 20)  # pages up to these sizes share archives
+GZIP_CHUNK = 64 << 10
 _NEXT = re.compile(rb"WARC/1\.\d\r?\n|\x1f\x8b\x08")
 _VERSION = re.compile(rb"WARC/1\.\d\r?\n")
 _END_OF_HEAD = re.compile(rb"\r?\n\r?\n")
@@ -39,6 +41,7 @@ def write_archives(pages: DataFrame, folder: str, least_bytes: int = 0, date: st
 
     The payload is the page in UTF-8, empty if null. Of pages with equal payloads of ``least_bytes`` or more, the one with the largest page_id is
     stored as a response; the others are revisits of it, without payload. Rows with a null page_id are left out. Other columns are ignored.
+    Pages of like size share archives, so that an archive holds at most ``ARCHIVE_BYTES`` of pages, or one page.
     """
     html = F.coalesce(F.col("html").cast("string"), F.lit(""))
     pages = pages.where("page_id IS NOT NULL").select("page_id", "url", html.alias("html")).withColumn("digest", sha1_base32(F.col("html").cast("binary")))
@@ -59,7 +62,12 @@ def write_archives(pages: DataFrame, folder: str, least_bytes: int = 0, date: st
                                           line(f"WARC-Refers-To: <{_ID}", F.col("kept").cast("string"), ">"))).otherwise(""),
         line("Content-Type: application/http; msgtype=response"), line("Content-Length: ", F.octet_length(block).cast("string")), line(""), block)
     # Two line ends close a record, which makes an archive a text file with just that separator.
-    pages.select(record.alias("value")).write.option("lineSep", "\r\n\r\n").option("maxRecordsPerFile", RECORDS_PER_FILE).text(folder)
+    size = sum((F.octet_length("html") > limit).cast("int") for limit in PAGE_BYTES)
+    sizes = pages.agg(F.sort_array(F.collect_set(size))).first()[0] or [0]
+    for k in sizes:
+        records = ARCHIVE_BYTES // PAGE_BYTES[k] if k < len(PAGE_BYTES) else 1
+        (pages.where(size == k).select(record.alias("value")).write.mode("errorifexists" if k == sizes[0] else "append")
+         .option("lineSep", "\r\n\r\n").option("maxRecordsPerFile", records).text(folder))
 
 
 def _head(data: bytes) -> dict[str, str]:
@@ -67,6 +75,15 @@ def _head(data: bytes) -> dict[str, str]:
     return {name.strip().lower(): value.strip() for name, colon, value in lines if colon}
 
 
+def _gzip_member(data: bytes, at: int) -> tuple[bytes, int] | None:
+    """The content of the gzip member at ``at`` and where it ends; None if it is cut short. Only the member's own bytes are read."""
+    unpack, parts = zlib.decompressobj(31), []
+    while not unpack.eof and at < len(data):
+        parts.append(unpack.decompress(data[at:at + GZIP_CHUNK]))
+        at = min(at + GZIP_CHUNK, len(data))
+    return (b"".join(parts), at - len(unpack.unused_data)) if unpack.eof else None
+
+
 def parse_archive(data: bytes) -> Iterator[tuple[int, int, dict[str, str] | None, dict[str, str], bytes]]:
     """(offset, length, record head, HTTP head, payload) of the records of an archive; the head is None for damaged bytes.
 
@@ -77,13 +94,11 @@ def parse_archive(data: bytes) -> Iterator[tuple[int, int, dict[str, str] | None
     while at < len(data):
         found, end = None, at
         if data.startswith(b"\x1f\x8b\x08", at):
-            unpack = zlib.decompressobj(31)
             try:
-                inner = unpack.decompress(memoryview(data)[at:])
-                if unpack.eof:
-                    inside = list(parse_archive(inner))
+                if member := _gzip_member(data, at):
+                    inside = list(parse_archive(member[0]))
                     if inside and all(r[2] is not None for r in inside):
-                        end = len(data) - len(unpack.unused_data)
+                        end = member[1]
                         found = [(at, end - at, *r[2:]) for r in inside]
             except zlib.error:
                 pass

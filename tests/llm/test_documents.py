@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from corpus_pipeline import LEAST_FIT
+from surveyloom.llm import warc
 from surveyloom.llm.chat import conversation_digests, format_conversations, read_turns
 from surveyloom.llm.html_text import main_text
 from surveyloom.llm.language_id import document_languages
@@ -109,6 +110,23 @@ def test_archives_round_trip_and_salvage(spark):
     assert list(parse_archive(b"")) == []
 
 
+def test_archives_are_bounded_by_bytes(spark, monkeypatch):
+    monkeypatch.setattr(warc, "ARCHIVE_BYTES", 4_000)
+    monkeypatch.setattr(warc, "PAGE_BYTES", (400, 2_000))
+    pages = spark.createDataFrame([(k, "u", f"{k:03}" * (n // 3)) for k, n in enumerate([300] * 25 + [1_800] * 5 + [9_000] * 2)], "page_id long, url string, html string")
+    folder = new_folder(pages, "test") + "/warc"
+    write_archives(pages.coalesce(1), folder)
+    records = read_archives(spark, folder).groupBy("path").agg(F.sum("payload_bytes").alias("size"), F.count("*").alias("n")).collect()
+    assert sum(r["n"] for r in records) == 32 and all(r["size"] <= 4_000 or r["n"] == 1 for r in records)
+
+
+def test_gzip_members_take_linear_time():
+    member = gzip.compress(b"WARC/1.1\r\nContent-Length: 20000\r\n\r\n" + random.Random(1).randbytes(20_000) + b"\r\n\r\n")
+    began = time.process_time()
+    assert sum(head is not None for _, _, head, _, _ in parse_archive(member * 8_000)) == 8_000
+    assert time.process_time() - began < 20
+
+
 def test_rules_and_shrunk_rates_of_hosts(spark):
     urls = ["HTTP://User.Bad.test:80/x?y", "http://new.bad.test/", "http://good.test", "nothing", None, "http://a.org/es/1", "http://borg/es/", "x://a.org#/es/"]
     outcomes = [(f"http://h{k}.bad.test/{n}", 1) for k in range(5) for n in range(60)] + [(f"http://h{k}.good.test/", 0) for k in range(400)] + [("http://x.test", None)]

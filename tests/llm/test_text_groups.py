@@ -5,8 +5,10 @@ import random
 
 import numpy as np
 
+from surveyloom.llm import near_vectors as near
 from surveyloom.llm.components import connected_components
 from surveyloom.llm.decontamination import find_benchmark_items
+from surveyloom.llm.hnsw import Graph
 from surveyloom.llm.near_vectors import links_between, near_vectors
 from surveyloom.llm.ngram_join import similar_texts
 from surveyloom.llm.storage import new_folder
@@ -107,6 +109,27 @@ def test_graph_search_finds_the_links_of_all_vectors():
     assert found.sum() >= 0.97 * true.sum()
 
 
+def test_restored_graph_searches_alike():
+    x = np.random.default_rng(3).normal(size=(2_000, 16))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    graph = Graph(x)
+    for built, restored in zip(graph.search(x[:50], 20), Graph.restored(x, graph.links()).search(x[:50], 20)):
+        assert (built == restored).all()
+
+
+def test_each_shard_finds_the_links_into_the_others(spark, monkeypatch):
+    monkeypatch.setattr(near, "SHARD", 40)
+    rng = np.random.default_rng(4)
+    base = rng.normal(size=(30, 8))
+    rows = [(k, [float(v) for v in base[k % 30] + rng.normal(size=8) * 0.1], int(k % 30 == 0)) for k in range(300)]
+    got = {r["vec_id"]: (r["n_links"], r["component_id"]) for r in near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()}
+    x = np.array([v / np.linalg.norm(v) for _, v, _ in rows])
+    label = np.array([r[2] for r in rows])
+    linked = (x @ x.T >= 0.93) & (label[:, None] == label)
+    want = groups(set(range(300)), [(int(a), int(b)) for a, b in zip(*np.nonzero(linked))])
+    assert got == {k: (int(linked[k].sum()) - 1, want[k]) for k in range(300)}
+
+
 def test_near_vectors_match_brute_force_with_odd_rows(spark):
     rng = np.random.default_rng(2)
     base = rng.normal(size=(12, 8))
