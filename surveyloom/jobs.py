@@ -488,6 +488,10 @@ def satisfaction_factors(spark: SparkSession, folder: str) -> DataFrame:
     return _compare.satisfaction_factors(t.short_main, t.short_rare)
 
 
+def joint_driver_factors(spark: SparkSession, folder: str) -> DataFrame:
+    return _compare.joint_driver_factors(_t(spark, folder).short_main)
+
+
 def question_coverage(spark: SparkSession, folder: str) -> DataFrame:
     t = _t(spark, folder)
     return _questions.question_coverage({name: t.table(name) for name in _tables.SURVEY_TABLES})

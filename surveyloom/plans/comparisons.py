@@ -6,6 +6,7 @@ Plain averages mislead when the cities or the drivers behind them change. These
 * :func:`satisfaction_change_breakdown` splits a week's change into better ratings and other respondents.
 * :func:`incentive_uplift` compares participants with drivers of the same week, city and cooperation type.
 * :func:`satisfaction_factors` finds what overall satisfaction depends on.
+* :func:`joint_driver_factors` finds what sets drivers who also work for the competitor apart.
 
 Each reduces the responses to counts and sums per cell in one pass; what follows works on the cells.
 """
@@ -13,6 +14,8 @@ Each reduces the responses to counts and sums per cell in one pass; what follows
 from __future__ import annotations
 
 import numpy as np
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,8 +24,10 @@ from surveyloom.functions import paired
 from surveyloom.functions.metrics import pct, ratio
 from surveyloom.functions.text import equals, label, present
 from surveyloom.operators.tabulate import stack
+from surveyloom.session import run_folder
 
 ASPECTS = ("fare", "req_count", "income", "overall_incentive")
+FITS = 25  # of the logistic model at most; it settles within ten or not at all
 OVERALL = {config.HOME: "snapp_overall_satisfaction_snapp", config.RIVAL: "tapsi_overall_satisfaction_tapsi"}
 
 
@@ -113,8 +118,8 @@ def incentive_uplift(short_main: DataFrame) -> DataFrame:
          "matched_diff": ratio(_c(f"gain{i}"), _c(f"matched{i}"))} for i, (platform, outcome, _, _) in enumerate(sides)])
 
 
-def _least_squares(moments: np.ndarray) -> tuple[np.ndarray, np.ndarray, float] | None:
-    """Slopes, standardised slopes and explained share from the sums of products of (1, predictors, outcome); None without a single best model."""
+def _correlations(moments: np.ndarray, predictors: int) -> tuple[np.ndarray, np.ndarray] | None:
+    """Standard deviations and correlations from the sums of products of (1, predictors, others); None if a column never varies or a predictor follows from others."""
     n = moments[0, 0]
     if n == 0:
         return None
@@ -123,8 +128,15 @@ def _least_squares(moments: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]
     if (deviation < 1e-9).any():
         return None
     alike = spread / np.outer(deviation, deviation)
-    if np.linalg.matrix_rank(alike[:-1, :-1], tol=1e-9, hermitian=True) < len(alike) - 1:
+    return (deviation, alike) if np.linalg.matrix_rank(alike[:predictors, :predictors], tol=1e-9, hermitian=True) == predictors else None
+
+
+def _least_squares(moments: np.ndarray) -> tuple[np.ndarray, np.ndarray, float] | None:
+    """Slopes, standardised slopes and explained share from the sums of products of (1, predictors, outcome); None without a single best model."""
+    found = _correlations(moments, len(moments) - 2)
+    if found is None:
         return None
+    deviation, alike = found
     standard = np.linalg.solve(alike[:-1, :-1], alike[:-1, -1])
     return standard * deviation[-1] / deviation[:-1], standard, float(standard @ alike[:-1, -1])
 
@@ -162,3 +174,32 @@ def satisfaction_factors(short_main: DataFrame, short_rare: DataFrame) -> DataFr
             fit = (None, None, None) if model is None else (float(model[0][k]), float(model[1][k]), model[2])
             out.append((config.PLATFORM_NAME[p], m, int(moments[0, 0]), *fit))
     return short_main.sparkSession.createDataFrame(out, "platform string, predictor string, n bigint, coefficient double, std_coefficient double, r2 double")
+
+
+def joint_driver_factors(short_main: DataFrame) -> DataFrame:
+    """What sets drivers who also work for the competitor apart from exclusive ones: a logistic model of ratings, months on the platform and full-time work.
+
+    Rows with ``active_joint`` 0 or 1 and all six factors count. Equal rows are counted once with their number as weight, so the model is fitted to few rows
+    however many responses there are. ``odds_ratio`` above 1 means that joint drivers are likelier as the factor grows. It and ``coefficient`` are NULL
+    if no finite or no single model is best, for instance if a factor tells the two kinds of drivers apart without fail.
+    """
+    spark = short_main.sparkSession
+    factors = {**{m: _c(f"{config.HOME}_{m}_satisfaction") for m in ASPECTS}, "months": _c(f"{config.HOME}_LOC"), "full_time": equals("cooperation_type", "Full-Time")}
+    rows = short_main.where("active_joint IN (0, 1)").select(_c("active_joint").cast("double").alias("joint"), *(x.cast("double").alias(f) for f, x in factors.items()))
+    path = f"{run_folder(spark, 'joint_driver_factors')}/rows"
+    rows.dropna().groupBy(*rows.columns).agg(F.count(F.lit(1)).cast("double").alias("n")).write.parquet(path)
+    rows = spark.read.parquet(path)
+
+    terms = [F.lit(1.0), *map(_c, factors), _c("joint")]
+    sums = rows.agg(*(F.coalesce(F.sum(_c("n") * a * b), F.lit(0.0)) for a in terms for b in terms)).first()
+    moments = np.array(sums).reshape(len(terms), -1)
+    slopes = [None] * len(factors)
+    if _correlations(moments, len(factors)) is not None:
+        model = GeneralizedLinearRegression(family="binomial", link="logit", labelCol="joint", weightCol="n", maxIter=FITS, tol=1e-9).fit(
+            VectorAssembler(inputCols=list(factors), outputCol="features").transform(rows))
+        if model.summary.numIterations < FITS:  # without a finite best model the slopes grow for ever
+            slopes = [float(x) for x in model.coefficients]
+    n, joint = moments[0, 0], moments[0, -1]
+    out = [(f, int(n), float(moments[k, -1] / joint) if joint else None, float((moments[0, k] - moments[k, -1]) / (n - joint)) if n > joint else None,
+            slope, None if slope is None else float(np.exp(slope))) for k, (f, slope) in enumerate(zip(factors, slopes), 1)]
+    return spark.createDataFrame(out, "factor string, n bigint, joint_avg double, exclusive_avg double, coefficient double, odds_ratio double")

@@ -1,5 +1,8 @@
 """Comparisons between weeks and drivers, and the questionnaire reports, on small made-up answers."""
 
+import os
+
+import numpy as np
 import pytest
 
 from surveyloom.plans import comparisons, questions
@@ -55,3 +58,32 @@ def test_every_question_has_every_week_of_its_table(spark):
                                      {"recordID": 2, "yearweek": None, "question": "b ", "answer": "0"}, {"recordID": 3, "yearweek": None, "question": None, "answer": "x"}])
     got = {(r.question, r.yearweek): (r.respondents, r.answered) for r in questions.question_coverage({"long_rare": rows}).collect()}
     assert got == {("a", 2601): (1, 1), ("a", None): (2, 0), ("b", 2601): (1, 0), ("b", None): (2, 1)}
+
+
+def test_joint_driver_model_has_the_greatest_likelihood(spark, sf001):
+    main = spark.read.parquet(os.path.join(sf001, "short_main.parquet"))
+    got = comparisons.joint_driver_factors(main).toPandas().set_index("factor")
+    rows = main.toPandas()
+    rows["full_time"] = np.where(rows.cooperation_type.isna(), np.nan, rows.cooperation_type.str.rstrip(" ") == "Full-Time")
+    columns = [f"snapp_{f}_satisfaction" for f in comparisons.ASPECTS] + ["snapp_LOC", "full_time"]
+    rows = rows[rows.active_joint.isin([0, 1])].dropna(subset=columns)
+    x, y = rows[columns].to_numpy(float), rows.active_joint.to_numpy(float)
+    assert (got.n == len(rows)).all() and np.allclose(got.joint_avg, x[y == 1].mean(0)) and np.allclose(got.exclusive_avg, x[y == 0].mean(0))
+    low, high, score = -50.0, 50.0, x @ got.coefficient.to_numpy()
+    for _ in range(80):  # the constant that fits these slopes
+        middle = (low + high) / 2
+        low, high = (middle, high) if (1 / (1 + np.exp(-score - middle))).sum() < y.sum() else (low, middle)
+    slope = (y - 1 / (1 + np.exp(-score - low))) @ ((x - x.mean(0)) / x.std(0))
+    assert np.abs(slope).max() < 1e-4 * len(y)  # the likelihood is level there, and it has one peak only
+    assert np.allclose(got.odds_ratio, np.exp(got.coefficient))
+
+
+def test_joint_driver_model_without_a_finite_best(spark):
+    rng = np.random.default_rng(1)
+    rows = [{"recordID": k, "active_joint": int(k >= 60), "snapp_LOC": float(k), "cooperation_type": ("Full-Time ", "Part-Time")[int(rng.integers(2))],
+             **{f"snapp_{m}_satisfaction": int(rng.integers(1, 6)) for m in comparisons.ASPECTS}} for k in range(120)]
+    parted = comparisons.joint_driver_factors(make(spark, "short_main", rows)).collect()  # months tell the drivers apart
+    tied = comparisons.joint_driver_factors(make(spark, "short_main", [{**r, "active_joint": r["recordID"] % 2, "snapp_LOC": 3.0} for r in rows])).collect()
+    empty = comparisons.joint_driver_factors(make(spark, "short_main", rows).limit(0)).collect()
+    assert all(len(r) == 6 and {x.coefficient for x in r} == {x.odds_ratio for x in r} == {None} for r in (parted, tied, empty))
+    assert {r.n for r in parted} == {120} and {(r.n, r.joint_avg, r.exclusive_avg) for r in empty} == {(0, None, None)}
