@@ -17,7 +17,7 @@ from surveyloom.operators.tabulate import stack
 from surveyloom.sources.ingest import LEADING_COLUMNS
 
 # Arabic letters and the Persian ones written for them, then the zero-width non-joiner, which has no counterpart and is removed.
-ARABIC, PERSIAN = "يىك‌", "ییک"
+ARABIC, PERSIAN = "يىك\u200c", "ییک"
 WORD = r"[\p{L}\p{M}\p{Nd}]+"
 
 
