@@ -48,8 +48,9 @@ def _coverage_of_rows(table: DataFrame) -> DataFrame:
     people = (table.select("yearweek", "recordID", present_label("question").alias("question"), _answered(table, "answer").alias("answered"))
               .where("question IS NOT NULL").groupBy("question", "yearweek", "recordID").agg(F.bool_or("answered").alias("answered")))
     asked = people.groupBy("question", "yearweek").agg(F.count_if("answered").alias("answered"))
-    weeks = respondents.agg(F.collect_list(F.struct("yearweek", "respondents", F.lit(0).cast("bigint").alias("answered"))).alias("weeks"))  # one short row
-    every = asked.select("question").distinct().crossJoin(F.broadcast(weeks)).select("question", F.inline("weeks"))
+    none = F.lit(0).cast("bigint")
+    weeks = [{"yearweek": F.lit(r["yearweek"]).cast("int"), "respondents": F.lit(r["respondents"]).cast("bigint"), "answered": none} for r in respondents.collect()]  # one row a week
+    every = stack(asked.select("question").distinct(), ["question"], weeks or [{"yearweek": F.lit(None).cast("int"), "respondents": none, "answered": none}])
     return every.unionByName(asked.withColumn("respondents", F.lit(0).cast("bigint"))).groupBy("question", "yearweek").agg(
         F.sum("respondents").alias("respondents"), F.sum("answered").alias("answered"))
 
