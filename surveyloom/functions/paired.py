@@ -87,8 +87,11 @@ def weighted_rows(short_main: DataFrame, summary: DataFrame, how: str = "left")
     ``how='left'`` stands for a left join (a main row without side rows pairs
     once, with NULL side values): ``_w = max(r, 1)``. ``how='inner'`` stands
     for an inner join: main rows without side rows are dropped and ``_w = r``.
+
+    Both sides have a row per response. Spark judges them by their compressed
+    files and would broadcast millions of rows, so the join is a merge join.
     """
-    joined = short_main.join(summary, "recordID", how)
+    joined = short_main.join(summary.hint("merge"), "recordID", how)
     if how == "inner":
         w = F.col(RARE_ROWS).cast("bigint")
     else:

@@ -538,3 +538,11 @@ def test_update_restates_its_weeks(spark):
     got = {tuple(r) for r in versions.update_impact(stored, added, {"fare": "snapp_fare_satisfaction"}).collect()}
     assert got == {(2601, 1, 1, 2.0, 3.5), (2603, 0, 1, None, None)}
     assert versions.update_impact(stored, added.limit(0), {}).count() == 0
+
+
+def test_summaries_by_response_are_not_broadcast(spark):
+    main, rare = (make(spark, t, [{"recordID": 1, "city": "A"}] if t == "short_main" else [{"recordID": 1, "snapp_CS_satisfaction_overall": 4}]) for t in ("short_main", "short_rare"))
+    out = routine.support_satisfaction(main, rare)
+    assert "Broadcast" not in out._jdf.queryExecution().toString()
+    assert [(r.n, r.snapp_cs_overall) for r in out.collect()] == [(1, 4.0)]
+    assert "Broadcast" not in out._jdf.queryExecution().toString()  # nor after the sizes are known
