@@ -265,9 +265,12 @@ def load_audit(prepared: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def new_records(prepared: DataFrame, stored_ids: DataFrame) -> DataFrame:
-    """Batch rows with a usable id that is not stored; repeats within the batch all stay."""
+    """Batch rows with a usable id that is not stored; repeats within the batch all stay.
+
+    The stored ids are as many as the responses, so they are merged and never broadcast.
+    """
     return prepared.where(_c("recordID").isNotNull()).join(
-        stored_ids.select("recordID").where(_c("recordID").isNotNull()).distinct(), "recordID", "left_anti")
+        stored_ids.select("recordID").where(_c("recordID").isNotNull()).distinct().hint("merge"), "recordID", "left_anti")
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -311,8 +314,9 @@ def refresh_views(spark: SparkSession) -> None:
 def batch_key(batch: DataFrame) -> str:
     """A name for an upload made of its rows: the same for a rerun of the upload, another for the next one."""
     row = F.xxhash64(*[_c(c) for c in sorted(batch.columns)])
-    one = batch.agg(F.count(F.lit(1)), F.sum(F.pmod(row, F.lit(1 << 40))), F.bit_xor(row)).first()
-    return "-".join(f"{abs(v or 0):x}" for v in one)
+    total = F.sum(F.pmod(row, F.lit(1 << 40)).cast("decimal(20,0)"))  # a bigint overflows from some 17 million rows on
+    one = batch.agg(F.count(F.lit(1)), total, F.bit_xor(row)).first()
+    return "-".join(f"{abs(int(v or 0)):x}" for v in one)
 
 
 def align_to_table(rows: DataFrame, table: DataFrame) -> DataFrame:

@@ -546,3 +546,16 @@ def test_summaries_by_response_are_not_broadcast(spark):
     assert "Broadcast" not in out._jdf.queryExecution().toString()
     assert [(r.n, r.snapp_cs_overall) for r in out.collect()] == [(1, 4.0)]
     assert "Broadcast" not in out._jdf.queryExecution().toString()  # nor after the sizes are known
+
+
+def test_large_uploads_have_a_name(spark):
+    from surveyloom.sources.ingest import batch_key
+
+    assert batch_key(spark.range(1 << 25)).startswith("2000000-")  # the sum of so many row hashes exceeds a bigint
+
+
+def test_stored_ids_are_not_broadcast(spark):
+    from surveyloom.sources.ingest import new_records
+
+    out = new_records(spark.range(5).toDF("recordID"), spark.range(3).toDF("recordID"))
+    assert sorted(r.recordID for r in out.collect()) == [3, 4] and "Broadcast" not in out._jdf.queryExecution().toString()
