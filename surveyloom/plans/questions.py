@@ -19,6 +19,8 @@ from surveyloom.sources.ingest import LEADING_COLUMNS
 # Arabic letters and the Persian ones written for them, then the zero-width non-joiner, which has no counterpart and is removed.
 ARABIC, PERSIAN = "يىك\u200c", "ییک"
 WORD = r"[\p{L}\p{M}\p{Nd}]+"
+# Comments that one task splits into words, in characters: some 50,000 comments of usual length.
+TASK_CHARACTERS = 4_000_000
 
 
 def _answered(table: DataFrame, column: str) -> Column:
@@ -73,18 +75,19 @@ def comment_words(*long_tables: DataFrame) -> DataFrame:
     """How many respondents use each word in their answers to free-text questions, per question and week.
 
     A question is free text if any of its rows says so. Arabic and Persian forms of a letter, and upper and lower case, are one. ``commenters``
-    wrote any word at all.
+    wrote any word at all. Comments are dealt out to as many tasks as their length asks for, since each becomes many rows.
     """
     rows = None
     for table in long_tables:
         one = table.select(F.col("yearweek").cast("int").alias("yearweek"), "recordID", present_label("question").alias("question"), "answer", "question_type")
         rows = one if rows is None else rows.unionByName(one)
     rows = rows.where("question IS NOT NULL")
-    free_text = rows.where("question_type = 'text'").select("question").distinct()
+    free_text = rows.where("question_type = 'text'").select("question").distinct()  # at most the questions of the survey
+    comments = rows.join(F.broadcast(free_text), "question", "left_semi").where(F.col("answer").rlike(WORD)).select("yearweek", "question", "recordID", "answer")
+    tasks = 1 + (comments.agg(F.sum(F.length("answer"))).first()[0] or 0) // TASK_CHARACTERS
     words = F.array_distinct(F.regexp_extract_all(F.lower(F.translate("answer", ARABIC, PERSIAN)), F.lit(WORD), 0))
-    comments = rows.join(free_text, "question", "left_semi").select("yearweek", "question", "recordID", words.alias("words")).where(F.size("words") > 0)
     people = lambda df, *cell: df.select(*cell, "recordID").distinct().groupBy(*cell).agg(F.count(F.lit(1)).alias("respondents"))
-    used = people(comments.withColumn("word", F.explode("words")), "yearweek", "question", "word")
+    used = people(comments.repartition(tasks).withColumn("word", F.explode(words)), "yearweek", "question", "word")
     wrote = people(comments, "yearweek", "question").select(F.col("yearweek").alias("_week"), F.col("question").alias("_question"), F.col("respondents").alias("commenters"))
     return used.join(wrote, F.col("yearweek").eqNullSafe(F.col("_week")) & (F.col("question") == F.col("_question"))).select(
         "yearweek", "question", "word", "respondents", "commenters", pct(F.col("respondents"), F.col("commenters")).alias("share_pct"))

@@ -53,6 +53,14 @@ def test_words_of_either_keyboard_are_one(spark):
     assert got == {"کرایه": (2, 3), "کم": (1, 3), "kam": (1, 3), "میروم": (1, 3)}
 
 
+def test_long_comments_are_split_by_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(questions, "TASK_CHARACTERS", 100)
+    rows = make(spark, "long_main", [{"recordID": k, "question": "why", "answer": "fare " * 10, "question_type": "text"} for k in range(40)])  # made-up comments
+    out = questions.comment_words(rows, rows)
+    assert "RoundRobinPartitioning(41)" in out._jdf.queryExecution().toString()
+    assert [(r.word, r.respondents, r.commenters) for r in out.collect()] == [("fare", 40, 40)]
+
+
 def test_every_question_has_every_week_of_its_table(spark):
     rows = make(spark, "long_rare", [{"recordID": 1, "yearweek": 2601, "question": "a", "answer": "x"}, {"recordID": 1, "yearweek": 2601, "question": "a", "answer": " "},
                                      {"recordID": 2, "yearweek": None, "question": "b ", "answer": "0"}, {"recordID": 3, "yearweek": None, "question": None, "answer": "x"}])
